@@ -1,0 +1,25 @@
+"""Join helpers with a checked broadcast.
+
+A lookup side is broadcast only after a bounded count proves it small:
+``limit(max_rows + 1).count()`` stops reading as soon as the bound is passed,
+so the check costs at most ``max_rows + 1`` rows however large the side is.
+Beyond the bound the join is left to Spark (sort-merge with AQE's skew-join
+splitting), so nothing unbounded is ever shipped to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may hold and still be broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven within ``max_rows``."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
