@@ -35,7 +35,8 @@ def _partitions(df: DataFrame) -> int:
 def number_rows(df: DataFrame, order_by: list[str], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1..n without gaps, ascending on ``order_by`` (NULLs first).
 
-    Rows equal on ``order_by`` get consecutive numbers in an arbitrary order.
+    Rows equal on ``order_by`` are ordered by their remaining columns, so the
+    numbering is a function of the rows; only exact copies are interchangeable.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -44,7 +45,8 @@ def number_rows(df: DataFrame, order_by: list[str], name: str, partitions: int |
     # The tie-breaker gives every row a distinct sort position, so rows sharing
     # the order keys (even exact copies) spread over several range partitions.
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
-    order = [F.col(c).asc_nulls_first() for c in order_by] + [F.col(_TIE)]
+    rest = [c for c in cols if c not in order_by]
+    order = [F.col(c).asc_nulls_first() for c in order_by + rest] + [F.col(_TIE)]
     ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.select(
         *cols, F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS)
