@@ -47,6 +47,11 @@ def convert(cleaned: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock time literal (TIMESTAMP_NTZ), independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def full_name(first: Column, last: Column) -> Column:
     """'first last'; NULL when either part is NULL (unlike concat_ws)."""
     return F.concat(first, F.lit(" "), last)

@@ -369,3 +369,150 @@ def track_current(spark: SparkSession, root: str) -> DataFrame:
 def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
     rows = _layers(spark, root).bronze_lineage("customer")
     return history.version_history(rows, "customer_id", ENTITIES["customer"].columns)
+
+
+# ------------------------------------------------------------- pipeline runs
+def _fresh_store(spark: SparkSession, purpose: str):
+    from quaver.session import work_dir
+    from quaver.sources.tables import TableStore
+
+    return TableStore(spark, work_dir(spark, purpose))
+
+
+def load_pending_all(spark: SparkSession, root: str) -> DataFrame:
+    """Load every entity's pending landed files into a fresh bronze layer once;
+    per entity: files, loaded rows and rejected rows of this run."""
+    from quaver.plans import pipeline
+
+    return pipeline.load_pending_all(spark, root, _fresh_store(spark, "warehouse"))
+
+
+def refresh_all_layers(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Load bronze, then replace all seven dimensions and five facts in
+    dependency order; report each written table's row count."""
+    from quaver.plans import pipeline
+
+    store = _fresh_store(spark, "warehouse")
+    pipeline.load_pending_all(spark, root, store)
+    return pipeline.refresh_all(store, as_of)
+
+
+def landing_to_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Landed invoice and line files through bronze, silver and gold to the
+    monthly sales trend, all persisted in a fresh warehouse."""
+    from quaver.plans import pipeline
+
+    return pipeline.landing_to_monthly_trend(spark, root, _fresh_store(spark, "warehouse"))
+
+
+# ------------------------------------------------------------ feed consumers
+def _bronze_feed(spark: SparkSession, root: str, entity: str):
+    from quaver.plans import pipeline
+
+    store = _fresh_store(spark, "warehouse")
+    pipeline.load_pending(landing.read_landed(spark, root, entity), entity, store, pipeline.new_load_id())
+    return store, pipeline.bronze(store, entity)
+
+
+def _run_in_two_sessions(make_consumer, feed: DataFrame, make_apply) -> None:
+    """Run a consumer over half of the pending batches, stop, then resume a new
+    consumer from the stored offset until the feed is drained."""
+    first = make_consumer()
+    pending = len(first.batch_bounds(feed))
+    first.run(feed, make_apply(first), max_batches=max(1, pending // 2))
+    second = make_consumer()
+    second.run(feed, make_apply(second))
+
+
+def _incremental_dimension(spark: SparkSession, root: str, entity: str, table: str, shape) -> DataFrame:
+    from quaver.sources.tables import SILVER
+    from quaver.streaming import feeds
+
+    store, feed = _bronze_feed(spark, root, entity)
+
+    def consumer():
+        return feeds.FeedConsumer(store, table)
+
+    def applier(c):
+        return feeds.merge_distinct(c, SILVER, table, shape)
+
+    _run_in_two_sessions(consumer, feed, applier)
+    return consumer().read_sink(SILVER, table).drop(feeds.BATCH)
+
+
+def incremental_dim_invoice_line(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain dim_invoice_line by merging change-feed batches, not rebuilding."""
+    from quaver.streaming import feeds
+
+    return _incremental_dimension(spark, root, "invoice_line", "dim_invoice_line", feeds.invoice_line_dimension_rows)
+
+
+def incremental_dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain dim_customer by merging change-feed batches, not rebuilding."""
+    from quaver.streaming import feeds
+
+    return _incremental_dimension(spark, root, "customer", "dim_customer", feeds.customer_dimension_rows)
+
+
+# Start offsets of the two independent invoice-feed consumers.
+INVOICE_FEED_CONSUMERS = {"a": dt.datetime(2024, 1, 1), "b": dt.datetime(2025, 1, 1)}
+
+
+def consume_invoice_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Two consumers copy the invoice change feed into their own sinks, each
+    advancing its own offset only after a successful write."""
+    from quaver.streaming import feeds
+
+    store, feed = _bronze_feed(spark, root, "invoice")
+    columns = ["invoice_id", "total", "file_name", "landed_at"]
+    out = []
+    for name, start in INVOICE_FEED_CONSUMERS.items():
+        log_name, sink = f"invoice_feed_{name}", f"invoice_feed_{name}"
+
+        def consumer(log_name=log_name, start=start):
+            return feeds.FeedConsumer(store, log_name, start)
+
+        def applier(c, sink=sink):
+            return feeds.copy_to_sink(store, "sinks", sink, columns)
+
+        _run_in_two_sessions(consumer, feed, applier)
+        out.append(consumer().read_sink("sinks", sink).select(F.lit(name).alias("consumer"), *columns))
+    return contracts.union_all(out)
+
+
+def _first_arrival_totals(spark, root, entity, name, key, columns, delta, fold) -> DataFrame:
+    from quaver.streaming import feeds
+
+    store, feed = _bronze_feed(spark, root, entity)
+    state = f"{name}_first_arrival"
+
+    def consumer():
+        return feeds.FeedConsumer(store, name)
+
+    def applier(c):
+        return feeds.first_arrivals(c, "state", state, key, columns, delta)
+
+    _run_in_two_sessions(consumer, feed, applier)
+    return fold(consumer().read_sink("state", f"{state}_delta"))
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly invoice revenue kept as running totals over the invoice feed,
+    each invoice id counted at its first arrival only."""
+    from quaver.streaming import feeds
+
+    return _first_arrival_totals(
+        spark, root, "invoice", "monthly_revenue", "invoice_id", ["invoice_id", "invoice_date", "total"],
+        feeds.monthly_revenue_delta, feeds.fold_monthly_revenue,
+    )
+
+
+def stream_track_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running line and unit counts per track over the invoice-line feed, each
+    line id counted at its first arrival only."""
+    from quaver.streaming import feeds
+
+    return _first_arrival_totals(
+        spark, root, "invoice_line", "track_line_counts", "invoice_line_id",
+        ["invoice_line_id", "track_id", "quantity"], feeds.track_line_delta, feeds.fold_track_line_counts,
+    )

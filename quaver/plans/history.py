@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaver.functions.text import ntz_literal
+
 DEFAULT_FEED_SINCE = dt.datetime(2025, 7, 1)
 ARRIVAL_ORDER = ("landed_at", "file_name", "file_row")
 
@@ -21,7 +23,7 @@ def change_feed(bronze_lineage: DataFrame, columns: list[str], since: dt.datetim
 
     Reading the feed changes nothing; a consumer keeps its own offset.
     """
-    return bronze_lineage.where(F.col("landed_at") > F.lit(since).cast("timestamp_ntz")).select(
+    return bronze_lineage.where(F.col("landed_at") > ntz_literal(since)).select(
         *columns, "file_name", "landed_at"
     )
 
