@@ -516,3 +516,15 @@ def stream_track_line_counts(spark: SparkSession, root: str) -> DataFrame:
         spark, root, "invoice_line", "track_line_counts", "invoice_line_id",
         ["invoice_line_id", "track_id", "quantity"], feeds.track_line_delta, feeds.fold_track_line_counts,
     )
+
+
+# ------------------------------------------------------------ recommendations
+def track_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top-k unbought tracks per customer from an implicit-feedback ALS model
+    trained on all purchases: customer_id, rank, track_id, score."""
+    from quaver.ml import recommend
+
+    L = _layers(spark, root)
+    bought = recommend.purchases(L.dim("dim_invoice_line"), L.dim("dim_invoice")).checkpoint(eager=True)
+    model = recommend.train(bought)
+    return recommend.recommend(model, bought, k)
