@@ -105,12 +105,34 @@ def check_records(landed: DataFrame, spec: Entity, only_loadable: bool = True) -
 
 
 def load_with_lineage(landed: DataFrame, entity: str, profile: str = CLEAN) -> DataFrame:
-    """Loaded rows of one entity, typed, with file_name, file_row and landed_at."""
+    """Loaded rows of one entity, typed, with file_name, file_row and landed_at.
+
+    Loading needs only whether a record passes, so the filter is a plain
+    conjunction of per-field checks over the converted values; the first
+    failing field is worked out only for the reject listing.
+    """
     spec = profile_spec(entity, profile)
     if profile == LITERAL and entity == "employee":
         landed = _bind_literal_employee(landed)
-    checked = check_records(landed, spec)
-    return checked.where(F.col(REJECT_REASON).isNull()).select(*spec.columns, *LINEAGE)
+    stage = loadable(landed).select(
+        *[
+            (F.col(f.name) if f.kind == ID else clean_text(F.col(f.name).cast("string"))).alias(f.name)
+            for f in spec.fields
+        ],
+        *LINEAGE,
+    )
+    typed = stage.select(
+        *[convert(F.col(f.name), f.kind).cast(f.spark_type).alias(f.name) for f in spec.fields],
+        *[F.col(f.name).alias(f"_raw_{f.name}") for f in spec.fields if f.kind not in (ID, TEXT)],
+        *LINEAGE,
+    )
+    passes = F.lit(True)
+    for f in spec.fields:
+        if f.kind == TEXT and f.limit is not None:
+            passes = passes & (F.col(f.name).isNull() | (F.char_length(F.col(f.name)) <= f.limit))
+        elif f.kind not in (ID, TEXT):
+            passes = passes & (F.col(f"_raw_{f.name}").isNull() | F.col(f.name).isNotNull())
+    return typed.where(passes).select(*spec.columns, *LINEAGE)
 
 
 def load_entity(landed: DataFrame, entity: str, profile: str = CLEAN) -> DataFrame:

@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,10 +83,13 @@ def load_pending(
     if ledger is not None:
         done = ledger.where(F.col(LOAD_ID) != load_id).select("file_name").distinct()
         pending = pending.join(done, "file_name", "left_anti")
+    # The checked records feed three writes; they are a deterministic function
+    # of the pending files, so a persisted copy (recomputed if a block is lost)
+    # saves evaluating the conversions three times.
     checked = (
         loader.check_records(pending, spec, only_loadable=False)
         .withColumn(LOAD_ID, F.lit(load_id))
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ok = F.col(loader.REJECT_REASON).isNull()
     loaded = checked.where(ok).select(
@@ -106,6 +112,7 @@ def load_pending(
         F.max("landed_at").alias("landed_at"),
     ).select(F.lit(entity).alias("entity"), "file_name", "landed_rows", "loaded_rows", "rejected_rows", "landed_at", F.lit(load_id).alias(LOAD_ID))
     store.write_partition(files, LEDGER, entity, LOAD_ID)
+    checked.unpersist()
     written = store.read(LEDGER, entity)
     if written is None:
         return files.limit(0)
@@ -121,15 +128,30 @@ def load_summary(ledger_rows: DataFrame, entity: str) -> DataFrame:
     ).select(F.lit(entity).alias("entity"), "files", "loaded_rows", "rejected_rows")
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from a thread pool.
+
+    The scheduler interleaves their jobs, so small tables do not wait for each
+    other and the cluster's task slots stay busy.  The first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_pending_all(spark: SparkSession, landed_root: str, store: TableStore, load_id: str | None = None) -> DataFrame:
-    """One pass over every entity's pending files; returns per-entity counts."""
+    """One pass over every entity's pending files; returns per-entity counts.
+
+    The eleven entity loads are independent and run concurrently.
+    """
     lid = load_id or new_load_id()
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    parts = []
-    for entity in ENTITIES:
-        rows = load_pending(read_landed(spark, landed_root, entity), entity, store, lid, stamp)
-        parts.append(load_summary(rows, entity))
-    return union_all(parts)
+    tasks = {
+        entity: (lambda e=entity: load_pending(read_landed(spark, landed_root, e), e, store, lid, stamp))
+        for entity in ENTITIES
+    }
+    rows = run_concurrently(tasks)
+    return union_all([load_summary(rows[e], e) for e in ENTITIES])
 
 
 def _stored_dims(store: TableStore) -> dict[str, DataFrame]:
@@ -148,8 +170,7 @@ def build_dimensions(store: TableStore, names=DIMENSIONS) -> None:
         "dim_invoice": lambda: silver.dim_invoice(b["invoice"]),
         "dim_invoice_line": lambda: silver.dim_invoice_line(b["invoice_line"]),
     }
-    for name in names:
-        store.replace(builders[name](), SILVER, name)
+    run_concurrently({name: (lambda n=name: store.replace(builders[n](), SILVER, n)) for name in names})
 
 
 def build_facts(store: TableStore, names=FACTS, as_of: dt.date | None = None) -> None:
@@ -164,8 +185,7 @@ def build_facts(store: TableStore, names=FACTS, as_of: dt.date | None = None) ->
             d["dim_customer"], d["dim_invoice"], d["dim_employees"]
         ),
     }
-    for name in names:
-        store.replace(builders[name](), GOLD, name)
+    run_concurrently({name: (lambda n=name: store.replace(builders[n](), GOLD, n)) for name in names})
 
 
 def refresh_all(store: TableStore, as_of: dt.date | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,10 +53,22 @@ class TableStore:
 
     def replace(self, df: DataFrame, layer: str, name: str, check: bool = True) -> None:
         """Replace a table wholesale; its NOT NULL and length contracts are checked first,
-        and a breach raises before anything is written."""
-        if check:
-            assert_writable(df, name)
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        and a breach raises before anything is written.
+
+        The rows are persisted (memory, spilling to disk) while the check and the
+        write both read them, so the table is computed once.  Its rows are a
+        deterministic function of the inputs, so a lost cached block is simply
+        recomputed.
+        """
+        if not check:
+            df.write.mode("overwrite").parquet(self.path(layer, name))
+            return
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            assert_writable(cached, name)
+            cached.write.mode("overwrite").parquet(self.path(layer, name))
+        finally:
+            cached.unpersist()
 
     def create(self, df: DataFrame, layer: str, name: str) -> None:
         """Create a table that must not exist yet."""
