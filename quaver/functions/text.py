@@ -47,6 +47,43 @@ def convert(cleaned: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+# Whole raw field forms that pass without further work: optional surrounding
+# whitespace, then a null token or a value of the kind.  Up to 18 digits always
+# fits in a 64-bit integer; longer digit strings are checked with try_cast.
+_WS = "[ \\t\\r\\n]*"
+_TOKENS = "|NULL|null"
+RAW_INTEGER_PATTERN = f"^{_WS}(?:{_TOKENS}|-?[0-9]{{1,18}}){_WS}\\z"
+RAW_DECIMAL_PATTERN = f"^{_WS}(?:{_TOKENS}|-?[0-9]+(?:[.][0-9]+)?){_WS}\\z"
+RAW_EMPTY_PATTERN = f"^{_WS}(?:{_TOKENS}){_WS}\\z"
+
+
+def passes(raw: Column, kind: str, limit: int | None = None) -> Column:
+    """Whether a raw landed field converts to ``kind`` (and fits ``limit``).
+
+    Equivalent to converting the cleaned text, but evaluated on the raw value
+    with one pattern in the common case, so a load filter does not redo the
+    trimming for every check.
+    """
+    if kind == ID or (kind == TEXT and limit is None):
+        return F.lit(True)
+    if kind == TEXT:
+        # every null token is shorter than any declared limit
+        return raw.isNull() | (F.char_length(trimmed(raw)) <= limit)
+    if kind == INT:
+        t = trimmed(raw)
+        return raw.isNull() | raw.rlike(RAW_INTEGER_PATTERN) | (
+            t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull()
+        )
+    if kind == DEC:
+        return raw.isNull() | raw.rlike(RAW_DECIMAL_PATTERN)
+    if kind == TIME:
+        t = trimmed(raw)
+        return raw.isNull() | raw.rlike(RAW_EMPTY_PATTERN) | (
+            t.rlike(TIME_PATTERN) & t.try_cast("timestamp_ntz").isNotNull()
+        )
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
 def ntz_literal(value) -> Column:
     """A wall-clock time literal (TIMESTAMP_NTZ), independent of any time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

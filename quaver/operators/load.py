@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaver.functions.text import clean_text, convert
+from quaver.functions.text import clean_text, convert, passes
 from quaver.specs import ENTITIES, ID, INT, LINEAGE, TEXT, Entity
 from quaver.sources.landed import loadable
 
@@ -71,28 +71,27 @@ def check_records(landed: DataFrame, spec: Entity, only_loadable: bool = True) -
     """Converted fields, the lineage columns and the first failure (NULL if none).
 
     The result has the spec's columns (typed), ``file_name``, ``file_row``,
-    ``landed_at``, and the two reject columns.
+    ``landed_at``, and the two reject columns.  Everything is one projection,
+    so the trimmed text and the conversions are evaluated once per field and
+    shared by the output and the failure search.
     """
     src = loadable(landed) if only_loadable else landed
-    # Stage 1: trim and null-token every text field once.
-    stage = src.select(
-        *[
-            (F.col(f.name) if f.kind == ID else clean_text(F.col(f.name).cast("string"))).alias(f.name)
-            for f in spec.fields
-        ],
-        *LINEAGE,
-    )
-    converted = {f.name: convert(F.col(f.name), f.kind) for f in spec.fields}
+    cleaned = {f.name: clean_text(F.col(f.name).cast("string")) for f in spec.fields if f.kind != ID}
+    converted = {
+        f.name: F.col(f.name) if f.kind == ID else convert(cleaned[f.name], f.kind) for f in spec.fields
+    }
     fails = []
     for f in spec.fields:
-        fail = _failure(F.col(f.name), converted[f.name], f.kind, f.limit)
+        if f.kind == ID:
+            continue
+        fail = _failure(cleaned[f.name], converted[f.name], f.kind, f.limit)
         if fail is not None:
             fails.append((f.name, fail))
     first = F.coalesce(
         *[F.when(fail.isNotNull(), F.struct(F.lit(name).alias("c"), fail.alias("r"))) for name, fail in fails],
         F.lit(None).cast("struct<c:string,r:string>"),
     )
-    return stage.select(
+    return src.select(
         *[converted[f.name].cast(f.spark_type).alias(f.name) for f in spec.fields],
         *LINEAGE,
         first.alias("_first"),
@@ -107,32 +106,27 @@ def check_records(landed: DataFrame, spec: Entity, only_loadable: bool = True) -
 def load_with_lineage(landed: DataFrame, entity: str, profile: str = CLEAN) -> DataFrame:
     """Loaded rows of one entity, typed, with file_name, file_row and landed_at.
 
-    Loading needs only whether a record passes, so the filter is a plain
-    conjunction of per-field checks over the converted values; the first
-    failing field is worked out only for the reject listing.
+    Loading needs only whether a record passes, so the filter is a conjunction
+    of per-field checks on the raw text (one pattern per field in the common
+    case); cleaning and conversion then run once, on passing records only.
+    The first failing field is worked out only for the reject listing.
     """
     spec = profile_spec(entity, profile)
     if profile == LITERAL and entity == "employee":
         landed = _bind_literal_employee(landed)
-    stage = loadable(landed).select(
+    ok = F.lit(True)
+    for f in spec.fields:
+        if f.kind != ID:
+            ok = ok & passes(F.col(f.name).cast("string"), f.kind, f.limit)
+    return loadable(landed).where(ok).select(
         *[
-            (F.col(f.name) if f.kind == ID else clean_text(F.col(f.name).cast("string"))).alias(f.name)
+            (F.col(f.name) if f.kind == ID else convert(clean_text(F.col(f.name).cast("string")), f.kind))
+            .cast(f.spark_type)
+            .alias(f.name)
             for f in spec.fields
         ],
         *LINEAGE,
     )
-    typed = stage.select(
-        *[convert(F.col(f.name), f.kind).cast(f.spark_type).alias(f.name) for f in spec.fields],
-        *[F.col(f.name).alias(f"_raw_{f.name}") for f in spec.fields if f.kind not in (ID, TEXT)],
-        *LINEAGE,
-    )
-    passes = F.lit(True)
-    for f in spec.fields:
-        if f.kind == TEXT and f.limit is not None:
-            passes = passes & (F.col(f.name).isNull() | (F.char_length(F.col(f.name)) <= f.limit))
-        elif f.kind not in (ID, TEXT):
-            passes = passes & (F.col(f"_raw_{f.name}").isNull() | F.col(f.name).isNotNull())
-    return typed.where(passes).select(*spec.columns, *LINEAGE)
 
 
 def load_entity(landed: DataFrame, entity: str, profile: str = CLEAN) -> DataFrame:
