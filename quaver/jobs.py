@@ -26,12 +26,28 @@ def _layers(spark: SparkSession, root: str, **kw) -> Layers:
 
 
 # ---------------------------------------------------------------- bronze loads
+def _fresh_store(spark: SparkSession, purpose: str):
+    from quaver.session import work_dir
+    from quaver.sources.tables import TableStore
+
+    return TableStore(spark, work_dir(spark, purpose))
+
+
 def _load(entity: str, profile: str = loader.CLEAN):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return loader.load_entity(landing.read_landed(spark, root, entity), entity, profile)
+        from quaver.plans import pipeline
+
+        store = _fresh_store(spark, "warehouse")
+        landed = landing.read_landed(spark, root, entity)
+        pipeline.load_pending(landed, entity, store, pipeline.new_load_id(), profile=profile)
+        return pipeline.bronze(store, entity, profile).select(*loader.profile_spec(entity, profile).columns)
 
     job.__name__ = f"load_{entity}" + ("_literal" if profile == loader.LITERAL else "")
-    job.__doc__ = f"Typed bronze {entity} rows: landed '.csv' records that convert and fit their limits."
+    job.__doc__ = (
+        f"Load the landed {entity} files into a bronze table: '.csv' records that convert and fit "
+        "their limits are appended, the others go to the rejects table, every file is recorded so a "
+        "rerun adds nothing.  Returns the committed bronze rows."
+    )
     return job
 
 
@@ -50,8 +66,18 @@ load_employee_literal = _load("employee", loader.LITERAL)
 
 
 def load_track(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze track rows with source file, record number and load time."""
-    return loader.load_track_with_lineage(landing.read_landed(spark, root, "track"))
+    """Load the landed track files into bronze with source file, record number
+    and the load's start time on every row; returns the committed rows."""
+    from quaver.plans import pipeline
+
+    store = _fresh_store(spark, "warehouse")
+    pipeline.load_pending(landing.read_landed(spark, root, "track"), "track", store, pipeline.new_load_id())
+    return pipeline.bronze(store, "track").select(
+        *ENTITIES["track"].columns,
+        F.col("file_name").alias("source_file_name"),
+        F.col("file_row").alias("source_file_row_number"),
+        F.col("loaded_at").alias("ingestion_timestamp"),
+    )
 
 
 def load_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -79,17 +105,19 @@ def file_pattern_select(spark: SparkSession, root: str, pattern: str = ".*[.]csv
 
 
 # ------------------------------------------------------------ silver and gold
-def _checked(df: DataFrame, table: str) -> DataFrame:
-    contracts.assert_writable(df, table)
-    return df
-
-
 def _dim(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return _checked(_layers(spark, root).dim(name), name)
+        from quaver.sources.tables import SILVER
+
+        store = _fresh_store(spark, "warehouse")
+        store.replace(_layers(spark, root).dim(name), SILVER, name)
+        return store.read(SILVER, name)
 
     job.__name__ = name
-    job.__doc__ = f"The {name} silver table, checked against its declared limits."
+    job.__doc__ = (
+        f"Build {name} and replace the stored silver table; its NOT NULL and length limits are "
+        "checked first and a breach writes nothing.  Returns the stored table."
+    )
     return job
 
 
@@ -104,10 +132,17 @@ dim_invoice_line = _dim("dim_invoice_line")
 
 def _fact(name: str):
     def job(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-        return _checked(_layers(spark, root, as_of=as_of).fact(name), name)
+        from quaver.sources.tables import GOLD
+
+        store = _fresh_store(spark, "warehouse")
+        store.replace(_layers(spark, root, as_of=as_of).fact(name), GOLD, name)
+        return store.read(GOLD, name)
 
     job.__name__ = name
-    job.__doc__ = f"The {name} gold table with its gap-free surrogate key."
+    job.__doc__ = (
+        f"Build {name} with its gap-free surrogate key and replace the stored gold table; declared "
+        "NOT NULL columns are checked first.  Returns the stored table."
+    )
     return job
 
 
@@ -372,13 +407,6 @@ def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- pipeline runs
-def _fresh_store(spark: SparkSession, purpose: str):
-    from quaver.session import work_dir
-    from quaver.sources.tables import TableStore
-
-    return TableStore(spark, work_dir(spark, purpose))
-
-
 def load_pending_all(spark: SparkSession, root: str) -> DataFrame:
     """Load every entity's pending landed files into a fresh bronze layer once;
     per entity: files, loaded rows and rejected rows of this run."""

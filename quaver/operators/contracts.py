@@ -55,13 +55,14 @@ def length_violations(df: DataFrame, table: str, limits: dict[str, int] | None =
     )
 
 
-def assert_writable(df: DataFrame, table: str) -> None:
+def assert_writable(df: DataFrame, table: str, limits: dict[str, dict[str, int]] | None = None) -> None:
     """Raise :class:`ContractViolation` if ``df`` breaks a NOT NULL or length rule.
 
-    Both kinds of rule are evaluated in one aggregation job.
+    Both kinds of rule are evaluated in one aggregation job.  ``limits``
+    replaces the declared silver limits (for a widened column).
     """
     nn = NOT_NULL.get(table, ())
-    lim = SILVER_LIMITS.get(table, {})
+    lim = (SILVER_LIMITS if limits is None else limits).get(table, {})
     exprs = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in nn]
     exprs += [F.count_if(F.char_length(F.col(c)) > n).alias(f"length:{c}") for c, n in lim.items()]
     if not exprs:

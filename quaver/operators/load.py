@@ -42,7 +42,7 @@ def profile_spec(entity: str, profile: str = CLEAN) -> Entity:
     return spec
 
 
-def _bind_literal_employee(landed: DataFrame) -> DataFrame:
+def bind_literal_employee(landed: DataFrame) -> DataFrame:
     """Bind employee fields by the declared column order, which lists the first
     name before the last name while the files carry the last name first."""
     return landed.select(
@@ -113,7 +113,7 @@ def load_with_lineage(landed: DataFrame, entity: str, profile: str = CLEAN) -> D
     """
     spec = profile_spec(entity, profile)
     if profile == LITERAL and entity == "employee":
-        landed = _bind_literal_employee(landed)
+        landed = bind_literal_employee(landed)
     ok = F.lit(True)
     for f in spec.fields:
         if f.kind != ID:

@@ -50,11 +50,11 @@ def committed(store: TableStore, layer: str, name: str, ledger: str) -> DataFram
     return table.join(marks.select(LOAD_ID).distinct(), LOAD_ID, "left_semi")
 
 
-def bronze(store: TableStore, entity: str) -> DataFrame:
+def bronze(store: TableStore, entity: str, profile: str = loader.CLEAN) -> DataFrame:
     """Committed bronze rows of an entity (typed fields, lineage, load_id)."""
     rows = committed(store, BRONZE, entity, entity)
     if rows is None:
-        spec = ENTITIES[entity]
+        spec = loader.profile_spec(entity, profile)
         schema = ", ".join(f"{f.name} {f.spark_type}" for f in spec.fields)
         schema += ", file_name string, file_row bigint, landed_at timestamp_ntz, loaded_at timestamp_ntz, load_id string"
         return store.spark.createDataFrame([], schema)
@@ -67,6 +67,7 @@ def load_pending(
     store: TableStore,
     load_id: str,
     load_time: dt.datetime | None = None,
+    profile: str = loader.CLEAN,
 ) -> DataFrame:
     """Load the landed '.csv' files of ``entity`` that no committed load holds.
 
@@ -76,9 +77,11 @@ def load_pending(
     """
     spark = landed.sparkSession
     ensure_checkpoint_dir(spark)
-    spec = loader.profile_spec(entity)
+    spec = loader.profile_spec(entity, profile)
     stamp = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     pending = loadable(landed)
+    if profile == loader.LITERAL and entity == "employee":
+        pending = loader.bind_literal_employee(pending)
     ledger = store.read(LEDGER, entity)
     if ledger is not None:
         done = ledger.where(F.col(LOAD_ID) != load_id).select("file_name").distinct()

@@ -51,7 +51,7 @@ class TableStore:
             .parquet(self.path(layer, name))
         )
 
-    def replace(self, df: DataFrame, layer: str, name: str, check: bool = True) -> None:
+    def replace(self, df: DataFrame, layer: str, name: str, check: bool = True, limits: dict | None = None) -> None:
         """Replace a table wholesale; its NOT NULL and length contracts are checked first,
         and a breach raises before anything is written.
 
@@ -65,7 +65,7 @@ class TableStore:
             return
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            assert_writable(cached, name)
+            assert_writable(cached, name, limits)
             cached.write.mode("overwrite").parquet(self.path(layer, name))
         finally:
             cached.unpersist()

@@ -227,6 +227,20 @@ SILVER_LIMITS: dict[str, dict[str, int]] = {
     "dim_invoice_line": {},
 }
 
+
+def widened(limits: dict[str, dict[str, int]], table: str, column: str, n: int) -> dict[str, dict[str, int]]:
+    """A copy of ``limits`` with one column's limit raised to ``n``.
+
+    Widening only relaxes the check for the next build; rows already stored
+    are not touched, and rows the old limit blocked load on the next build.
+    """
+    if n < limits[table][column]:
+        raise ValueError(f"{table}.{column}: {n} is narrower than {limits[table][column]}")
+    out = {t: dict(cols) for t, cols in limits.items()}
+    out[table][column] = n
+    return out
+
+
 # Columns the silver and gold tables declare NOT NULL.
 NOT_NULL: dict[str, tuple[str, ...]] = {
     "dim_album_artist": ("album_id",),
