@@ -220,6 +220,11 @@ def employee_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.employee_monthly_sales(_layers(spark, root).fact_rows("fact_employee_sales"))
 
 
+def revenue_by_billing_country(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice revenue by billing country, largest first."""
+    return reports.revenue_by_billing_country(_layers(spark, root).dim("dim_invoice"))
+
+
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_cohorts(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))
 
@@ -284,6 +289,12 @@ def late_invoices(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     return quality.late_invoices(_layers(spark, root).bronze_lineage("invoice"), days)
 
 
+def lines_landed_after_invoice(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded invoice lines that landed after their invoice first landed, with the lag."""
+    L = _layers(spark, root)
+    return quality.lines_landed_after_invoice(L.bronze_lineage("invoice"), L.bronze_lineage("invoice_line"))
+
+
 def customers_without_invoices(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     return quality.ids_without_reference(L.bronze("customer"), "customer_id", L.bronze("invoice"), "customer_id")

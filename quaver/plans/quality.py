@@ -82,3 +82,27 @@ def ids_without_reference(parent: DataFrame, parent_key: str, child: DataFrame,
     """Distinct parent ids that no child row refers to."""
     refs = child.where(F.col(child_key).isNotNull()).select(F.col(child_key).alias(parent_key)).distinct()
     return parent.select(parent_key).distinct().join(refs, parent_key, "left_anti")
+
+
+def lines_landed_after_invoice(invoice_lineage: DataFrame, line_lineage: DataFrame) -> DataFrame:
+    """Invoice lines that landed later than the first landing of their invoice.
+
+    Per line: invoice_line_id, invoice_id, the line's landed_at, the earliest
+    landed_at of its invoice and the lag in whole days (rounded down).  Lines
+    whose invoice never loaded are not listed (they are foreign-key orphans).
+    The invoice side is aggregated to one row per id before the join.
+    """
+    first = invoice_lineage.groupBy("invoice_id").agg(F.min("landed_at").alias("invoice_landed_at"))
+    seconds = F.expr("timestampdiff(SECOND, invoice_landed_at, landed_at)")
+    return (
+        line_lineage.select("invoice_line_id", "invoice_id", "landed_at")
+        .join(first, "invoice_id")
+        .where(F.col("landed_at") > F.col("invoice_landed_at"))
+        .select(
+            "invoice_line_id",
+            "invoice_id",
+            F.col("landed_at").alias("line_landed_at"),
+            "invoice_landed_at",
+            F.floor(seconds / 86400).cast("bigint").alias("lag_days"),
+        )
+    )

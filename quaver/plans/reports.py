@@ -201,3 +201,14 @@ def customer_cohorts(purchases: DataFrame) -> DataFrame:
             F.sum("_spent").cast("double").alias("revenue"),
         )
     )
+
+
+def revenue_by_billing_country(dim_invoice: DataFrame) -> DataFrame:
+    """Invoice revenue and invoice count per billing country (exact text, NULL a
+    group), largest first: where the money was billed, next to the customer
+    country view of :func:`revenue_by_country`."""
+    return (
+        dim_invoice.groupBy("billing_country")
+        .agg(F.sum(money(F.col("total"))).cast("double").alias("total_revenue"), F.count(F.lit(1)).alias("invoices"))
+        .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("billing_country").asc_nulls_last())
+    )

@@ -412,6 +412,11 @@ CUSTOMER_COHORTS = (
     f"{_money_sum('d.total_spent')} AS revenue FROM dated d JOIN first f ON d.customer_id = f.customer_id GROUP BY 1, 2"
 )
 
+REVENUE_BY_BILLING_COUNTRY = (
+    f"{_with_dims('dim_invoice')} SELECT billing_country, {_money_sum('total')} AS total_revenue, count(*) AS invoices "
+    "FROM dim_invoice GROUP BY billing_country ORDER BY total_revenue DESC NULLS FIRST, billing_country ASC NULLS LAST"
+)
+
 # -------------------------------------------------------------- contracts
 CHECK_NOT_NULL = (
     f"{_with_dims(*_DIM_SOURCES)}, {_TRACK_SALES}, {_PURCHASES}, {_GEO_SALES}, {_EMPLOYEE_SALES}, {_STREAMING} "
@@ -530,6 +535,12 @@ LATE_INVOICES = (
     "CAST(floor(date_diff('second', invoice_date, landed_at) / 86400) AS BIGINT) AS delay_days FROM load_invoice "
     "WHERE invoice_date IS NOT NULL AND date_diff('second', invoice_date, landed_at) > 7 * 86400"
 )
+LINES_LANDED_AFTER_INVOICE = (
+    f"WITH {_loads('invoice', 'invoice_line')}, first AS (SELECT invoice_id, min(landed_at) AS invoice_landed_at "
+    "FROM load_invoice GROUP BY invoice_id) SELECT l.invoice_line_id, l.invoice_id, l.landed_at AS line_landed_at, "
+    "f.invoice_landed_at, CAST(floor(date_diff('second', f.invoice_landed_at, l.landed_at) / 86400) AS BIGINT) AS lag_days "
+    "FROM load_invoice_line l JOIN first f ON l.invoice_id = f.invoice_id WHERE l.landed_at > f.invoice_landed_at"
+)
 CUSTOMERS_WITHOUT_INVOICES = (
     f"WITH {_loads('customer', 'invoice')} SELECT DISTINCT customer_id FROM load_customer "
     "WHERE customer_id NOT IN (SELECT customer_id FROM load_invoice WHERE customer_id IS NOT NULL)"
