@@ -93,14 +93,17 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file of every entity: entity, record count (repeated captures included) and landing time."""
     return landing.landing_manifest(spark, root)
 
 
 def landing_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Up to ``n`` landed track records of '.csv' files as raw positional text c1..c9, untrimmed and untyped."""
     return landing.landing_preview(landing.read_landed(spark, root, "track"), n)
 
 
 def file_pattern_select(spark: SparkSession, root: str, pattern: str = ".*[.]csv") -> DataFrame:
+    """Landed invoice records whose whole file name matches ``pattern`` (anchored, case-sensitive), unchanged."""
     return landing.file_pattern_select(landing.read_landed(spark, root, "invoice"), pattern)
 
 
@@ -155,68 +158,82 @@ fact_employee_sales = _fact("fact_employee_sales")
 
 # --------------------------------------------------------------------- reports
 def top_tracks_by_revenue(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` track names with the highest sales revenue (tracks missing from dim_track drop out)."""
     L = _layers(spark, root)
     return reports.top_tracks_by_revenue(L.fact_rows("fact_track_sales"), L.dim("dim_track"), k)
 
 
 def top_customers_by_ltv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` customer names ('first last') with the highest lifetime spend."""
     L = _layers(spark, root)
     return reports.top_customers_by_ltv(L.fact_rows("fact_customer_purchase_behavior"), L.dim("dim_customer"), k)
 
 
 def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Track-sales revenue per 'yyyy-MM' month of the sale date, in month order."""
     return reports.monthly_sales_trend(_layers(spark, root).fact_rows("fact_track_sales"))
 
 
 def top_employees_by_sales(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` employee names credited with the most sales."""
     L = _layers(spark, root)
     return reports.top_employees_by_sales(L.fact_rows("fact_employee_sales"), L.dim("dim_employees"), k)
 
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice revenue per customer country (not billing country), largest first."""
     L = _layers(spark, root)
     return reports.revenue_by_country(L.fact_rows("fact_geographic_sales"), L.dim("dim_customer"))
 
 
 def revenue_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Track-sales revenue and line count per genre name."""
     L = _layers(spark, root)
     return reports.revenue_by_genre(L.fact_rows("fact_track_sales"), L.dim("dim_track"))
 
 
 def revenue_by_media_type(spark: SparkSession, root: str) -> DataFrame:
+    """Track-sales revenue and line count per media type name."""
     L = _layers(spark, root)
     return reports.revenue_by_media_type(L.fact_rows("fact_track_sales"), L.dim("dim_track"))
 
 
 def revenue_by_album(spark: SparkSession, root: str) -> DataFrame:
+    """Track-sales revenue, distinct tracks and line count per album id."""
     L = _layers(spark, root)
     return reports.revenue_by_album(L.fact_rows("fact_track_sales"), L.dim("dim_track"))
 
 
 def revenue_by_artist(spark: SparkSession, root: str) -> DataFrame:
+    """Track-sales revenue and line count per artist name, through track and album."""
     L = _layers(spark, root)
     return reports.revenue_by_artist(L.fact_rows("fact_track_sales"), L.dim("dim_track"), L.dim("dim_album_artist"))
 
 
 def top_tracks_per_genre(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` best-selling track ids within each genre, ranked 1..k."""
     L = _layers(spark, root)
     return reports.top_tracks_per_genre(L.fact_rows("fact_track_sales"), L.dim("dim_track"), k)
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer id: invoices, lifetime spend, first and last purchase dates."""
     return reports.customer_lifetime_value(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))
 
 
 def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct purchasing customers, invoices and revenue per calendar month."""
     return reports.monthly_active_customers(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))
 
 
 def monthly_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice revenue and invoice count per month and customer country."""
     L = _layers(spark, root)
     return reports.monthly_revenue_by_country(L.fact_rows("fact_geographic_sales"), L.dim("dim_customer"))
 
 
 def employee_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's credited invoices and sales per month."""
     return reports.employee_monthly_sales(_layers(spark, root).fact_rows("fact_employee_sales"))
 
 
@@ -226,19 +243,40 @@ def revenue_by_billing_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers and revenue per first-purchase month and months since."""
     return reports.customer_cohorts(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))
 
 
 # ------------------------------------------------------------------ contracts
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    """NULL counts of every declared NOT NULL column of the silver and gold tables."""
+    """NULL counts of every declared NOT NULL column of the silver and gold tables.
+
+    A fact's surrogate key is computed as offset + position + 1 from non-NULL
+    integers, so it is never NULL; its count is stated as 0 and the other
+    declared columns are counted over the fact rows, which the key does not
+    change.  This avoids numbering five facts only to count their keys.
+    """
     L = _layers(spark, root)
+    surrogate = {
+        "fact_track_sales": "sale_id",
+        "fact_customer_purchase_behavior": "purchase_id",
+        "fact_track_streaming": "stream_id",
+        "fact_geographic_sales": "sale_id",
+        "fact_employee_sales": "sale_id",
+    }
     frames = []
     for name in DIMENSIONS:
         if NOT_NULL.get(name):
             frames.append(contracts.null_counts(L.dim(name), name))
     for name in FACTS:
-        frames.append(contracts.null_counts(L.fact(name), name))
+        key = surrogate[name]
+        frames.append(
+            spark.range(1).select(
+                F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), F.lit(0).cast("bigint").alias("null_count")
+            )
+        )
+        rest = tuple(c for c in NOT_NULL[name] if c != key)
+        frames.append(contracts.null_counts(L.fact_rows(name), name, rest))
     return contracts.union_all(frames)
 
 
@@ -251,6 +289,7 @@ def check_max_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def composer_limit_widen(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """Track rows whose composer exceeds ``n`` characters: the rows a limit of ``n`` blocks."""
     return catalog.composer_limit_widen(_layers(spark, root).dim("dim_track"), n)
 
 
@@ -277,15 +316,18 @@ def audit_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------------- quality
 def invoice_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose stated total disagrees with their lines by more than 0.005, or that lack priced lines."""
     L = _layers(spark, root)
     return quality.invoice_total_reconciliation(L.dim("dim_invoice"), L.dim("dim_invoice_line"))
 
 
 def redelivered_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed record contents that arrived in two or more files, per entity."""
     return quality.redelivered_rows({e: landing.read_landed(spark, root, e) for e in quality.REDELIVERY_ENTITIES})
 
 
 def late_invoices(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Loaded invoices that landed more than ``days`` days after their invoice time."""
     return quality.late_invoices(_layers(spark, root).bronze_lineage("invoice"), days)
 
 
@@ -296,40 +338,48 @@ def lines_landed_after_invoice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_without_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded customer ids that no loaded invoice refers to."""
     L = _layers(spark, root)
     return quality.ids_without_reference(L.bronze("customer"), "customer_id", L.bronze("invoice"), "customer_id")
 
 
 def tracks_never_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded track ids that no loaded invoice line refers to."""
     L = _layers(spark, root)
     return quality.ids_without_reference(L.bronze("track"), "track_id", L.bronze("invoice_line"), "track_id")
 
 
 def artists_without_albums(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded artist ids that no loaded album refers to."""
     L = _layers(spark, root)
     return quality.ids_without_reference(L.bronze("artist"), "artist_id", L.bronze("album"), "artist_id")
 
 
 # -------------------------------------------------------------------- catalog
 def playlist_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Memberships and distinct tracks per playlist after the 8-into-1 merge."""
     return catalog.playlist_summary(_layers(spark, root).dim("dim_playlist"))
 
 
 def playlists_sharing_name(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist names held by two or more playlist ids, with the ids."""
     return catalog.playlists_sharing_name(_layers(spark, root).bronze("playlist"))
 
 
 def merge_playlists_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist memberships with every playlist merged into the lowest id sharing its exact name."""
     L = _layers(spark, root)
     return catalog.merge_playlists_by_name(L.bronze("playlist"), L.bronze("playlist_track"))
 
 
 def track_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The published catalogue: each track with album title, artist, genre, media type, length and price."""
     L = _layers(spark, root)
     return catalog.track_catalog(L.dim("dim_track"), L.dim("dim_album_artist"))
 
 
 def tracks_bought_together(spark: SparkSession, root: str, min_invoices: int = 5) -> DataFrame:
+    """Pairs of tracks found together on at least ``min_invoices`` invoices."""
     return catalog.tracks_bought_together(_layers(spark, root).dim("dim_invoice_line"), min_invoices)
 
 
@@ -372,14 +422,17 @@ def manager_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sketches
 def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct purchasing customers (HyperLogLog++) and exact invoices per month."""
     return approx.approx_distinct_customers_monthly(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))
 
 
 def approx_invoice_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of invoice totals within 1/10000 rank error."""
     return approx.approx_quantiles(_layers(spark, root).dim("dim_invoice"), "total")
 
 
 def heavy_hitter_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks on at least one percent of all invoice lines, with their line counts."""
     return approx.heavy_hitters(_layers(spark, root).dim("dim_invoice_line"), "track_id", 0.01)
 
 
@@ -413,6 +466,7 @@ def track_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct consecutive version of each customer with its validity interval."""
     rows = _layers(spark, root).bronze_lineage("customer")
     return history.version_history(rows, "customer_id", ENTITIES["customer"].columns)
 

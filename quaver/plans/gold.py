@@ -52,7 +52,7 @@ def fact_geographic_sales(dim_invoice: DataFrame) -> DataFrame:
     return number_rows(rows, ["invoice_id"], "sale_id")
 
 
-def fact_track_streaming(dim_playlist: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def track_streaming_rows(dim_playlist: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Playlist memberships per (playlist, track), stamped with the run date.
 
     Grouping on the pair spreads a hot playlist over its many tracks, and the
@@ -62,7 +62,11 @@ def fact_track_streaming(dim_playlist: DataFrame, as_of: dt.date | None = None)
     counts = dim_playlist.groupBy("playlist_id", "track_id").agg(
         F.count("track_id").alias("total_playlist_adds")
     )
-    rows = counts.select("playlist_id", "track_id", "total_playlist_adds", stamp.alias("stream_date"))
+    return counts.select("playlist_id", "track_id", "total_playlist_adds", stamp.alias("stream_date"))
+
+
+def fact_track_streaming(dim_playlist: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    rows = track_streaming_rows(dim_playlist, as_of)
     return number_rows(rows, ["playlist_id", "track_id"], "stream_id")
 
 

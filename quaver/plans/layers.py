@@ -70,6 +70,7 @@ class Layers:
             "fact_employee_sales": lambda: gold.employee_sales_rows(
                 self.dim("dim_customer"), self.dim("dim_invoice"), self.dim("dim_employees")
             ),
+            "fact_track_streaming": lambda: gold.track_streaming_rows(self.dim("dim_playlist"), self.as_of),
         }
         return self._get(f"rows:{name}", builders[name])
 
