@@ -81,20 +81,26 @@ def check_records(landed: DataFrame, spec: Entity, only_loadable: bool = True) -
         f.name: F.col(f.name) if f.kind == ID else convert(cleaned[f.name], f.kind) for f in spec.fields
     }
     fails = []
+    ok = F.lit(True)
     for f in spec.fields:
         if f.kind == ID:
             continue
         fail = _failure(cleaned[f.name], converted[f.name], f.kind, f.limit)
         if fail is not None:
             fails.append((f.name, fail))
+        if f.kind == TEXT and f.limit is not None:
+            ok = ok & (cleaned[f.name].isNull() | (F.char_length(cleaned[f.name]) <= f.limit))
+        elif f.kind != TEXT:
+            ok = ok & (cleaned[f.name].isNull() | converted[f.name].isNotNull())
     first = F.coalesce(
         *[F.when(fail.isNotNull(), F.struct(F.lit(name).alias("c"), fail.alias("r"))) for name, fail in fails],
         F.lit(None).cast("struct<c:string,r:string>"),
     )
+    # the failure search runs only for records that fail
     return src.select(
         *[converted[f.name].cast(f.spark_type).alias(f.name) for f in spec.fields],
         *LINEAGE,
-        first.alias("_first"),
+        F.when(~ok, first).alias("_first"),
     ).select(
         *spec.columns,
         *LINEAGE,

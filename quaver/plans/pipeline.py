@@ -61,6 +61,17 @@ def bronze(store: TableStore, entity: str, profile: str = loader.CLEAN) -> DataF
     return rows
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from a thread pool.
+
+    The scheduler interleaves their jobs, so small tables do not wait for each
+    other and the cluster's task slots stay busy.  The first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_pending(
     landed: DataFrame,
     entity: str,
@@ -98,7 +109,6 @@ def load_pending(
     loaded = checked.where(ok).select(
         *spec.columns, *LINEAGE, ntz_literal(stamp).alias("loaded_at"), LOAD_ID
     )
-    store.write_partition(loaded, BRONZE, entity, LOAD_ID)
     rejects = checked.where(~ok).select(
         F.lit(entity).alias("entity"),
         "file_name",
@@ -107,7 +117,14 @@ def load_pending(
         F.col(loader.REJECT_REASON).alias("reason"),
         LOAD_ID,
     )
-    store.write_partition(rejects, BRONZE, f"{entity}_rejects", LOAD_ID)
+    # Loaded rows and rejects are written side by side; the ledger entry that
+    # commits the load is written only after both succeeded.
+    run_concurrently(
+        {
+            "loaded": lambda: store.write_partition(loaded, BRONZE, entity, LOAD_ID),
+            "rejects": lambda: store.write_partition(rejects, BRONZE, f"{entity}_rejects", LOAD_ID),
+        }
+    )
     files = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("landed_rows"),
         F.count_if(ok).alias("loaded_rows"),
@@ -131,17 +148,6 @@ def load_summary(ledger_rows: DataFrame, entity: str) -> DataFrame:
     ).select(F.lit(entity).alias("entity"), "files", "loaded_rows", "rejected_rows")
 
 
-def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
-    """Run independent Spark actions from a thread pool.
-
-    The scheduler interleaves their jobs, so small tables do not wait for each
-    other and the cluster's task slots stay busy.  The first error is raised.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def load_pending_all(spark: SparkSession, landed_root: str, store: TableStore, load_id: str | None = None) -> DataFrame:
     """One pass over every entity's pending files; returns per-entity counts.
 
