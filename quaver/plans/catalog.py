@@ -92,11 +92,11 @@ def tracks_bought_together(
        so baskets are first cut to those tracks (an aggregate and a semi-join).
     2. Baskets with at most ``large_basket`` candidate tracks emit their pairs
        through a self-join on the invoice; the pair count is bounded per basket.
-    3. Larger baskets are never expanded into pairs for the first path.  Each
-       track carries the set of large baskets it is in, and a pair's count from
-       large baskets is the size of the intersection of the two sets.  Pairs
-       that occur only in large baskets need ``min_invoices`` such baskets; only
-       when that many exist are the large baskets' qualifying pairs listed.
+    3. Larger baskets are never expanded into pairs for the first path: each
+       candidate pair is joined to the large baskets holding its first track
+       and kept where the basket also holds the second.  Pairs that occur only
+       in large baskets need ``min_invoices`` such baskets; only when that many
+       exist are the large baskets' qualifying pairs listed.
     """
     baskets = (
         dim_invoice_line.where(F.col("invoice_id").isNotNull() & F.col("track_id").isNotNull())
@@ -118,20 +118,21 @@ def tracks_bought_together(
         .agg(F.count(F.lit(1)).alias("_small"))
     )
 
-    large_sets = large.groupBy("track_id").agg(F.collect_set("invoice_id").alias("_lb"))
-    with_a = small_pairs.join(
-        large_sets.select(F.col("track_id").alias("track_a"), F.col("_lb").alias("_lb_a")), "track_a", "left"
-    )
-    with_b = with_a.join(
-        large_sets.select(F.col("track_id").alias("track_b"), F.col("_lb").alias("_lb_b")), "track_b", "left"
+    # Large-basket co-occurrences of the candidate pairs: each pair meets the
+    # large baskets holding its first track, and a semi-join keeps those that
+    # also hold the second.  All joins and a partial aggregate; nothing is
+    # collected per track.
+    la = large.select("invoice_id", F.col("track_id").alias("track_a"))
+    lb = large.select("invoice_id", F.col("track_id").alias("track_b"))
+    in_large = (
+        small_pairs.select("track_a", "track_b")
+        .join(la, "track_a")
+        .join(lb, ["invoice_id", "track_b"], "left_semi")
+        .groupBy("track_a", "track_b")
+        .agg(F.count(F.lit(1)).alias("_large"))
     )
-    from_small = with_b.select(
-        "track_a",
-        "track_b",
-        (
-            F.col("_small")
-            + F.coalesce(F.size(F.array_intersect(F.col("_lb_a"), F.col("_lb_b"))), F.lit(0)).cast("bigint")
-        ).alias("invoices"),
+    from_small = small_pairs.join(in_large, ["track_a", "track_b"], "left").select(
+        "track_a", "track_b", (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("invoices")
     )
 
     # Pairs seen only in large baskets: possible only with min_invoices of them.
@@ -142,10 +143,10 @@ def tracks_bought_together(
         "track_id",
         "left_semi",
     )
-    la = big_ones.select("invoice_id", F.col("track_id").alias("track_a"))
-    lb = big_ones.select("invoice_id", F.col("track_id").alias("track_b"))
+    ba = big_ones.select("invoice_id", F.col("track_id").alias("track_a"))
+    bb = big_ones.select("invoice_id", F.col("track_id").alias("track_b"))
     only_large = (
-        la.join(lb, "invoice_id")
+        ba.join(bb, "invoice_id")
         .where(F.col("track_a") < F.col("track_b"))
         .groupBy("track_a", "track_b")
         .agg(F.count(F.lit(1)).alias("invoices"))
