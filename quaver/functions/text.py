@@ -17,73 +17,101 @@ TRIM_CHARS = " \t\r\n"
 # Field values that mean "no value" once trimmed.
 NULL_TOKENS = ("", "NULL", "null")
 
-# Exact text forms accepted by the conversions ( \z: end of input, no trailing newline).
-INTEGER_PATTERN = r"^-?[0-9]+\z"
-DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Exact text forms accepted by the conversions.  "(?s)" lets "." match line
+# breaks, so the closing "(?!.)" means end of input (no trailing newline
+# allowed).  The patterns hold no backslashes, so they read the same whatever
+# the session's string-literal escaping.
+INTEGER_PATTERN = "(?s)^-?[0-9]+(?!.)"
+DECIMAL_PATTERN = "(?s)^-?[0-9]+([.][0-9]+)?(?!.)"
+TIME_PATTERN = "(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?!.)"
+
+# Whole raw field forms that pass without further work: optional surrounding
+# whitespace, then a null token or a value of the kind.  Up to 18 digits always
+# fits in a 64-bit integer; longer digit strings are checked with try_cast.
+_WS = f"[{TRIM_CHARS}]*"
+_TOKENS = "|NULL|null"
+RAW_INTEGER_PATTERN = f"(?s)^{_WS}(?:{_TOKENS}|-?[0-9]{{1,18}}){_WS}(?!.)"
+RAW_DECIMAL_PATTERN = f"(?s)^{_WS}(?:{_TOKENS}|-?[0-9]+(?:[.][0-9]+)?){_WS}(?!.)"
+RAW_EMPTY_PATTERN = f"(?s)^{_WS}(?:{_TOKENS}){_WS}(?!.)"
+
+_CAST_TYPES = {INT: "BIGINT", DEC: "DOUBLE", TIME: "TIMESTAMP_NTZ"}
+_PATTERNS = {INT: INTEGER_PATTERN, DEC: DECIMAL_PATTERN, TIME: TIME_PATTERN}
+
+# Expressions are written as Spark SQL text and turned into one Column each:
+# a column with a dozen nested functions then costs one call into the JVM,
+# not one per function.
 
 
-def trimmed(c: Column) -> Column:
+def _literal(text: str) -> str:
+    if "'" in text or "\\" in text:
+        raise ValueError("literal must not hold quotes or backslashes")
+    return f"'{text}'"
+
+
+def column_sql(name: str) -> str:
+    return f"CAST(`{name}` AS STRING)"
+
+
+def trimmed_sql(expr: str) -> str:
     """Strip spaces, tabs and line breaks at both ends; inner text is kept."""
-    return F.btrim(c, F.lit(TRIM_CHARS))
+    return f"btrim({expr}, {_literal(TRIM_CHARS)})"
 
 
-def clean_text(c: Column) -> Column:
+def clean_sql(expr: str) -> str:
     """Trim, then map the null tokens to NULL."""
-    t = trimmed(c)
-    return F.when(~t.isin(*NULL_TOKENS), t)
+    t = trimmed_sql(expr)
+    tokens = ", ".join(_literal(x) for x in NULL_TOKENS)
+    return f"CASE WHEN {t} IN ({tokens}) THEN NULL ELSE {t} END"
 
 
-def convert(cleaned: Column, kind: str) -> Column:
+def convert_sql(cleaned: str, kind: str) -> str:
     """Convert cleaned text to the target kind; NULL when it does not convert."""
-    if kind == INT:
-        return F.when(cleaned.rlike(INTEGER_PATTERN), cleaned.try_cast("bigint"))
-    if kind == DEC:
-        return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("double"))
-    if kind == TIME:
-        return F.when(cleaned.rlike(TIME_PATTERN), cleaned.try_cast("timestamp_ntz"))
     if kind in (TEXT, ID):
         return cleaned
-    raise ValueError(f"unknown field kind {kind!r}")
-
-
-# Whole raw field forms that pass without further work: optional surrounding
-# whitespace, then a null token or a value of the kind.  Up to 18 digits always
-# fits in a 64-bit integer; longer digit strings are checked with try_cast.
-_WS = "[ \\t\\r\\n]*"
-_TOKENS = "|NULL|null"
-RAW_INTEGER_PATTERN = f"^{_WS}(?:{_TOKENS}|-?[0-9]{{1,18}}){_WS}\\z"
-RAW_DECIMAL_PATTERN = f"^{_WS}(?:{_TOKENS}|-?[0-9]+(?:[.][0-9]+)?){_WS}\\z"
-RAW_EMPTY_PATTERN = f"^{_WS}(?:{_TOKENS}){_WS}\\z"
+    if kind not in _CAST_TYPES:
+        raise ValueError(f"unknown field kind {kind!r}")
+    return f"CASE WHEN {cleaned} RLIKE {_literal(_PATTERNS[kind])} THEN TRY_CAST({cleaned} AS {_CAST_TYPES[kind]}) END"
 
 
-def passes(raw: Column, kind: str, limit: int | None = None) -> Column:
-    """Whether a raw landed field converts to ``kind`` (and fits ``limit``).
+def passes_sql(raw: str, kind: str, limit: int | None = None) -> str | None:
+    """Whether a raw landed field converts to ``kind`` and fits ``limit``
+    (None when every value passes).
 
     Equivalent to converting the cleaned text, but evaluated on the raw value
     with one pattern in the common case, so a load filter does not redo the
     trimming for every check.
     """
     if kind == ID or (kind == TEXT and limit is None):
-        return F.lit(True)
+        return None
+    t = trimmed_sql(raw)
     if kind == TEXT:
         # every null token is shorter than any declared limit
-        return raw.isNull() | (F.char_length(trimmed(raw)) <= limit)
+        return f"({raw} IS NULL OR char_length({t}) <= {int(limit)})"
     if kind == INT:
-        t = trimmed(raw)
-        return raw.isNull() | raw.rlike(RAW_INTEGER_PATTERN) | (
-            t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull()
+        return (
+            f"({raw} IS NULL OR {raw} RLIKE {_literal(RAW_INTEGER_PATTERN)} OR "
+            f"({t} RLIKE {_literal(INTEGER_PATTERN)} AND TRY_CAST({t} AS BIGINT) IS NOT NULL))"
         )
     if kind == DEC:
-        return raw.isNull() | raw.rlike(RAW_DECIMAL_PATTERN)
+        return f"({raw} IS NULL OR {raw} RLIKE {_literal(RAW_DECIMAL_PATTERN)})"
     if kind == TIME:
-        t = trimmed(raw)
-        return raw.isNull() | raw.rlike(RAW_EMPTY_PATTERN) | (
-            t.rlike(TIME_PATTERN) & t.try_cast("timestamp_ntz").isNotNull()
+        return (
+            f"({raw} IS NULL OR {raw} RLIKE {_literal(RAW_EMPTY_PATTERN)} OR "
+            f"({t} RLIKE {_literal(TIME_PATTERN)} AND TRY_CAST({t} AS TIMESTAMP_NTZ) IS NOT NULL))"
         )
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def clean_text(name: str) -> Column:
+    """The named text column trimmed, with null tokens as NULL."""
+    return F.expr(clean_sql(column_sql(name)))
+
+
+def convert(name: str, kind: str) -> Column:
+    """The named raw column cleaned and converted to ``kind``."""
+    return F.expr(convert_sql(clean_sql(column_sql(name)), kind))
+
+
 def ntz_literal(value) -> Column:
     """A wall-clock time literal (TIMESTAMP_NTZ), independent of any time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaver.functions.text import clean_text, convert, passes
+from quaver.functions.text import clean_sql, column_sql, convert_sql, passes_sql
 from quaver.specs import ENTITIES, ID, INT, LINEAGE, TEXT, Entity
 from quaver.sources.landed import loadable
 
@@ -57,51 +57,54 @@ def bind_literal_employee(landed: DataFrame) -> DataFrame:
     )
 
 
-def _failure(cleaned: Column, converted: Column, kind: str, limit: int | None) -> Column | None:
+def _failure_sql(cleaned: str, converted: str, kind: str, limit: int | None) -> str | None:
     if kind == ID:
         return None
     if kind == TEXT:
         if limit is None:
             return None
-        return F.when(F.char_length(cleaned) > limit, F.lit("length"))
-    return F.when(cleaned.isNotNull() & converted.isNull(), F.lit("type"))
+        return f"CASE WHEN char_length({cleaned}) > {int(limit)} THEN 'length' END"
+    return f"CASE WHEN {cleaned} IS NOT NULL AND {converted} IS NULL THEN 'type' END"
 
 
 def check_records(landed: DataFrame, spec: Entity, only_loadable: bool = True) -> DataFrame:
     """Converted fields, the lineage columns and the first failure (NULL if none).
 
     The result has the spec's columns (typed), ``file_name``, ``file_row``,
-    ``landed_at``, and the two reject columns.  Everything is one projection,
-    so the trimmed text and the conversions are evaluated once per field and
-    shared by the output and the failure search.
+    ``landed_at``, and the two reject columns.  The text fields are cleaned in
+    one projection; the next converts them and searches the first failing
+    field, which only runs for records that fail.  Spark collapses both into
+    one codegen stage with the cleaned text shared.
     """
     src = loadable(landed) if only_loadable else landed
-    cleaned = {f.name: clean_text(F.col(f.name).cast("string")) for f in spec.fields if f.kind != ID}
-    converted = {
-        f.name: F.col(f.name) if f.kind == ID else convert(cleaned[f.name], f.kind) for f in spec.fields
-    }
+    cleaned = src.selectExpr(
+        *[f"`{f.name}`" if f.kind == ID else f"{clean_sql(column_sql(f.name))} AS `{f.name}`" for f in spec.fields],
+        *LINEAGE,
+    )
     fails = []
-    ok = F.lit(True)
+    ok = []
     for f in spec.fields:
         if f.kind == ID:
             continue
-        fail = _failure(cleaned[f.name], converted[f.name], f.kind, f.limit)
+        name = f"`{f.name}`"
+        conv = convert_sql(name, f.kind)
+        fail = _failure_sql(name, conv, f.kind, f.limit)
         if fail is not None:
-            fails.append((f.name, fail))
-        if f.kind == TEXT and f.limit is not None:
-            ok = ok & (cleaned[f.name].isNull() | (F.char_length(cleaned[f.name]) <= f.limit))
-        elif f.kind != TEXT:
-            ok = ok & (cleaned[f.name].isNull() | converted[f.name].isNotNull())
-    first = F.coalesce(
-        *[F.when(fail.isNotNull(), F.struct(F.lit(name).alias("c"), fail.alias("r"))) for name, fail in fails],
-        F.lit(None).cast("struct<c:string,r:string>"),
-    )
-    # the failure search runs only for records that fail
-    return src.select(
-        *[converted[f.name].cast(f.spark_type).alias(f.name) for f in spec.fields],
+            fails.append(
+                f"CASE WHEN ({fail}) IS NOT NULL THEN named_struct('c', '{f.name}', 'r', {fail}) END"
+            )
+            if f.kind == TEXT:
+                ok.append(f"({name} IS NULL OR char_length({name}) <= {int(f.limit)})")
+            else:
+                ok.append(f"({name} IS NULL OR {conv} IS NOT NULL)")
+    first = f"coalesce({', '.join(fails + ['CAST(NULL AS STRUCT<c: STRING, r: STRING>)'])})"
+    gate = " AND ".join(ok) or "TRUE"
+    typed = cleaned.selectExpr(
+        *[f"CAST({convert_sql(f'`{f.name}`', f.kind)} AS {f.spark_type}) AS `{f.name}`" for f in spec.fields],
         *LINEAGE,
-        F.when(~ok, first).alias("_first"),
-    ).select(
+        f"CASE WHEN NOT ({gate}) THEN {first} END AS _first",
+    )
+    return typed.select(
         *spec.columns,
         *LINEAGE,
         F.col("_first.c").alias(REJECT_COLUMN),
@@ -109,6 +112,13 @@ def check_records(landed: DataFrame, spec: Entity, only_loadable: bool = True) -
     )
 
 
+def record_passes(spec: Entity) -> Column:
+    """Whether a raw landed record loads under ``spec`` (one pattern per field)."""
+    checks = [passes_sql(column_sql(f.name), f.kind, f.limit) for f in spec.fields]
+    checks = [c for c in checks if c is not None]
+    return F.expr(" AND ".join(checks) if checks else "TRUE")
+
+
 def load_with_lineage(landed: DataFrame, entity: str, profile: str = CLEAN) -> DataFrame:
     """Loaded rows of one entity, typed, with file_name, file_row and landed_at.
 
@@ -120,15 +130,11 @@ def load_with_lineage(landed: DataFrame, entity: str, profile: str = CLEAN) -> D
     spec = profile_spec(entity, profile)
     if profile == LITERAL and entity == "employee":
         landed = bind_literal_employee(landed)
-    ok = F.lit(True)
-    for f in spec.fields:
-        if f.kind != ID:
-            ok = ok & passes(F.col(f.name).cast("string"), f.kind, f.limit)
-    return loadable(landed).where(ok).select(
+    return loadable(landed).where(record_passes(spec)).selectExpr(
         *[
-            (F.col(f.name) if f.kind == ID else convert(clean_text(F.col(f.name).cast("string")), f.kind))
-            .cast(f.spark_type)
-            .alias(f.name)
+            f"`{f.name}`"
+            if f.kind == ID
+            else f"CAST({convert_sql(clean_sql(column_sql(f.name)), f.kind)} AS {f.spark_type}) AS `{f.name}`"
             for f in spec.fields
         ],
         *LINEAGE,
@@ -158,8 +164,13 @@ def load_track_with_lineage(landed: DataFrame, load_time: Column | None = None)
 
 
 def rejects(landed: DataFrame, entity: str) -> DataFrame:
-    """Rejected records of one entity: entity, file_name, file_row, column_name, reason."""
-    checked = check_records(landed, profile_spec(entity))
+    """Rejected records of one entity: entity, file_name, file_row, column_name, reason.
+
+    Records that pass the cheap raw-text check are dropped first, so the
+    search for the first failing field runs on rejected records only.
+    """
+    spec = profile_spec(entity)
+    checked = check_records(landed.where(~record_passes(spec)), spec)
     return checked.where(F.col(REJECT_REASON).isNotNull()).select(
         F.lit(entity).alias("entity"),
         "file_name",
@@ -170,14 +181,18 @@ def rejects(landed: DataFrame, entity: str) -> DataFrame:
 
 
 def load_outcomes(landed: DataFrame, entity: str) -> DataFrame:
-    """Per landed file of one entity: landed, loaded and rejected record counts."""
+    """Per landed file of one entity: landed, loaded and rejected record counts.
+
+    Only whether each record loads matters here, so the cheap raw-text check
+    is all that runs per record.
+    """
     spec = profile_spec(entity)
-    checked = check_records(landed, spec, only_loadable=False)
+    ok = record_passes(spec)
     is_csv = F.col("file_name").endswith(".csv")
-    return checked.groupBy("file_name").agg(
+    return landed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("landed_rows"),
-        F.count_if(is_csv & F.col(REJECT_REASON).isNull()).alias("loaded_rows"),
-        F.count_if(is_csv & F.col(REJECT_REASON).isNotNull()).alias("rejected_rows"),
+        F.count_if(is_csv & ok).alias("loaded_rows"),
+        F.count_if(is_csv & ~ok).alias("rejected_rows"),
         F.max("landed_at").alias("landed_at"),
     ).select(
         F.lit(entity).alias("entity"),

@@ -21,10 +21,14 @@ def landed_path(root: str, entity: str) -> str:
 
 
 def read_landed(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """All landed records of one entity, whatever the file suffix."""
+    """All landed records of one entity, whatever the file suffix.
+
+    The landed layout is declared, not inferred, so no file footer is read to
+    plan the scan.
+    """
     if entity not in ENTITIES:
         raise KeyError(f"unknown entity {entity!r}")
-    return spark.read.parquet(landed_path(root, entity))
+    return spark.read.schema(ENTITIES[entity].landed_schema).parquet(landed_path(root, entity))
 
 
 def loadable(landed: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ class Entity:
     def bronze_table(self) -> str:
         return f"bronze_{self.name}"
 
+    @property
+    def landed_schema(self) -> str:
+        """DDL of the landed table: ids as integers, every other field as text,
+        then the lineage columns."""
+        cols = [f"`{f.name}` {'bigint' if f.kind == ID else 'string'}" for f in self.fields]
+        return ", ".join(cols + ["file_name string", "file_row bigint", "landed_at timestamp_ntz"])
+
     def field(self, name: str) -> Field:
         for f in self.fields:
             if f.name == name:
