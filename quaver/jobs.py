@@ -13,12 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaver.ml import recommend
 from quaver.operators import contracts, load as loader
 from quaver.operators.hierarchy import transitive_closure
-from quaver.plans import approx, catalog, history, quality, reports
+from quaver.plans import approx, catalog, history, pipeline, quality, reports
 from quaver.plans.layers import DIMENSIONS, FACTS, Layers
+from quaver.session import work_dir
 from quaver.sources import landed as landing
+from quaver.sources.tables import GOLD, SILVER, TableStore
 from quaver.specs import ENTITIES, NOT_NULL, SILVER_KEYS
+from quaver.streaming import feeds
 
 
 def _layers(spark: SparkSession, root: str, **kw) -> Layers:
@@ -27,16 +31,11 @@ def _layers(spark: SparkSession, root: str, **kw) -> Layers:
 
 # ---------------------------------------------------------------- bronze loads
 def _fresh_store(spark: SparkSession, purpose: str):
-    from quaver.session import work_dir
-    from quaver.sources.tables import TableStore
-
     return TableStore(spark, work_dir(spark, purpose))
 
 
 def _load(entity: str, profile: str = loader.CLEAN):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        from quaver.plans import pipeline
-
         store = _fresh_store(spark, "warehouse")
         landed = landing.read_landed(spark, root, entity)
         pipeline.load_pending(landed, entity, store, pipeline.new_load_id(), profile=profile)
@@ -68,8 +67,6 @@ load_employee_literal = _load("employee", loader.LITERAL)
 def load_track(spark: SparkSession, root: str) -> DataFrame:
     """Load the landed track files into bronze with source file, record number
     and the load's start time on every row; returns the committed rows."""
-    from quaver.plans import pipeline
-
     store = _fresh_store(spark, "warehouse")
     pipeline.load_pending(landing.read_landed(spark, root, "track"), "track", store, pipeline.new_load_id())
     return pipeline.bronze(store, "track").select(
@@ -110,8 +107,6 @@ def file_pattern_select(spark: SparkSession, root: str, pattern: str = ".*[.]csv
 # ------------------------------------------------------------ silver and gold
 def _dim(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        from quaver.sources.tables import SILVER
-
         store = _fresh_store(spark, "warehouse")
         store.replace(_layers(spark, root).dim(name), SILVER, name)
         return store.read(SILVER, name)
@@ -135,8 +130,6 @@ dim_invoice_line = _dim("dim_invoice_line")
 
 def _fact(name: str):
     def job(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-        from quaver.sources.tables import GOLD
-
         store = _fresh_store(spark, "warehouse")
         store.replace(_layers(spark, root, as_of=as_of).fact(name), GOLD, name)
         return store.read(GOLD, name)
@@ -475,16 +468,12 @@ def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
 def load_pending_all(spark: SparkSession, root: str) -> DataFrame:
     """Load every entity's pending landed files into a fresh bronze layer once;
     per entity: files, loaded rows and rejected rows of this run."""
-    from quaver.plans import pipeline
-
     return pipeline.load_pending_all(spark, root, _fresh_store(spark, "warehouse"))
 
 
 def refresh_all_layers(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Load bronze, then replace all seven dimensions and five facts in
     dependency order; report each written table's row count."""
-    from quaver.plans import pipeline
-
     store = _fresh_store(spark, "warehouse")
     pipeline.load_pending_all(spark, root, store)
     return pipeline.refresh_all(store, as_of)
@@ -493,15 +482,11 @@ def refresh_all_layers(spark: SparkSession, root: str, as_of: dt.date | None = N
 def landing_to_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Landed invoice and line files through bronze, silver and gold to the
     monthly sales trend, all persisted in a fresh warehouse."""
-    from quaver.plans import pipeline
-
     return pipeline.landing_to_monthly_trend(spark, root, _fresh_store(spark, "warehouse"))
 
 
 # ------------------------------------------------------------ feed consumers
 def _bronze_feed(spark: SparkSession, root: str, entity: str):
-    from quaver.plans import pipeline
-
     store = _fresh_store(spark, "warehouse")
     pipeline.load_pending(landing.read_landed(spark, root, entity), entity, store, pipeline.new_load_id())
     return store, pipeline.bronze(store, entity)
@@ -518,9 +503,6 @@ def _run_in_two_sessions(make_consumer, feed: DataFrame, make_apply) -> None:
 
 
 def _incremental_dimension(spark: SparkSession, root: str, entity: str, table: str, shape) -> DataFrame:
-    from quaver.sources.tables import SILVER
-    from quaver.streaming import feeds
-
     store, feed = _bronze_feed(spark, root, entity)
 
     def consumer():
@@ -535,15 +517,11 @@ def _incremental_dimension(spark: SparkSession, root: str, entity: str, table: s
 
 def incremental_dim_invoice_line(spark: SparkSession, root: str) -> DataFrame:
     """Maintain dim_invoice_line by merging change-feed batches, not rebuilding."""
-    from quaver.streaming import feeds
-
     return _incremental_dimension(spark, root, "invoice_line", "dim_invoice_line", feeds.invoice_line_dimension_rows)
 
 
 def incremental_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Maintain dim_customer by merging change-feed batches, not rebuilding."""
-    from quaver.streaming import feeds
-
     return _incremental_dimension(spark, root, "customer", "dim_customer", feeds.customer_dimension_rows)
 
 
@@ -554,8 +532,6 @@ INVOICE_FEED_CONSUMERS = {"a": dt.datetime(2024, 1, 1), "b": dt.datetime(2025, 1
 def consume_invoice_feed(spark: SparkSession, root: str) -> DataFrame:
     """Two consumers copy the invoice change feed into their own sinks, each
     advancing its own offset only after a successful write."""
-    from quaver.streaming import feeds
-
     store, feed = _bronze_feed(spark, root, "invoice")
     columns = ["invoice_id", "total", "file_name", "landed_at"]
     out = []
@@ -574,8 +550,6 @@ def consume_invoice_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_arrival_totals(spark, root, entity, name, key, columns, delta, fold) -> DataFrame:
-    from quaver.streaming import feeds
-
     store, feed = _bronze_feed(spark, root, entity)
     state = f"{name}_first_arrival"
 
@@ -592,8 +566,6 @@ def _first_arrival_totals(spark, root, entity, name, key, columns, delta, fold)
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly invoice revenue kept as running totals over the invoice feed,
     each invoice id counted at its first arrival only."""
-    from quaver.streaming import feeds
-
     return _first_arrival_totals(
         spark, root, "invoice", "monthly_revenue", "invoice_id", ["invoice_id", "invoice_date", "total"],
         feeds.monthly_revenue_delta, feeds.fold_monthly_revenue,
@@ -603,8 +575,6 @@ def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def stream_track_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running line and unit counts per track over the invoice-line feed, each
     line id counted at its first arrival only."""
-    from quaver.streaming import feeds
-
     return _first_arrival_totals(
         spark, root, "invoice_line", "track_line_counts", "invoice_line_id",
         ["invoice_line_id", "track_id", "quantity"], feeds.track_line_delta, feeds.fold_track_line_counts,
@@ -615,8 +585,6 @@ def stream_track_line_counts(spark: SparkSession, root: str) -> DataFrame:
 def track_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top-k unbought tracks per customer from an implicit-feedback ALS model
     trained on all purchases: customer_id, rank, track_id, score."""
-    from quaver.ml import recommend
-
     L = _layers(spark, root)
     bought = recommend.purchases(L.dim("dim_invoice_line"), L.dim("dim_invoice")).checkpoint(eager=True)
     model = recommend.train(bought)
