@@ -446,16 +446,37 @@ change_feed_customer = _feed("customer")
 change_feed_track = _feed("track")
 
 
+def _current_state(spark: SparkSession, root: str, entity: str, key: str) -> DataFrame:
+    """Merge the entity's change feed, batch by batch, into a stored
+    current-state table and return it (columns plus updated_at)."""
+    store, feed = _bronze_feed(spark, root, entity)
+    table = f"{entity}_current"
+    columns = ENTITIES[entity].columns
+
+    def consumer():
+        return feeds.FeedConsumer(store, table)
+
+    def applier(c):
+        return feeds.merge_latest(c, SILVER, table, key, columns)
+
+    # one landing year, a stop, then everything still pending in one batch
+    first = consumer()
+    first.run(feed, applier(first), max_batches=1)
+    resumed = consumer()
+    resumed.run(feed, applier(resumed), period=None)
+    return store.read(SILVER, table).select(*columns, "updated_at")
+
+
 def customer_current(spark: SparkSession, root: str) -> DataFrame:
-    """Latest arrived version of each customer id."""
-    rows = _layers(spark, root).bronze_lineage("customer")
-    return history.latest_per_key(rows, "customer_id", ENTITIES["customer"].columns)
+    """Upsert loaded customer rows into a current-state table: the latest
+    arrived version of each customer id."""
+    return _current_state(spark, root, "customer", "customer_id")
 
 
 def track_current(spark: SparkSession, root: str) -> DataFrame:
-    """Latest arrived version of each track id."""
-    rows = _layers(spark, root).bronze_lineage("track")
-    return history.latest_per_key(rows, "track_id", ENTITIES["track"].columns)
+    """Upsert loaded track rows into a current-state table: the latest arrived
+    version of each track id."""
+    return _current_state(spark, root, "track", "track_id")
 
 
 def customer_version_history(spark: SparkSession, root: str) -> DataFrame:

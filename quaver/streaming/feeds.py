@@ -66,14 +66,18 @@ class FeedConsumer:
         )
         self.store.write_partition(entry, LEDGER, self._log, BATCH)
 
-    def batch_bounds(self, feed: DataFrame, period: str = DEFAULT_PERIOD) -> list[dt.datetime]:
+    def batch_bounds(self, feed: DataFrame, period: str | None = DEFAULT_PERIOD) -> list[dt.datetime]:
         """Upper bounds of the pending batches: the latest landing time in each period.
 
         One value per period is returned to the driver, a list bounded by the
-        number of periods, not by the data.
+        number of periods, not by the data.  ``period=None`` makes everything
+        pending one batch.
         """
         since = self.offset()
         pending = feed if since is None else feed.where(F.col("landed_at") > ntz_literal(since))
+        if period is None:
+            last = pending.agg(F.max("landed_at")).first()[0]
+            return [] if last is None else [last]
         bounds = (
             pending.groupBy(F.date_trunc(period, F.col("landed_at")).alias("_p"))
             .agg(F.max("landed_at").alias("_hi"))
@@ -99,7 +103,7 @@ class FeedConsumer:
             batch = batch.where(F.col("landed_at") > ntz_literal(previous))
         apply(batch, _batch_key(upper))
 
-    def run(self, feed: DataFrame, apply: Callable[[DataFrame, str], int], period: str = DEFAULT_PERIOD,
+    def run(self, feed: DataFrame, apply: Callable[[DataFrame, str], int], period: str | None = DEFAULT_PERIOD,
             max_batches: int | None = None) -> int:
         """Process pending batches in landing order; returns how many ran."""
         done = 0
@@ -212,3 +216,57 @@ def fold_track_line_counts(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("track_id").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("units").cast("bigint").alias("units")
     )
+
+
+# Hash buckets of a current-state table; a batch rewrites only the buckets
+# holding the ids it brings.
+STATE_BUCKETS = 16
+BUCKET = "_bucket"
+
+
+def merge_latest(consumer: FeedConsumer, layer: str, table: str, key: str, columns: list[str],
+                 buckets: int = STATE_BUCKETS):
+    """Batch function: upsert the batch into a current-state table keeping,
+    per key, the last-arrived row (greatest landed_at, file_name, file_row).
+
+    Existing ids are updated, new ids inserted, none deleted.  The table is
+    partitioned by a hash bucket of the key; the merged buckets are
+    materialised and written back with dynamic partition overwrite, so only
+    buckets the batch touches are rewritten.  Merging keeps the greatest
+    arrival per key, so replaying a batch leaves the table unchanged.
+    """
+    fields = [c for c in columns if c != key]
+
+    def apply(batch: DataFrame, batch_key: str) -> int:
+        store = consumer.store
+        incoming = batch.select(
+            key, *fields, "landed_at", "file_name", "file_row",
+            F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias(BUCKET),
+        )
+        stored = store.read(layer, table)
+        rows = incoming
+        if stored is not None:
+            touched = incoming.select(BUCKET).distinct()
+            current = stored.join(touched, BUCKET, "left_semi").select(
+                key, *fields, F.col("updated_at").alias("landed_at"), "file_name", "file_row", BUCKET
+            )
+            rows = current.unionByName(incoming)
+        order = F.struct("landed_at", "file_name", "file_row")
+        payload = F.struct(*fields, "landed_at", "file_name", "file_row")
+        merged = (
+            rows.groupBy(BUCKET, key)
+            .agg(F.max_by(payload, order).alias("_v"))
+            .select(
+                key,
+                *[F.col(f"_v.{c}").alias(c) for c in fields],
+                F.col("_v.landed_at").alias("updated_at"),
+                F.col("_v.file_name").alias("file_name"),
+                F.col("_v.file_row").alias("file_row"),
+                BUCKET,
+            )
+            .checkpoint(eager=True)
+        )
+        store.write_partition(merged, layer, table, BUCKET)
+        return incoming.count()
+
+    return apply

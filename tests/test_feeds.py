@@ -70,3 +70,29 @@ def test_two_consumers_keep_their_own_offsets(spark):
     got_b = b.read_sink("sinks", "b").count()
     assert got_a == feed.where("landed_at > timestamp_ntz'2021-01-01 00:00:00'").count()
     assert got_b == feed.where("landed_at > timestamp_ntz'2022-01-01 00:00:00'").count()
+
+
+def test_current_state_merge_equals_latest_version(spark):
+    from quaver.plans.history import latest_per_key
+
+    schema = "id bigint, city string, file_name string, file_row bigint, landed_at timestamp_ntz"
+    rows = [
+        (1, "Lisbon", "c/2020.csv", 1, dt.datetime(2020, 1, 1)),
+        (2, None, "c/2020.csv", 2, dt.datetime(2020, 1, 1)),
+        (1, "Porto", "c/2021_update.csv", 1, dt.datetime(2021, 5, 1)),
+        (3, "Dublin", "c/2021_update.csv", 2, dt.datetime(2021, 5, 1)),
+        (1, "Lisbon", "c/2022_resend.csv", 1, dt.datetime(2022, 2, 1)),  # stale redelivery lands last
+        (3, "Cork", "c/2022_resend.csv", 2, dt.datetime(2022, 2, 1)),
+        (3, "Cork", "c/2022_resend.csv", 2, dt.datetime(2022, 2, 1)),  # captured twice
+    ]
+    feed = spark.createDataFrame(rows, schema)
+    store = TableStore(spark, work_dir(spark, "test-feed"))
+    c = feeds.FeedConsumer(store, "current")
+    apply = feeds.merge_latest(c, "silver", "current", "id", ["id", "city"], buckets=4)
+    c.run(feed, apply, period="year")
+    got = sorted(store.read("silver", "current").select("id", "city", "updated_at").collect())
+    assert got == sorted(latest_per_key(feed, "id", ["id", "city"]).collect())
+    c.replay(feed, dt.datetime(2022, 2, 1), dt.datetime(2021, 5, 1), apply)
+    again = sorted(store.read("silver", "current").select("id", "city", "updated_at").collect())
+    assert again == got == [(1, "Lisbon", dt.datetime(2022, 2, 1)), (2, None, dt.datetime(2020, 1, 1)),
+                            (3, "Cork", dt.datetime(2022, 2, 1))]
