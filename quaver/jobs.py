@@ -480,9 +480,24 @@ def track_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct consecutive version of each customer with its validity interval."""
-    rows = _layers(spark, root).bronze_lineage("customer")
-    return history.version_history(rows, "customer_id", ENTITIES["customer"].columns)
+    """Every distinct consecutive version of each customer with its validity
+    interval, kept by appending new versions and closing the previous one as
+    each batch of landed files is merged."""
+    store, feed = _bronze_feed(spark, root, "customer")
+    columns = ENTITIES["customer"].columns
+
+    def consumer():
+        return feeds.FeedConsumer(store, "customer_versions")
+
+    def applier(c):
+        return feeds.merge_versions(c, SILVER, "customer_versions", "customer_id", columns)
+
+    # one landing year, a stop, then everything still pending in one batch
+    first = consumer()
+    first.run(feed, applier(first), max_batches=1)
+    resumed = consumer()
+    resumed.run(feed, applier(resumed), period=None)
+    return store.read(SILVER, "customer_versions").select(*columns, "valid_from", "valid_to", "is_current")
 
 
 # ------------------------------------------------------------- pipeline runs

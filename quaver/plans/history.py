@@ -62,7 +62,7 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame, key: str, columns
     )
 
 
-def version_history(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def version_history(rows: DataFrame, key: str, columns: list[str], keep_arrival: bool = False) -> DataFrame:
     """One row per distinct consecutive version of each key, with validity.
 
     Per key, in arrival order, a row equal to the previous row in every field
@@ -89,12 +89,15 @@ def version_history(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     following = versions.select(
         (F.col("_v") - 1).alias("_v"), F.col(key).alias("_nk"), F.col("landed_at").alias("_next")
     )
+    arrival = ["file_name", "file_row"] if keep_arrival else []
     return (
         versions.join(following, "_v", "left")
         .select(
             *columns,
             F.col("landed_at").alias("valid_from"),
             F.when(F.col("_nk") == F.col(key), F.col("_next")).alias("valid_to"),
+            *arrival,
         )
         .withColumn("is_current", F.col("valid_to").isNull())
+        .select(*columns, "valid_from", "valid_to", "is_current", *arrival)
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quaver.functions.text import money, month_label, ntz_literal
 from quaver.plans import silver
+from quaver.plans.history import ARRIVAL_ORDER, version_history
 from quaver.sources.tables import LEDGER, TableStore
 
 BATCH = "batch"
@@ -270,3 +271,65 @@ def merge_latest(consumer: FeedConsumer, layer: str, table: str, key: str, colum
         return incoming.count()
 
     return apply
+
+
+def merge_versions(consumer: FeedConsumer, layer: str, table: str, key: str, columns: list[str],
+                   buckets: int = STATE_BUCKETS):
+    """Batch function: extend a version-history table with a batch of rows.
+
+    Per key, the stored current version and the batch rows are ordered by
+    arrival; rows equal to the preceding version are not new versions.  New
+    versions are appended and the previous current version is closed
+    (``valid_to`` set, ``is_current`` false).  Only hash buckets holding the
+    batch's keys are rewritten.  The current version remembers the latest
+    arrival merged so far, and rows not newer than that are skipped, so a
+    replayed batch changes nothing.
+    """
+    seen_cols = [f"_seen_{c}" for c in ARRIVAL_ORDER]
+
+    def apply(batch: DataFrame, batch_key: str) -> int:
+        store = consumer.store
+        incoming = batch.select(*columns, *ARRIVAL_ORDER).withColumn(
+            BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+        )
+        stored = store.read(layer, table)
+        keep = None
+        events = incoming.drop(BUCKET)
+        prior_seen = None
+        if stored is not None:
+            touched = incoming.select(BUCKET).distinct()
+            stored_t = stored.join(touched, BUCKET, "left_semi")
+            keys = incoming.select(key).distinct().withColumn("_hit", F.lit(True))
+            flagged = stored_t.join(keys, key, "left")
+            current = flagged.where(F.col("is_current") & F.col("_hit").isNotNull()).drop("_hit")
+            keep = flagged.where(~(F.col("is_current") & F.col("_hit").isNotNull())).drop("_hit")
+            seen = current.select(key, *seen_cols)
+            newer = incoming.join(seen, key, "left").where(
+                F.col(seen_cols[0]).isNull()
+                | (F.struct(*ARRIVAL_ORDER) > F.struct(*[F.col(c) for c in seen_cols]))
+            ).select(*columns, *ARRIVAL_ORDER)
+            events = current.select(
+                *columns, F.col("valid_from").alias("landed_at"), "file_name", "file_row"
+            ).unionByName(newer)
+            prior_seen = seen
+        versions = version_history(events, key, columns, keep_arrival=True)
+        latest = events.groupBy(key).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("_s"))
+        if prior_seen is not None:
+            latest = latest.join(prior_seen, key, "left").select(
+                key,
+                F.greatest(F.col("_s"), F.struct(*[F.col(c).alias(a) for c, a in zip(seen_cols, ARRIVAL_ORDER)])).alias("_s"),
+            )
+        merged = (
+            versions.join(latest, key, "left")
+            .select(
+                *columns, "valid_from", "valid_to", "is_current", "file_name", "file_row",
+                *[F.when(F.col("is_current"), F.col(f"_s.{a}")).alias(c) for c, a in zip(seen_cols, ARRIVAL_ORDER)],
+            )
+            .withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+        )
+        out = merged if keep is None else keep.unionByName(merged)
+        out = out.checkpoint(eager=True)
+        store.write_partition(out, layer, table, BUCKET)
+        return incoming.count()
+
+    return apply
