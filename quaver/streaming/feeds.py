@@ -220,13 +220,19 @@ def fold_track_line_counts(deltas: DataFrame) -> DataFrame:
 
 
 # Hash buckets of a current-state table; a batch rewrites only the buckets
-# holding the ids it brings.
-STATE_BUCKETS = 16
+# holding the ids it brings.  By default there are as many buckets as the
+# session's shuffle partitions, which a cluster sizes to its data.
 BUCKET = "_bucket"
 
 
+def _buckets(spark, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def merge_latest(consumer: FeedConsumer, layer: str, table: str, key: str, columns: list[str],
-                 buckets: int = STATE_BUCKETS):
+                 buckets: int | None = None):
     """Batch function: upsert the batch into a current-state table keeping,
     per key, the last-arrived row (greatest landed_at, file_name, file_row).
 
@@ -237,12 +243,13 @@ def merge_latest(consumer: FeedConsumer, layer: str, table: str, key: str, colum
     arrival per key, so replaying a batch leaves the table unchanged.
     """
     fields = [c for c in columns if c != key]
+    n = _buckets(consumer.store.spark, buckets)
 
     def apply(batch: DataFrame, batch_key: str) -> int:
         store = consumer.store
         incoming = batch.select(
             key, *fields, "landed_at", "file_name", "file_row",
-            F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias(BUCKET),
+            F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int").alias(BUCKET),
         )
         stored = store.read(layer, table)
         rows = incoming
@@ -274,7 +281,7 @@ def merge_latest(consumer: FeedConsumer, layer: str, table: str, key: str, colum
 
 
 def merge_versions(consumer: FeedConsumer, layer: str, table: str, key: str, columns: list[str],
-                   buckets: int = STATE_BUCKETS):
+                   buckets: int | None = None):
     """Batch function: extend a version-history table with a batch of rows.
 
     Per key, the stored current version and the batch rows are ordered by
@@ -286,11 +293,12 @@ def merge_versions(consumer: FeedConsumer, layer: str, table: str, key: str, col
     replayed batch changes nothing.
     """
     seen_cols = [f"_seen_{c}" for c in ARRIVAL_ORDER]
+    n = _buckets(consumer.store.spark, buckets)
 
     def apply(batch: DataFrame, batch_key: str) -> int:
         store = consumer.store
         incoming = batch.select(*columns, *ARRIVAL_ORDER).withColumn(
-            BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+            BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
         )
         stored = store.read(layer, table)
         keep = None
@@ -325,7 +333,7 @@ def merge_versions(consumer: FeedConsumer, layer: str, table: str, key: str, col
                 *columns, "valid_from", "valid_to", "is_current", "file_name", "file_row",
                 *[F.when(F.col("is_current"), F.col(f"_s.{a}")).alias(c) for c, a in zip(seen_cols, ARRIVAL_ORDER)],
             )
-            .withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+            .withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int"))
         )
         out = merged if keep is None else keep.unionByName(merged)
         out = out.checkpoint(eager=True)
