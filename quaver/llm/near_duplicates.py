@@ -217,4 +217,4 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """The documents without near copies: of each group the one with the smallest id stays, with all its columns."""
     found = near_duplicates(docs, id_column, text_column)
     copies = found.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("_copy")).distinct()
-    return docs.join(copies, docs[id_column] == F.col("_copy"), "left_anti")
+    return docs.join(store(docs.sparkSession, copies, "copies"), docs[id_column] == F.col("_copy"), "left_anti")
