@@ -78,8 +78,12 @@ def load_track(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected landed record of every entity, with first failing field and reason."""
-    return contracts.union_all([loader.rejects(landing.read_landed(spark, root, e), e) for e in ENTITIES])
+    """Load everything pending and return the rejects stored beside bronze: every
+    rejected record of every entity, with its first failing field and the reason."""
+    store = _fresh_store(spark, "warehouse")
+    pipeline.load_pending_all(spark, root, store)
+    stored = [pipeline.rejects(store, e) for e in ENTITIES]
+    return contracts.union_all([r for r in stored if r is not None])
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -240,36 +244,25 @@ def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_cohorts(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))
 
 
+def customer_churn_monthly(spark: SparkSession, root: str, months: int = 6) -> DataFrame:
+    """Per month end and customer country: customers so far, and those whose last purchase is over ``months`` months old."""
+    L = _layers(spark, root)
+    return reports.customer_churn_monthly(L.fact_rows("fact_customer_purchase_behavior"), L.dim("dim_customer"), months)
+
+
+def genre_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's revenue and its share of all track sales, per month."""
+    L = _layers(spark, root)
+    return reports.genre_share_monthly(L.fact_rows("fact_track_sales"), L.dim("dim_track"))
+
+
 # ------------------------------------------------------------------ contracts
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    """NULL counts of every declared NOT NULL column of the silver and gold tables.
-
-    A fact's surrogate key is computed as offset + position + 1 from non-NULL
-    integers, so it is never NULL; its count is stated as 0 and the other
-    declared columns are counted over the fact rows, which the key does not
-    change.  This avoids numbering five facts only to count their keys.
-    """
+    """NULL counts of every declared NOT NULL column of the silver and gold tables,
+    over the rows that their jobs would write, surrogate keys included."""
     L = _layers(spark, root)
-    surrogate = {
-        "fact_track_sales": "sale_id",
-        "fact_customer_purchase_behavior": "purchase_id",
-        "fact_track_streaming": "stream_id",
-        "fact_geographic_sales": "sale_id",
-        "fact_employee_sales": "sale_id",
-    }
-    frames = []
-    for name in DIMENSIONS:
-        if NOT_NULL.get(name):
-            frames.append(contracts.null_counts(L.dim(name), name))
-    for name in FACTS:
-        key = surrogate[name]
-        frames.append(
-            spark.range(1).select(
-                F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), F.lit(0).cast("bigint").alias("null_count")
-            )
-        )
-        rest = tuple(c for c in NOT_NULL[name] if c != key)
-        frames.append(contracts.null_counts(L.fact_rows(name), name, rest))
+    frames = [contracts.null_counts(L.dim(name), name) for name in DIMENSIONS if NOT_NULL.get(name)]
+    frames += [contracts.null_counts(L.fact(name), name) for name in FACTS]
     return contracts.union_all(frames)
 
 
@@ -440,9 +433,16 @@ def _feed(entity: str):
     return job
 
 
+change_feed_album = _feed("album")
+change_feed_artist = _feed("artist")
+change_feed_employee = _feed("employee")
+change_feed_genre = _feed("genre")
 change_feed_invoice = _feed("invoice")
 change_feed_invoice_line = _feed("invoice_line")
 change_feed_customer = _feed("customer")
+change_feed_media_type = _feed("media_type")
+change_feed_playlist = _feed("playlist")
+change_feed_playlist_track = _feed("playlist_track")
 change_feed_track = _feed("track")
 
 
@@ -464,7 +464,10 @@ def _current_state(spark: SparkSession, root: str, entity: str, key: str) -> Dat
     first.run(feed, applier(first), max_batches=1)
     resumed = consumer()
     resumed.run(feed, applier(resumed), period=None)
-    return store.read(SILVER, table).select(*columns, "updated_at")
+    stored = store.read(SILVER, table)
+    if stored is None:
+        return feed.select(*columns, F.col("landed_at").alias("updated_at")).limit(0)
+    return stored.select(*columns, "updated_at")
 
 
 def customer_current(spark: SparkSession, root: str) -> DataFrame:
@@ -497,7 +500,11 @@ def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
     first.run(feed, applier(first), max_batches=1)
     resumed = consumer()
     resumed.run(feed, applier(resumed), period=None)
-    return store.read(SILVER, "customer_versions").select(*columns, "valid_from", "valid_to", "is_current")
+    stored = store.read(SILVER, "customer_versions")
+    if stored is None:
+        at = F.col("landed_at")
+        return feed.select(*columns, at.alias("valid_from"), at.alias("valid_to"), F.lit(True).alias("is_current")).limit(0)
+    return stored.select(*columns, "valid_from", "valid_to", "is_current")
 
 
 # ------------------------------------------------------------- pipeline runs
@@ -548,7 +555,8 @@ def _incremental_dimension(spark: SparkSession, root: str, entity: str, table: s
         return feeds.merge_distinct(c, SILVER, table, shape)
 
     _run_in_two_sessions(consumer, feed, applier)
-    return consumer().read_sink(SILVER, table).drop(feeds.BATCH)
+    stored = consumer().read_sink(SILVER, table)
+    return shape(feed).limit(0) if stored is None else stored.drop(feeds.BATCH)
 
 
 def incremental_dim_invoice_line(spark: SparkSession, root: str) -> DataFrame:
@@ -581,7 +589,9 @@ def consume_invoice_feed(spark: SparkSession, root: str) -> DataFrame:
             return feeds.copy_to_sink(store, "sinks", sink, columns)
 
         _run_in_two_sessions(consumer, feed, applier)
-        out.append(consumer().read_sink("sinks", sink).select(F.lit(name).alias("consumer"), *columns))
+        stored = consumer().read_sink("sinks", sink)
+        stored = feed.limit(0) if stored is None else stored
+        out.append(stored.select(F.lit(name).alias("consumer"), *columns))
     return contracts.union_all(out)
 
 
@@ -596,7 +606,8 @@ def _first_arrival_totals(spark, root, entity, name, key, columns, delta, fold)
         return feeds.first_arrivals(c, "state", state, key, columns, delta)
 
     _run_in_two_sessions(consumer, feed, applier)
-    return fold(consumer().read_sink("state", f"{state}_delta"))
+    stored = consumer().read_sink("state", f"{state}_delta")
+    return fold(delta(feed.limit(0)) if stored is None else stored)
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,12 @@ def bronze(store: TableStore, entity: str, profile: str = loader.CLEAN) -> DataF
     return rows
 
 
+def rejects(store: TableStore, entity: str) -> DataFrame | None:
+    """Rejected records of an entity's committed loads."""
+    rows = committed(store, BRONZE, f"{entity}_rejects", entity)
+    return None if rows is None else rows.drop(LOAD_ID)
+
+
 def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
     """Run independent Spark actions from a thread pool.
 
@@ -72,6 +78,30 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int =
         return {name: f.result() for name, f in futures.items()}
 
 
+def _records_mark() -> F.Column:
+    """A mark of the record numbers in a group; marks of disjoint groups combine by exclusive or."""
+    return F.bit_xor(F.xxhash64("file_row"))
+
+
+def _unloaded(pending: DataFrame, ledger: DataFrame, store: TableStore, entity: str, load_id: str) -> DataFrame:
+    """Pending records without those of earlier loads.
+
+    Files of which the ledger holds exactly the pending records are skipped as
+    a whole; records are compared only for files that are known in part.
+    """
+    known = ledger.groupBy("file_name").agg(F.bit_xor("records_mark").alias("_known"))
+    seen = pending.join(known.select("file_name"), "file_name", "left_semi").select("file_name", "file_row").distinct()
+    marks = seen.groupBy("file_name").agg(_records_mark().alias("_mark")).join(known, "file_name")
+    complete = marks.where("_mark = _known").select("file_name")
+    partly = marks.where("_mark != _known").select("file_name")
+    records = [committed(store, BRONZE, name, entity) for name in (entity, f"{entity}_rejects")]
+    records = [r.where(F.col(LOAD_ID) != load_id).select("file_name", "file_row") for r in records if r is not None]
+    pending = pending.join(complete, "file_name", "left_anti")
+    for loaded in records:
+        pending = pending.join(loaded.join(partly, "file_name", "left_semi"), ["file_name", "file_row"], "left_anti")
+    return pending
+
+
 def load_pending(
     landed: DataFrame,
     entity: str,
@@ -80,7 +110,9 @@ def load_pending(
     load_time: dt.datetime | None = None,
     profile: str = loader.CLEAN,
 ) -> DataFrame:
-    """Load the landed '.csv' files of ``entity`` that no committed load holds.
+    """Load the records of landed '.csv' files of ``entity`` that no committed load holds.
+
+    A file whose records arrive in several batches is completed by the later ones.
 
     Returns the ledger rows of this load: one per file, with landed, loaded and
     rejected record counts.  Rerunning with the same ``load_id`` rewrites the
@@ -95,8 +127,7 @@ def load_pending(
         pending = loader.bind_literal_employee(pending)
     ledger = store.read(LEDGER, entity)
     if ledger is not None:
-        done = ledger.where(F.col(LOAD_ID) != load_id).select("file_name").distinct()
-        pending = pending.join(done, "file_name", "left_anti")
+        pending = _unloaded(pending, ledger.where(F.col(LOAD_ID) != load_id), store, entity, load_id)
     # The checked records feed three writes; they are a deterministic function
     # of the pending files, so a persisted copy (recomputed if a block is lost)
     # saves evaluating the conversions three times.
@@ -130,7 +161,8 @@ def load_pending(
         F.count_if(ok).alias("loaded_rows"),
         F.count_if(~ok).alias("rejected_rows"),
         F.max("landed_at").alias("landed_at"),
-    ).select(F.lit(entity).alias("entity"), "file_name", "landed_rows", "loaded_rows", "rejected_rows", "landed_at", F.lit(load_id).alias(LOAD_ID))
+        _records_mark().alias("records_mark"),
+    ).select(F.lit(entity).alias("entity"), "file_name", "landed_rows", "loaded_rows", "rejected_rows", "landed_at", "records_mark", F.lit(load_id).alias(LOAD_ID))
     store.write_partition(files, LEDGER, entity, LOAD_ID)
     checked.unpersist()
     written = store.read(LEDGER, entity)

@@ -212,3 +212,46 @@ def revenue_by_billing_country(dim_invoice: DataFrame) -> DataFrame:
         .agg(F.sum(money(F.col("total"))).cast("double").alias("total_revenue"), F.count(F.lit(1)).alias("invoices"))
         .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("billing_country").asc_nulls_last())
     )
+
+
+def genre_share_monthly(track_sales: DataFrame, dim_track: DataFrame) -> DataFrame:
+    """Revenue and share of the month's revenue per month and genre.
+
+    A sale counts once for each genre name its track has; sales of tracks that
+    the dimension lacks form the null genre.
+    """
+    month = month_label(F.col("sale_date")).alias("month")
+    per_track = track_sales.groupBy(month, "track_id").agg(F.sum(money(F.col("total_revenue"))).alias("_rev"))
+    genres = dim_track.select("track_id", "genre_name").distinct()
+    rows = per_track.join(genres, "track_id", "left").groupBy("month", "genre_name").agg(F.sum("_rev").cast("double").alias("revenue"))
+    totals = per_track.groupBy(F.col("month").alias("_month")).agg(F.sum("_rev").cast("double").alias("_all"))
+    share = F.when(F.col("_all") != 0, F.col("revenue") / F.col("_all"))
+    return rows.join(totals, F.col("month").eqNullSafe(F.col("_month"))).select("month", "genre_name", "revenue", share.alias("share"))
+
+
+def customer_churn_monthly(purchases: DataFrame, dim_customer: DataFrame, months: int = 6) -> DataFrame:
+    """Customers so far and churned ones per month end and country.
+
+    A purchase keeps its customer active until the month end that lies more than
+    ``months`` months after it, so each purchase marks a fixed number of months.
+    Countries then add up new and active customers month by month.
+    """
+    places = dim_customer.select("customer_id", "country").distinct()
+    day = F.col("transaction_date")
+    index = (F.year(day) * 12 + F.month(day) - 1).alias("month")
+    held = (day == F.last_day(day)).alias("held")
+    bought = purchases.where(day.isNotNull()).select("customer_id", index, held).distinct().join(places, "customer_id")
+    bought = bought.checkpoint(eager=True)
+    last = bought.agg(F.max("month")).first()[0]
+    if last is None:
+        return bought.select(F.lit("").alias("month"), "country", F.lit(0).cast("bigint").alias("customers"), F.lit(0).cast("bigint").alias("churned"))
+    until = F.least(F.lit(last), F.col("month") + months - 1 + F.col("held").cast("int"))
+    active = bought.withColumn("month", F.explode(F.sequence("month", until))).select("customer_id", "country", "month").distinct()
+    first = bought.groupBy("customer_id", "country").agg(F.min("month").alias("month"))
+    none, one = F.lit(0).alias("new"), F.lit(1).alias("active")
+    spine = first.groupBy("country").agg(F.min("month").alias("month")).select("country", F.explode(F.sequence("month", F.lit(last))).alias("month"), none, F.lit(0).alias("active"))
+    events = spine.union(first.select("country", "month", F.lit(1), F.lit(0))).union(active.select("country", "month", none, one))
+    sums = events.groupBy("country", "month").agg(F.sum("new").alias("new"), F.sum("active").alias("active"))
+    customers = F.sum("new").over(Window.partitionBy("country").orderBy("month")).cast("bigint")
+    label = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return sums.select(label.alias("month"), "country", customers.alias("customers"), (customers - F.col("active")).alias("churned"))

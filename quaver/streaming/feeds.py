@@ -220,15 +220,20 @@ def fold_track_line_counts(deltas: DataFrame) -> DataFrame:
 
 
 # Hash buckets of a current-state table; a batch rewrites only the buckets
-# holding the ids it brings.  By default there are as many buckets as the
-# session's shuffle partitions, which a cluster sizes to its data.
+# holding the ids it brings.  The number of buckets is fixed when the table is
+# first written, by default at the session's shuffle partitions, and stored with
+# it: an id keeps its bucket whatever the settings of later runs.
 BUCKET = "_bucket"
 
 
-def _buckets(spark, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _buckets(store: TableStore, layer: str, table: str, buckets: int | None) -> int:
+    known = store.read(layer, f"{table}_buckets")
+    if known is not None:
+        return known.first()["n"]
+    spark = store.spark
+    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    store.replace(spark.range(1).select(F.lit(n).alias("n")), layer, f"{table}_buckets", check=False)
+    return n
 
 
 def merge_latest(consumer: FeedConsumer, layer: str, table: str, key: str, columns: list[str],
@@ -243,7 +248,7 @@ def merge_latest(consumer: FeedConsumer, layer: str, table: str, key: str, colum
     arrival per key, so replaying a batch leaves the table unchanged.
     """
     fields = [c for c in columns if c != key]
-    n = _buckets(consumer.store.spark, buckets)
+    n = _buckets(consumer.store, layer, table, buckets)
 
     def apply(batch: DataFrame, batch_key: str) -> int:
         store = consumer.store
@@ -293,7 +298,7 @@ def merge_versions(consumer: FeedConsumer, layer: str, table: str, key: str, col
     replayed batch changes nothing.
     """
     seen_cols = [f"_seen_{c}" for c in ARRIVAL_ORDER]
-    n = _buckets(consumer.store.spark, buckets)
+    n = _buckets(consumer.store, layer, table, buckets)
 
     def apply(batch: DataFrame, batch_key: str) -> int:
         store = consumer.store

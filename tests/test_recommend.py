@@ -26,3 +26,5 @@ def test_held_out_hit_rate_beats_chance(spark, data_dir):
     assert hit_rate > 5 * chance
     assert recs.join(train, ["customer_id", "track_id"]).count() == 0
     assert recs.groupBy("customer_id").count().where("count > 10").count() == 0
+    # Every customer has unbought tracks left, so every list is full.
+    assert recs.groupBy("customer_id").count().where("count < 10").count() == 0
