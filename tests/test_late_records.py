@@ -4,6 +4,7 @@ import calendar
 import datetime as dt
 import random
 
+from quaver import jobs
 from quaver.plans import pipeline, reports
 from quaver.session import work_dir
 from quaver.sources.tables import TableStore
@@ -79,3 +80,12 @@ def test_genre_shares_of_a_month_add_up(spark):
         spark.createDataFrame(tracks, "track_id bigint, genre_name string"),
     )
     assert {tuple(r) for r in got.collect()} == {("2024-01", "Jazz", 4.0, 0.5), ("2024-01", None, 4.0, 0.5), ("2024-02", None, 5.0, 1.0)}
+
+
+def test_jobs_on_an_empty_landing_give_empty_typed_results(spark, data_dir, tmp_path):
+    for entity in ("customer", "invoice"):
+        landed = spark.read.parquet(f"{data_dir}/sf0.001/landed_{entity}.parquet")
+        landed.limit(0).write.parquet(str(tmp_path / f"landed_{entity}.parquet"))
+    for job in (jobs.customer_current, jobs.customer_version_history, jobs.consume_invoice_feed, jobs.stream_monthly_revenue):
+        found = job(spark, str(tmp_path))
+        assert found.columns and found.count() == 0
