@@ -6,11 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaver.operators.joins import lookup_side
 
-# Baskets with more distinct candidate tracks than this are counted by the
-# large-basket path, which never enumerates their pairs blindly.
-LARGE_BASKET_TRACKS = 200
+# Tracks of one basket that are paired within one join key.
+BASKET_BLOCK = 256
 
 
 def playlist_summary(dim_playlist: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def merge_playlists_by_name(playlist: DataFrame, playlist_track: DataFrame) -> D
     )
     return (
         playlist_track.select(F.col("playlist_id").alias("_orig_id"), "track_id")
-        .join(lookup_side(mapping), "_orig_id")
+        .join(mapping, "_orig_id")
         .select(F.col("_merged_id").cast("bigint").alias("playlist_id"), "name", "track_id")
         .distinct()
     )
@@ -83,20 +81,13 @@ def composer_limit_widen(dim_track_rows: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def tracks_bought_together(
-    dim_invoice_line: DataFrame, min_invoices: int = 5, large_basket: int = LARGE_BASKET_TRACKS
-) -> DataFrame:
+def tracks_bought_together(dim_invoice_line: DataFrame, min_invoices: int = 5, block: int = BASKET_BLOCK) -> DataFrame:
     """Pairs of tracks found together in at least ``min_invoices`` baskets.
 
-    1. A pair can only qualify if both tracks are in ``min_invoices`` baskets,
-       so baskets are first cut to those tracks (an aggregate and a semi-join).
-    2. Baskets with at most ``large_basket`` candidate tracks emit their pairs
-       through a self-join on the invoice; the pair count is bounded per basket.
-    3. Larger baskets are never expanded into pairs for the first path: each
-       candidate pair is joined to the large baskets holding its first track
-       and kept where the basket also holds the second.  Pairs that occur only
-       in large baskets need ``min_invoices`` such baskets; only when that many
-       exist are the large baskets' qualifying pairs listed.
+    A pair can only qualify if both tracks are in ``min_invoices`` baskets, so
+    baskets are first cut to those tracks.  Each basket's tracks are dealt into
+    blocks of about ``block``, and every two blocks meet under a join key of their
+    own: a basket of any size spreads over the cluster, and a common basket is one block.
     """
     baskets = (
         dim_invoice_line.where(F.col("invoice_id").isNotNull() & F.col("track_id").isNotNull())
@@ -104,56 +95,23 @@ def tracks_bought_together(
         .distinct()
     )
     frequent = baskets.groupBy("track_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_invoices)
-    cand = baskets.join(frequent.select("track_id"), "track_id", "left_semi")
-    sizes = cand.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_size"))
-    small = cand.join(sizes.where(F.col("_size") <= large_basket).select("invoice_id"), "invoice_id", "left_semi")
-    large = cand.join(sizes.where(F.col("_size") > large_basket).select("invoice_id"), "invoice_id", "left_semi")
-
-    a = small.select("invoice_id", F.col("track_id").alias("track_a"))
-    b = small.select("invoice_id", F.col("track_id").alias("track_b"))
-    small_pairs = (
-        a.join(b, "invoice_id")
-        .where(F.col("track_a") < F.col("track_b"))
-        .groupBy("track_a", "track_b")
-        .agg(F.count(F.lit(1)).alias("_small"))
-    )
-
-    # Large-basket co-occurrences of the candidate pairs: each pair meets the
-    # large baskets holding its first track, and a semi-join keeps those that
-    # also hold the second.  All joins and a partial aggregate; nothing is
-    # collected per track.
-    la = large.select("invoice_id", F.col("track_id").alias("track_a"))
-    lb = large.select("invoice_id", F.col("track_id").alias("track_b"))
-    in_large = (
-        small_pairs.select("track_a", "track_b")
-        .join(la, "track_a")
-        .join(lb, ["invoice_id", "track_b"], "left_semi")
-        .groupBy("track_a", "track_b")
-        .agg(F.count(F.lit(1)).alias("_large"))
-    )
-    from_small = small_pairs.join(in_large, ["track_a", "track_b"], "left").select(
-        "track_a", "track_b", (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("invoices")
+    kept = baskets.join(frequent.select("track_id"), "track_id", "left_semi")
+    blocks = kept.groupBy("invoice_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    dealt = (
+        kept.join(blocks, "invoice_id")
+        .withColumn("_own", F.pmod(F.xxhash64("track_id"), F.col("_blocks")).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .select("invoice_id", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"), "_own", "track_id")
     )
-
-    # Pairs seen only in large baskets: possible only with min_invoices of them.
-    big_ones = large.join(
-        large.groupBy("track_id").agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= min_invoices).select(
-            "track_id"
-        ),
-        "track_id",
-        "left_semi",
-    )
-    ba = big_ones.select("invoice_id", F.col("track_id").alias("track_a"))
-    bb = big_ones.select("invoice_id", F.col("track_id").alias("track_b"))
-    only_large = (
-        ba.join(bb, "invoice_id")
-        .where(F.col("track_a") < F.col("track_b"))
+    keys = ["invoice_id", "_low", "_high"]
+    a = dealt.withColumnsRenamed({"track_id": "track_a", "_own": "_own_a"})
+    b = dealt.withColumnsRenamed({"track_id": "track_b", "_own": "_own_b"})
+    # Tracks of the same block meet under that block's own key only.
+    return (
+        a.join(b, keys)
+        .where("track_a < track_b AND (_low = _high OR _own_a != _own_b)")
         .groupBy("track_a", "track_b")
         .agg(F.count(F.lit(1)).alias("invoices"))
-        .join(small_pairs.select("track_a", "track_b"), ["track_a", "track_b"], "left_anti")
-    )
-    return (
-        from_small.unionByName(only_large)
         .where(F.col("invoices") >= min_invoices)
         .select(F.col("track_a").cast("bigint"), F.col("track_b").cast("bigint"), F.col("invoices").cast("bigint"))
     )

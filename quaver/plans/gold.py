@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaver.operators.joins import lookup_side
 from quaver.operators.keys import number_rows
 
 
@@ -76,7 +75,7 @@ def employee_sales_rows(dim_customer: DataFrame, dim_invoice: DataFrame, dim_emp
     Customers are first paired with their rep (the employee table is a bounded
     lookup), then invoices join that result on the customer id.
     """
-    reps = lookup_side(dim_employees.select("employee_id"))
+    reps = dim_employees.select("employee_id")
     customer_reps = dim_customer.select("customer_id", "support_rep_id").join(
         reps, F.col("support_rep_id") == F.col("employee_id")
     ).select("customer_id", "employee_id")

@@ -66,14 +66,10 @@ def redelivered_rows(landed_by_entity: dict[str, DataFrame]) -> DataFrame:
 
 def late_invoices(invoice_lineage: DataFrame, days: int = 7) -> DataFrame:
     """Loaded invoices that landed more than ``days`` x 24 hours after their time."""
-    seconds = F.expr("timestampdiff(SECOND, invoice_date, landed_at)")
+    delay = F.expr("timestampdiff(SECOND, invoice_date, landed_at)")
     return (
-        invoice_lineage.where(F.col("invoice_date").isNotNull())
-        .select("invoice_id", "invoice_date", "landed_at", seconds.alias("_s"))
-        .where(F.col("_s") > days * 86400)
-        .select(
-            "invoice_id", "invoice_date", "landed_at", F.floor(F.col("_s") / 86400).cast("bigint").alias("delay_days")
-        )
+        invoice_lineage.where(F.col("landed_at") > F.col("invoice_date") + F.make_dt_interval(F.lit(days)))
+        .select("invoice_id", "invoice_date", "landed_at", F.floor(delay / 86400).cast("bigint").alias("delay_days"))
         .distinct()
     )
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaver.operators.joins import lookup_side
 
 # The one playlist merge the silver layer applies: playlist 8 into playlist 1.
 PLAYLIST_MERGE = {8: 1}
@@ -46,7 +45,7 @@ def dim_playlist(playlist: DataFrame, playlist_track: DataFrame, merge: dict | N
     applied after pairing.  No deduplication: a track in both merged playlists
     appears twice under the surviving id."""
     mapping = PLAYLIST_MERGE if merge is None else merge
-    names = lookup_side(playlist.select("playlist_id", "playlist_name"))
+    names = playlist.select("playlist_id", "playlist_name")
     return playlist_track.select("playlist_id", "track_id").join(names, "playlist_id").select(
         remap(F.col("playlist_id"), mapping).cast("bigint").alias("playlist_id"),
         F.col("playlist_name").alias("name"),
@@ -56,8 +55,8 @@ def dim_playlist(playlist: DataFrame, playlist_track: DataFrame, merge: dict | N
 
 def dim_track(track: DataFrame, media_type: DataFrame, genre: DataFrame) -> DataFrame:
     """Tracks with media type and genre names; tracks without a composer drop out."""
-    media = lookup_side(media_type.select("media_type_id", F.col("name").alias("media_type_name")))
-    genres = lookup_side(genre.select("genre_id", F.col("name").alias("genre_name")))
+    media = media_type.select("media_type_id", F.col("name").alias("media_type_name"))
+    genres = genre.select("genre_id", F.col("name").alias("genre_name"))
     return (
         track.where(F.col("composer").isNotNull())
         .join(media, "media_type_id")

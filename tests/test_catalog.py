@@ -33,9 +33,9 @@ def test_pairs_match_brute_force_with_large_baskets(spark):
         [(i, inv, t, 1.0, 1) for i, (inv, t) in enumerate(lines)],
         "invoice_line_id bigint, invoice_id bigint, track_id bigint, unit_price double, quantity bigint",
     )
-    for threshold in (10, 1000):
-        got = sorted(tuple(r) for r in catalog.tracks_bought_together(df, 5, large_basket=threshold).collect())
-        assert got == _brute_pairs(lines, 5), threshold
+    for block in (10, 1000):
+        got = sorted(tuple(r) for r in catalog.tracks_bought_together(df, 5, block=block).collect())
+        assert got == _brute_pairs(lines, 5), block
 
 
 def test_merge_playlists_by_name(spark):
