@@ -27,7 +27,8 @@ from quaver.operators.contracts import union_all
 from quaver.plans import gold, reports, silver
 from quaver.plans.layers import DIMENSIONS, FACTS
 from quaver.session import ensure_checkpoint_dir
-from quaver.sources.landed import loadable, read_landed
+from quaver.sources.csv_landing import bind_fields, read_landing_csv
+from quaver.sources.landed import file_pattern_select, loadable, read_landed
 from quaver.sources.tables import BRONZE, GOLD, LEDGER, SILVER, TableStore
 from quaver.specs import ENTITIES, LINEAGE
 
@@ -64,7 +65,7 @@ def bronze(store: TableStore, entity: str, profile: str = loader.CLEAN) -> DataF
 def rejects(store: TableStore, entity: str) -> DataFrame | None:
     """Rejected records of an entity's committed loads."""
     rows = committed(store, BRONZE, f"{entity}_rejects", entity)
-    return None if rows is None else rows.drop(LOAD_ID)
+    return None if rows is None else rows.drop("landed_at", LOAD_ID)
 
 
 def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
@@ -86,20 +87,24 @@ def _records_mark() -> F.Column:
 def _unloaded(pending: DataFrame, ledger: DataFrame, store: TableStore, entity: str, load_id: str) -> DataFrame:
     """Pending records without those of earlier loads.
 
-    Files of which the ledger holds exactly the pending records are skipped as
-    a whole; records are compared only for files that are known in part.
+    A file is known by its name and landing time, so a new delivery under an old
+    name loads.  Files of which the ledger holds exactly the pending records are
+    skipped as a whole; records are compared only for files that are known in part.
     """
-    known = ledger.groupBy("file_name").agg(F.bit_xor("records_mark").alias("_known"))
-    seen = pending.join(known.select("file_name"), "file_name", "left_semi").select("file_name", "file_row").distinct()
-    marks = seen.groupBy("file_name").agg(_records_mark().alias("_mark")).join(known, "file_name")
-    complete = marks.where("_mark = _known").select("file_name")
-    partly = marks.where("_mark != _known").select("file_name")
+    # Structs compare equal where both hold a null.
+    file = F.struct("file_name", "landed_at").alias("_file")
+    known = ledger.groupBy(file).agg(F.bit_xor("records_mark").alias("_known"))
+    pending = pending.withColumn("_file", file)
+    seen = pending.join(known.select("_file"), "_file", "left_semi").select("_file", "file_row").distinct()
+    marks = seen.groupBy("_file").agg(_records_mark().alias("_mark")).join(known, "_file")
+    complete = marks.where("_mark = _known").select("_file")
+    partly = marks.where("_mark != _known").select("_file")
     records = [committed(store, BRONZE, name, entity) for name in (entity, f"{entity}_rejects")]
-    records = [r.where(F.col(LOAD_ID) != load_id).select("file_name", "file_row") for r in records if r is not None]
-    pending = pending.join(complete, "file_name", "left_anti")
+    records = [r.where(F.col(LOAD_ID) != load_id).select(file, "file_row") for r in records if r is not None]
+    pending = pending.join(complete, "_file", "left_anti")
     for loaded in records:
-        pending = pending.join(loaded.join(partly, "file_name", "left_semi"), ["file_name", "file_row"], "left_anti")
-    return pending
+        pending = pending.join(loaded.join(partly, "_file", "left_semi"), ["_file", "file_row"], "left_anti")
+    return pending.drop("_file")
 
 
 def load_pending(
@@ -109,10 +114,13 @@ def load_pending(
     load_id: str,
     load_time: dt.datetime | None = None,
     profile: str = loader.CLEAN,
+    pattern: str | None = None,
 ) -> DataFrame:
-    """Load the records of landed '.csv' files of ``entity`` that no committed load holds.
+    """Load the records of landed files of ``entity`` that no committed load holds.
 
-    A file whose records arrive in several batches is completed by the later ones.
+    Files load if their whole name matches ``pattern``, by default if it ends in
+    '.csv'.  Ids may arrive as numbers or as text.  A file whose records arrive in
+    several batches is completed by the later ones.
 
     Returns the ledger rows of this load: one per file, with landed, loaded and
     rejected record counts.  Rerunning with the same ``load_id`` rewrites the
@@ -120,9 +128,9 @@ def load_pending(
     """
     spark = landed.sparkSession
     ensure_checkpoint_dir(spark)
-    spec = loader.profile_spec(entity, profile)
+    spec = loader.profile_spec(entity, profile).for_text_ids(landed.schema)
     stamp = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    pending = loadable(landed)
+    pending = loadable(landed) if pattern is None else file_pattern_select(landed, pattern)
     if profile == loader.LITERAL and entity == "employee":
         pending = loader.bind_literal_employee(pending)
     ledger = store.read(LEDGER, entity)
@@ -146,6 +154,7 @@ def load_pending(
         "file_row",
         F.col(loader.REJECT_COLUMN).alias("column_name"),
         F.col(loader.REJECT_REASON).alias("reason"),
+        "landed_at",
         LOAD_ID,
     )
     # Loaded rows and rejects are written side by side; the ledger entry that
@@ -156,11 +165,10 @@ def load_pending(
             "rejects": lambda: store.write_partition(rejects, BRONZE, f"{entity}_rejects", LOAD_ID),
         }
     )
-    files = checked.groupBy("file_name").agg(
+    files = checked.groupBy("file_name", "landed_at").agg(
         F.count(F.lit(1)).alias("landed_rows"),
         F.count_if(ok).alias("loaded_rows"),
         F.count_if(~ok).alias("rejected_rows"),
-        F.max("landed_at").alias("landed_at"),
         _records_mark().alias("records_mark"),
     ).select(F.lit(entity).alias("entity"), "file_name", "landed_rows", "loaded_rows", "rejected_rows", "landed_at", "records_mark", F.lit(load_id).alias(LOAD_ID))
     store.write_partition(files, LEDGER, entity, LOAD_ID)
@@ -171,6 +179,27 @@ def load_pending(
     return written.where(F.col(LOAD_ID) == load_id)
 
 
+def load_csv_files(
+    spark: SparkSession,
+    landing_root: str,
+    entity: str,
+    store: TableStore,
+    load_id: str,
+    folder: str | None = None,
+    profile: str = loader.CLEAN,
+    pattern: str | None = None,
+    quoting: bool = True,
+) -> DataFrame:
+    """Load the CSV files under ``<landing_root>/<folder>`` (the entity's name by default) that are new.
+
+    Fields bind by position.  Without ``quoting`` every line break ends a record.
+    Returns the ledger rows of this load, like :func:`load_pending`.
+    """
+    columns = ENTITIES[entity].columns
+    records = read_landing_csv(spark, landing_root, len(columns), folder or entity, multi_line=quoting, quoting=quoting)
+    return load_pending(bind_fields(records, columns), entity, store, load_id, profile=profile, pattern=pattern)
+
+
 def load_summary(ledger_rows: DataFrame, entity: str) -> DataFrame:
     """entity, files, loaded_rows, rejected_rows of one load's ledger rows."""
     return ledger_rows.agg(

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.sql.types import StringType, StructType
+
 # Field kinds.  ``id`` fields arrive already typed as 64-bit integers; the others
 # arrive as raw text and are converted at load time.
 ID = "id"
@@ -72,6 +74,12 @@ class Entity:
         fields = tuple(Field(f.name, f.kind, limit) if f.name == column else f for f in self.fields)
         return Entity(self.name, fields, self.key, self.references)
 
+    def for_text_ids(self, landed: StructType) -> "Entity":
+        """Return a copy that converts ids too where the landed records hold them as text."""
+        text = {f.name for f in landed if isinstance(f.dataType, StringType)}
+        fields = tuple(Field(f.name, INT) if f.kind == ID and f.name in text else f for f in self.fields)
+        return Entity(self.name, fields, self.key, self.references)
+
     def with_kind(self, column: str, kind: str) -> "Entity":
         fields = tuple(Field(f.name, kind, f.limit) if f.name == column else f for f in self.fields)
         return Entity(self.name, fields, self.key, self.references)
@@ -194,6 +202,13 @@ ENTITIES: dict[str, Entity] = {
 # The landing pattern a file name must match to be loaded.
 LOAD_SUFFIX = ".csv"
 DEFAULT_LOAD_PATTERN = ".*[.]csv"
+# Entities whose original definition loads every file, partial uploads included.
+LOAD_ANY_FILE = ("genre", "media_type", "playlist", "playlist_track", "invoice", "invoice_line")
+
+
+def declared_pattern(entity: str) -> str:
+    """The file pattern of the entity's original load definition."""
+    return ".*" if entity in LOAD_ANY_FILE else DEFAULT_LOAD_PATTERN
 
 
 # Silver column limits (declared VARCHAR lengths), checked before each write.
