@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quaver.ml import recommend
 from quaver.operators import contracts, load as loader
 from quaver.operators.hierarchy import transitive_closure
-from quaver.plans import approx, catalog, history, pipeline, quality, reports
+from quaver.plans import approx, catalog, history, pipeline, quality, reports, sales_history
 from quaver.plans.layers import DIMENSIONS, FACTS, Layers
 from quaver.session import work_dir
 from quaver.sources import landed as landing
@@ -218,6 +218,25 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_lifetime_value(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every customer from 1 to 5 on recency, frequency and spend, for marketing segments."""
+    return sales_history.customer_rfm_scores(customer_lifetime_value(spark, root))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's invoice revenue grew as late invoices landed."""
+    return sales_history.revenue_restatements(_layers(spark, root).bronze_lineage("invoice"))
+
+
+def track_sales_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the gold table of sold lines with the list price and customer country at
+    the time of the sale; returns the stored table."""
+    store, layers = _fresh_store(spark, "warehouse"), _layers(spark, root)
+    sources = [layers.bronze_lineage(e) for e in ("invoice_line", "invoice", "track", "customer")]
+    store.replace(sales_history.track_sales_point_in_time(*sources), GOLD, "track_sales_point_in_time", check=False)
+    return store.read(GOLD, "track_sales_point_in_time")
+
+
 def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct purchasing customers, invoices and revenue per calendar month."""
     return reports.monthly_active_customers(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))

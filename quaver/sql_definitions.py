@@ -696,3 +696,44 @@ REFRESH_ALL_LAYERS = (
         ]
     )
 )
+
+CUSTOMER_RFM_SCORES = (
+    f"WITH ltv AS ({CUSTOMER_LIFETIME_VALUE}), c AS (SELECT customer_id, last_purchase, invoices, round(total_spent, 2) AS spent "
+    "FROM ltv WHERE last_purchase IS NOT NULL AND total_spent IS NOT NULL) SELECT customer_id, "
+    + ", ".join(
+        f"1 + (5 * (rank() OVER (ORDER BY {m}) - 1)) // count(*) OVER () AS {s}"
+        for m, s in (("last_purchase", "recency"), ("invoices", "frequency"), ("spent", "monetary"))
+    )
+    + " FROM c"
+)
+REVENUE_RESTATEMENTS = (
+    f"WITH {_loads('invoice')}, firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id "
+    "ORDER BY landed_at, file_name, file_row) AS rn FROM load_invoice) WHERE rn = 1), "
+    "labelled AS (SELECT strftime(invoice_date, '%Y-%m') AS month, strftime(landed_at, '%Y-%m') AS landed_month, total FROM firsts) "
+    f"SELECT month, landed_month, count(*) AS new_invoices, {_money_sum('total')} AS new_revenue, "
+    f"(SELECT {_money_sum('total')} FROM labelled e WHERE e.month IS NOT DISTINCT FROM l.month AND e.landed_month <= l.landed_month) "
+    "AS revenue_to_date FROM labelled l GROUP BY month, landed_month"
+)
+
+
+def _version(entity: str, value: str) -> str:
+    """The last version landed by the sale, else the first."""
+    known = f"FROM load_{entity} v WHERE v.{entity}_id = s.{entity}_id"
+    return (
+        f"CASE WHEN EXISTS (SELECT 1 {known} AND v.landed_at <= s.invoice_date) "
+        f"THEN (SELECT arg_max_null(v.{value}, row(v.landed_at, v.file_name, v.file_row)) {known} AND v.landed_at <= s.invoice_date) "
+        f"ELSE (SELECT arg_min_null(v.{value}, row(v.landed_at, v.file_name, v.file_row)) {known}) END"
+    )
+
+
+TRACK_SALES_POINT_IN_TIME = (
+    f"WITH {_loads('invoice_line', 'invoice', 'track', 'customer')}, "
+    + ", ".join(
+        f"last_{e} AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {e}_id ORDER BY landed_at DESC, file_name DESC, "
+        f"file_row DESC) AS rn FROM load_{e}) WHERE rn = 1)"
+        for e in ("invoice_line", "invoice")
+    )
+    + ", s AS (SELECT l.invoice_line_id, l.invoice_id, l.track_id, i.customer_id, i.invoice_date, l.unit_price, l.quantity, "
+    "l.unit_price * l.quantity AS revenue FROM last_invoice_line l JOIN last_invoice i ON l.invoice_id = i.invoice_id) "
+    f"SELECT s.*, {_version('track', 'unit_price')} AS list_price, {_version('customer', 'country')} AS country FROM s"
+)
