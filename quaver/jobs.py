@@ -649,9 +649,15 @@ def stream_track_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ recommendations
 def track_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Top-k unbought tracks per customer from an implicit-feedback ALS model
+    """Top-k unbought tracks per customer, by popularity and an implicit-feedback ALS model
     trained on all purchases: customer_id, rank, track_id, score."""
     L = _layers(spark, root)
     bought = recommend.purchases(L.dim("dim_invoice_line"), L.dim("dim_invoice")).checkpoint(eager=True)
     model = recommend.train(bought)
     return recommend.recommend(model, bought, k)
+
+
+def track_recommendations_eval(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out hit rate at ten of the recommender and of a popularity list, per cohort month."""
+    L = _layers(spark, root)
+    return recommend.held_out_hit_rates(L.dim("dim_invoice_line"), L.dim("dim_invoice"))

@@ -28,3 +28,9 @@ def test_held_out_hit_rate_beats_chance(spark, data_dir):
     assert recs.groupBy("customer_id").count().where("count > 10").count() == 0
     # Every customer has unbought tracks left, so every list is full.
     assert recs.groupBy("customer_id").count().where("count < 10").count() == 0
+
+
+def test_recommender_keeps_up_with_the_popularity_list(spark, data_dir):
+    rates = jobs.track_recommendations_eval(spark, os.path.join(data_dir, "sf0.01")).collect()
+    hits, popular = (sum(r["customers"] * r[c] for r in rates) for c in ("hit_rate", "popularity_hit_rate"))
+    assert hits >= 0.95 * popular > 0
