@@ -6,7 +6,7 @@ codegen on the executors; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from quaver.specs import DEC, ID, INT, TEXT, TIME
@@ -127,11 +127,21 @@ def month_label(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM")
 
 
-def money(c: Column) -> Column:
-    """Exact decimal form of a money value so sums do not depend on row order."""
-    return c.cast("decimal(38,10)")
+#: Amounts from here on are summed as doubles: they hold no exact cents.
+LARGE_AMOUNT = 1e15
 
 
-def money_sum(c: Column) -> Column:
-    """Order-independent sum of a double money column, returned as double."""
-    return F.sum(money(c)).cast("double")
+def money(c: Column) -> Column:
+    """Exact decimal form of a money value; NULL for amounts too large for one."""
+    return F.when(F.abs(c) < LARGE_AMOUNT, c.cast("decimal(38,10)"))
+
+
+def money_sum(c: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of a double money column as a double, in groups or over a window: exact, and so
+    the same in any row order, but for amounts from :data:`LARGE_AMOUNT` on, which are
+    added as doubles."""
+    exact, large = F.sum(money(c)), F.sum(F.when(F.abs(c) >= LARGE_AMOUNT, c))
+    if over is not None:
+        exact, large = exact.over(over), large.over(over)
+    exact = exact.cast("double")
+    return F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0)))

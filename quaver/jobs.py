@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaver.functions.text import money_sum, ntz_literal
 from quaver.ml import recommend
 from quaver.operators import contracts, load as loader
 from quaver.operators.hierarchy import transitive_closure
-from quaver.plans import approx, catalog, history, pipeline, quality, reports, sales_history
+from quaver.plans import approx, catalog, history, pipeline, quality, reports, sales_history, silver
 from quaver.plans.layers import DIMENSIONS, FACTS, Layers
 from quaver.session import work_dir
 from quaver.sources import landed as landing
@@ -399,10 +400,10 @@ def manager_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     employees = L.dim("dim_employees").select("employee_id").distinct()
     own = L.fact_rows("fact_employee_sales").groupBy("employee_id").agg(
-        F.sum(F.col("total_sales").cast("decimal(38,10)")).alias("_own")
+        money_sum(F.col("total_sales")).alias("_own")
     )
     base = employees.join(own, "employee_id", "left").select(
-        "employee_id", F.coalesce("_own", F.lit(0).cast("decimal(38,10)")).alias("_own")
+        "employee_id", F.coalesce("_own", F.lit(0.0)).alias("_own")
     )
     chain = transitive_closure(L.dim("dim_employees"), "employee_id", "reports_to").where(
         F.col("employee_id") != F.col("manager_id")
@@ -413,15 +414,15 @@ def manager_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("manager_id")
         .agg(
             F.count_distinct("employee_id").alias("reports"),
-            F.sum(F.coalesce("_own", F.lit(0).cast("decimal(38,10)"))).alias("_below"),
+            money_sum(F.col("_own")).alias("_below"),
         )
         .withColumnRenamed("manager_id", "employee_id")
     )
     return base.join(below, "employee_id", "left").select(
         "employee_id",
-        F.col("_own").cast("double").alias("own_sales"),
+        F.col("_own").alias("own_sales"),
         F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),
-        (F.col("_own") + F.coalesce("_below", F.lit(0).cast("decimal(38,10)"))).cast("double").alias("team_sales"),
+        (F.col("_own") + F.coalesce("_below", F.lit(0.0))).alias("team_sales"),
     )
 
 
@@ -465,67 +466,6 @@ change_feed_playlist_track = _feed("playlist_track")
 change_feed_track = _feed("track")
 
 
-def _current_state(spark: SparkSession, root: str, entity: str, key: str) -> DataFrame:
-    """Merge the entity's change feed, batch by batch, into a stored
-    current-state table and return it (columns plus updated_at)."""
-    store, feed = _bronze_feed(spark, root, entity)
-    table = f"{entity}_current"
-    columns = ENTITIES[entity].columns
-
-    def consumer():
-        return feeds.FeedConsumer(store, table)
-
-    def applier(c):
-        return feeds.merge_latest(c, SILVER, table, key, columns)
-
-    # one landing year, a stop, then everything still pending in one batch
-    first = consumer()
-    first.run(feed, applier(first), max_batches=1)
-    resumed = consumer()
-    resumed.run(feed, applier(resumed), period=None)
-    stored = store.read(SILVER, table)
-    if stored is None:
-        return feed.select(*columns, F.col("landed_at").alias("updated_at")).limit(0)
-    return stored.select(*columns, "updated_at")
-
-
-def customer_current(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert loaded customer rows into a current-state table: the latest
-    arrived version of each customer id."""
-    return _current_state(spark, root, "customer", "customer_id")
-
-
-def track_current(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert loaded track rows into a current-state table: the latest arrived
-    version of each track id."""
-    return _current_state(spark, root, "track", "track_id")
-
-
-def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct consecutive version of each customer with its validity
-    interval, kept by appending new versions and closing the previous one as
-    each batch of landed files is merged."""
-    store, feed = _bronze_feed(spark, root, "customer")
-    columns = ENTITIES["customer"].columns
-
-    def consumer():
-        return feeds.FeedConsumer(store, "customer_versions")
-
-    def applier(c):
-        return feeds.merge_versions(c, SILVER, "customer_versions", "customer_id", columns)
-
-    # one landing year, a stop, then everything still pending in one batch
-    first = consumer()
-    first.run(feed, applier(first), max_batches=1)
-    resumed = consumer()
-    resumed.run(feed, applier(resumed), period=None)
-    stored = store.read(SILVER, "customer_versions")
-    if stored is None:
-        at = F.col("landed_at")
-        return feed.select(*columns, at.alias("valid_from"), at.alias("valid_to"), F.lit(True).alias("is_current")).limit(0)
-    return stored.select(*columns, "valid_from", "valid_to", "is_current")
-
-
 # ------------------------------------------------------------- pipeline runs
 def load_pending_all(spark: SparkSession, root: str) -> DataFrame:
     """Load every entity's pending landed files into a fresh bronze layer once;
@@ -548,44 +488,83 @@ def landing_to_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ feed consumers
-def _bronze_feed(spark: SparkSession, root: str, entity: str):
+def _follow(
+    spark: SparkSession, root: str, entity: str, consumers, since: dict[str, dt.datetime] | None = None, replay: bool = False
+) -> TableStore:
+    """Load an entity's landed files in two loads, the earlier half of the landing time first.
+
+    After each load the consumers run until they have seen it; the second run resumes
+    where the first one stopped.  ``consumers(store)`` maps names to merge functions.
+    With ``replay`` the last load is delivered once more, which changes nothing.
+    """
     store = _fresh_store(spark, "warehouse")
-    pipeline.load_pending(landing.read_landed(spark, root, entity), entity, store, pipeline.new_load_id())
-    return store, pipeline.bronze(store, entity)
+    landed, start = landing.read_landed(spark, root, entity), since or {}
+    first, last = landed.agg(F.min("landed_at"), F.max("landed_at")).first()
+    parts = [landed]
+    if first != last:
+        middle = ntz_literal(first + (last - first) / 2)
+        parts = [landed.where(F.col("landed_at") <= middle), landed.where(F.col("landed_at") > middle)]
+    merges = consumers(store)
+    for part in parts:
+        load_id = pipeline.new_load_id()
+        pipeline.load_pending(part, entity, store, load_id)
+        running = [feeds.start_consumer(store, entity, n, m, start.get(n), available_now=True) for n, m in merges.items()]
+        for query in running:
+            query.awaitTermination()
+    again = feeds.loaded_rows(store, entity, [load_id]) if replay else None
+    if again is not None:
+        for merge in merges.values():
+            merge(again)
+    return store
 
 
-def _run_in_two_sessions(make_consumer, feed: DataFrame, make_apply) -> None:
-    """Run a consumer over half of the pending batches, stop, then resume a new
-    consumer from the stored offset until the feed is drained."""
-    first = make_consumer()
-    pending = len(first.batch_bounds(feed))
-    first.run(feed, make_apply(first), max_batches=max(1, pending // 2))
-    second = make_consumer()
-    second.run(feed, make_apply(second))
+def _current_state(spark: SparkSession, root: str, entity: str, key: str) -> DataFrame:
+    table, columns = f"{entity}_current", ENTITIES[entity].columns
+    store = _follow(spark, root, entity, lambda s: {table: feeds.merge_latest(s, SILVER, table, key, columns)})
+    stored = store.read(SILVER, table)
+    stored = pipeline.bronze(store, entity).limit(0) if stored is None else stored
+    return stored.select(*columns, F.col("landed_at").alias("updated_at"))
 
 
-def _incremental_dimension(spark: SparkSession, root: str, entity: str, table: str, shape) -> DataFrame:
-    store, feed = _bronze_feed(spark, root, entity)
+def customer_current(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert loaded customer rows into a current-state table: the latest
+    arrived version of each customer id."""
+    return _current_state(spark, root, "customer", "customer_id")
+
 
-    def consumer():
-        return feeds.FeedConsumer(store, table)
+def track_current(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert loaded track rows into a current-state table: the latest arrived
+    version of each track id."""
+    return _current_state(spark, root, "track", "track_id")
+
+
+def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct consecutive version of each customer with its validity
+    interval; each load adds new versions and closes the previous ones."""
+    table, columns = "customer_versions", ENTITIES["customer"].columns
+    store = _follow(spark, root, "customer", lambda s: {table: feeds.merge_versions(s, SILVER, table, "customer_id", columns)})
+    stored = store.read(SILVER, table)
+    if stored is None:
+        at = F.col("landed_at")
+        return pipeline.bronze(store, "customer").limit(0).select(*columns, at.alias("valid_from"), at.alias("valid_to"), F.lit(True).alias("is_current"))
+    return stored.select(*columns, "valid_from", "valid_to", "is_current")
 
-    def applier(c):
-        return feeds.merge_distinct(c, SILVER, table, shape)
 
-    _run_in_two_sessions(consumer, feed, applier)
-    stored = consumer().read_sink(SILVER, table)
-    return shape(feed).limit(0) if stored is None else stored.drop(feeds.BATCH)
+def _incremental_dimension(spark: SparkSession, root: str, entity: str, key: str, shape) -> DataFrame:
+    table = f"dim_{entity}"
+    store = _follow(spark, root, entity, lambda s: {table: feeds.merge_distinct(s, SILVER, table, key, shape)}, replay=True)
+    stored = store.read(SILVER, table)
+    return shape(pipeline.bronze(store, entity)).limit(0) if stored is None else stored.drop(feeds.BUCKET)
 
 
 def incremental_dim_invoice_line(spark: SparkSession, root: str) -> DataFrame:
-    """Maintain dim_invoice_line by merging change-feed batches, not rebuilding."""
-    return _incremental_dimension(spark, root, "invoice_line", "dim_invoice_line", feeds.invoice_line_dimension_rows)
+    """Maintain dim_invoice_line by merging newly loaded rows, not rebuilding."""
+    return _incremental_dimension(spark, root, "invoice_line", "invoice_line_id", silver.invoice_line_rows)
 
 
 def incremental_dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Maintain dim_customer by merging change-feed batches, not rebuilding."""
-    return _incremental_dimension(spark, root, "customer", "dim_customer", feeds.customer_dimension_rows)
+    """Maintain dim_customer by merging newly loaded rows, not rebuilding."""
+    return _incremental_dimension(spark, root, "customer", "customer_id", silver.clean_customer)
 
 
 # Start offsets of the two independent invoice-feed consumers.
@@ -595,56 +574,36 @@ INVOICE_FEED_CONSUMERS = {"a": dt.datetime(2024, 1, 1), "b": dt.datetime(2025, 1
 def consume_invoice_feed(spark: SparkSession, root: str) -> DataFrame:
     """Two consumers copy the invoice change feed into their own sinks, each
     advancing its own offset only after a successful write."""
-    store, feed = _bronze_feed(spark, root, "invoice")
     columns = ["invoice_id", "total", "file_name", "landed_at"]
+    store = _follow(
+        spark, root, "invoice", lambda s: {n: feeds.copy_rows(s, "sinks", n, columns) for n in INVOICE_FEED_CONSUMERS}, INVOICE_FEED_CONSUMERS
+    )
     out = []
-    for name, start in INVOICE_FEED_CONSUMERS.items():
-        log_name, sink = f"invoice_feed_{name}", f"invoice_feed_{name}"
-
-        def consumer(log_name=log_name, start=start):
-            return feeds.FeedConsumer(store, log_name, start)
-
-        def applier(c, sink=sink):
-            return feeds.copy_to_sink(store, "sinks", sink, columns)
-
-        _run_in_two_sessions(consumer, feed, applier)
-        stored = consumer().read_sink("sinks", sink)
-        stored = feed.limit(0) if stored is None else stored
+    for name in INVOICE_FEED_CONSUMERS:
+        stored = store.read("sinks", name)
+        stored = pipeline.bronze(store, "invoice").limit(0) if stored is None else stored
         out.append(stored.select(F.lit(name).alias("consumer"), *columns))
     return contracts.union_all(out)
 
 
-def _first_arrival_totals(spark, root, entity, name, key, columns, delta, fold) -> DataFrame:
-    store, feed = _bronze_feed(spark, root, entity)
-    state = f"{name}_first_arrival"
-
-    def consumer():
-        return feeds.FeedConsumer(store, name)
-
-    def applier(c):
-        return feeds.first_arrivals(c, "state", state, key, columns, delta)
-
-    _run_in_two_sessions(consumer, feed, applier)
-    stored = consumer().read_sink("state", f"{state}_delta")
-    return fold(delta(feed.limit(0)) if stored is None else stored)
+def _published_totals(spark: SparkSession, root: str, entity: str, table: str, columns: list[str], total, add_up) -> DataFrame:
+    store = _follow(spark, root, entity, lambda s: {table: feeds.merge_totals(s, GOLD, table, columns[0], columns, total, add_up)})
+    stored = store.read(GOLD, table)
+    return add_up(total(pipeline.bronze(store, entity).limit(0), [])) if stored is None else stored
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly invoice revenue kept as running totals over the invoice feed,
-    each invoice id counted at its first arrival only."""
-    return _first_arrival_totals(
-        spark, root, "invoice", "monthly_revenue", "invoice_id", ["invoice_id", "invoice_date", "total"],
-        feeds.monthly_revenue_delta, feeds.fold_monthly_revenue,
-    )
+    """Monthly invoice revenue, published anew as invoices are loaded, each
+    invoice id counted at its first arrival only."""
+    columns = ["invoice_id", "invoice_date", "total"]
+    return _published_totals(spark, root, "invoice", "monthly_revenue", columns, feeds.monthly_revenue, feeds.add_monthly_revenue)
 
 
 def stream_track_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Running line and unit counts per track over the invoice-line feed, each
-    line id counted at its first arrival only."""
-    return _first_arrival_totals(
-        spark, root, "invoice_line", "track_line_counts", "invoice_line_id",
-        ["invoice_line_id", "track_id", "quantity"], feeds.track_line_delta, feeds.fold_track_line_counts,
-    )
+    """Line and unit counts per track, published anew as invoice lines are
+    loaded, each line id counted at its first arrival only."""
+    columns = ["invoice_line_id", "track_id", "quantity"]
+    return _published_totals(spark, root, "invoice_line", "track_line_counts", columns, feeds.track_lines, feeds.add_track_lines)
 
 
 # ------------------------------------------------------------ recommendations

@@ -1,8 +1,8 @@
-"""Change feeds, current-state tables and version histories of bronze tables.
+"""Change feeds and version histories of bronze tables.
 
 Bronze tables keep the landing lineage (file_name, file_row, landed_at) of
 every loaded row, so a change feed is a filter on ``landed_at`` that Parquet
-can push down, and "latest version" is an ordering on that lineage.
+can push down, and versions follow one another in the order of that lineage.
 """
 
 from __future__ import annotations
@@ -29,40 +29,7 @@ def change_feed(bronze_lineage: DataFrame, columns: list[str], since: dt.datetim
     )
 
 
-def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The last-arrived row per key (greatest landed_at, file_name, file_row).
-
-    ``max_by`` is an aggregate with a map-side partial step, so a key with many
-    versions is reduced inside each task before the shuffle; no window has to
-    hold all versions of one key.
-    """
-    payload = F.struct(*[F.col(c) for c in columns if c != key], F.col("landed_at").alias("updated_at"))
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    latest = rows.groupBy(key).agg(F.max_by(payload, order).alias("_v"))
-    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in columns if c != key], F.col("_v.updated_at"))
-
-
-def upsert_latest(current: DataFrame | None, batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Merge a batch into a current-state table: newer arrivals replace, new
-    keys insert, nothing is deleted.  ``current`` carries updated_at plus the
-    arrival order columns (file_name, file_row) of each stored row."""
-    incoming = batch.select(*columns, "landed_at", "file_name", "file_row")
-    if current is not None:
-        stored = current.select(*columns, F.col("updated_at").alias("landed_at"), "file_name", "file_row")
-        incoming = stored.unionByName(incoming)
-    payload = F.struct(*[F.col(c) for c in columns if c != key], "landed_at", "file_name", "file_row")
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    merged = incoming.groupBy(key).agg(F.max_by(payload, order).alias("_v"))
-    return merged.select(
-        key,
-        *[F.col(f"_v.{c}").alias(c) for c in columns if c != key],
-        F.col("_v.landed_at").alias("updated_at"),
-        F.col("_v.file_name").alias("file_name"),
-        F.col("_v.file_row").alias("file_row"),
-    )
-
-
-def version_history(rows: DataFrame, key: str, columns: list[str], keep_arrival: bool = False) -> DataFrame:
+def version_history(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """One row per distinct consecutive version of each key, with validity.
 
     Per key, in arrival order, a row equal to the previous row in every field
@@ -89,15 +56,13 @@ def version_history(rows: DataFrame, key: str, columns: list[str], keep_arrival:
     following = versions.select(
         (F.col("_v") - 1).alias("_v"), F.col(key).alias("_nk"), F.col("landed_at").alias("_next")
     )
-    arrival = ["file_name", "file_row"] if keep_arrival else []
     return (
         versions.join(following, "_v", "left")
         .select(
             *columns,
             F.col("landed_at").alias("valid_from"),
             F.when(F.col("_nk") == F.col(key), F.col("_next")).alias("valid_to"),
-            *arrival,
         )
         .withColumn("is_current", F.col("valid_to").isNull())
-        .select(*columns, "valid_from", "valid_to", "is_current", *arrival)
+        .select(*columns, "valid_from", "valid_to", "is_current")
     )

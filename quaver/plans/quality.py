@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaver.functions.text import money
+from quaver.functions.text import money, money_sum
 from quaver.operators.contracts import union_all
 from quaver.sources.landed import loadable
 
@@ -28,17 +28,18 @@ def invoice_total_reconciliation(dim_invoice: DataFrame, dim_invoice_line: DataF
     """
     lines = dim_invoice_line.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(money(F.col("unit_price") * F.col("quantity"))).alias("_line_total"),
+        money_sum(F.col("unit_price") * F.col("quantity")).alias("_line_total"),
     )
     headers = dim_invoice.select("invoice_id", "total").distinct()
     joined = headers.join(lines, "invoice_id", "left")
-    diff = F.abs(money(F.col("total")) - F.col("_line_total"))
+    exact = F.abs(money(F.col("total")) - money(F.col("_line_total"))) > F.lit(TOTAL_TOLERANCE).cast("decimal(38,10)")
+    differs = F.coalesce(exact, F.abs(F.col("total") - F.col("_line_total")) > TOTAL_TOLERANCE)
     return joined.where(
-        F.col("total").isNull() | F.col("_line_total").isNull() | (diff > F.lit(TOTAL_TOLERANCE).cast("decimal(38,10)"))
+        F.col("total").isNull() | F.col("_line_total").isNull() | differs
     ).select(
         "invoice_id",
         "total",
-        F.col("_line_total").cast("double").alias("line_total"),
+        F.col("_line_total").alias("line_total"),
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaver.functions.text import full_name, money, month_label
+from quaver.functions.text import full_name, money_sum, month_label
 
 
 def _ranked_top(df: DataFrame, label: str, measure: str, k: int) -> DataFrame:
@@ -28,14 +28,14 @@ def _ranked_top(df: DataFrame, label: str, measure: str, k: int) -> DataFrame:
 def revenue_per_track(track_sales: DataFrame) -> DataFrame:
     """Per track id: exact revenue sum (NULL if all NULL) and line count."""
     return track_sales.groupBy("track_id").agg(
-        F.sum(money(F.col("total_revenue"))).alias("_rev"), F.count(F.lit(1)).alias("_lines")
+        money_sum(F.col("total_revenue")).alias("_rev"), F.count(F.lit(1)).alias("_lines")
     )
 
 
 def _sales_by_track_attribute(track_sales: DataFrame, dim_track: DataFrame, attribute: str) -> DataFrame:
     per_track = revenue_per_track(track_sales)
     return per_track.join(dim_track.select("track_id", attribute), "track_id").groupBy(attribute).agg(
-        F.sum("_rev").cast("double").alias("total_revenue"), F.sum("_lines").cast("bigint").alias("lines")
+        money_sum(F.col("_rev")).alias("total_revenue"), F.sum("_lines").cast("bigint").alias("lines")
     )
 
 
@@ -47,10 +47,10 @@ def top_tracks_by_revenue(track_sales: DataFrame, dim_track: DataFrame, k: int =
 
 
 def top_customers_by_ltv(purchases: DataFrame, dim_customer: DataFrame, k: int = 5) -> DataFrame:
-    per_customer = purchases.groupBy("customer_id").agg(F.sum(money(F.col("total_spent"))).alias("_spent"))
+    per_customer = purchases.groupBy("customer_id").agg(money_sum(F.col("total_spent")).alias("_spent"))
     names = dim_customer.select("customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"))
     grouped = per_customer.join(names, "customer_id").groupBy("customer_name").agg(
-        F.sum("_spent").cast("double").alias("total_ltv")
+        money_sum(F.col("_spent")).alias("total_ltv")
     )
     return _ranked_top(grouped, "customer_name", "total_ltv", k)
 
@@ -58,18 +58,18 @@ def top_customers_by_ltv(purchases: DataFrame, dim_customer: DataFrame, k: int =
 def monthly_sales_trend(track_sales: DataFrame) -> DataFrame:
     return (
         track_sales.groupBy(month_label(F.col("sale_date")).alias("month"))
-        .agg(F.sum(money(F.col("total_revenue"))).cast("double").alias("monthly_revenue"))
+        .agg(money_sum(F.col("total_revenue")).alias("monthly_revenue"))
         .orderBy(F.col("month").asc_nulls_last())
     )
 
 
 def top_employees_by_sales(employee_sales: DataFrame, dim_employees: DataFrame, k: int = 3) -> DataFrame:
-    per_employee = employee_sales.groupBy("employee_id").agg(F.sum(money(F.col("total_sales"))).alias("_sales"))
+    per_employee = employee_sales.groupBy("employee_id").agg(money_sum(F.col("total_sales")).alias("_sales"))
     names = dim_employees.select(
         "employee_id", full_name(F.col("first_name"), F.col("last_name")).alias("employee_name")
     )
     grouped = per_employee.join(names, "employee_id").groupBy("employee_name").agg(
-        F.sum("_sales").cast("double").alias("total_revenue_generated")
+        money_sum(F.col("_sales")).alias("total_revenue_generated")
     )
     return _ranked_top(grouped, "employee_name", "total_revenue_generated", k)
 
@@ -77,12 +77,12 @@ def top_employees_by_sales(employee_sales: DataFrame, dim_employees: DataFrame,
 def revenue_by_country(geographic_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Revenue by the customer's country (not the billing country), largest first."""
     per_customer = geographic_sales.groupBy("customer_id").agg(
-        F.sum(money(F.col("invoice_amount"))).alias("_amount")
+        money_sum(F.col("invoice_amount")).alias("_amount")
     )
     return (
         per_customer.join(dim_customer.select("customer_id", "country"), "customer_id")
         .groupBy("country")
-        .agg(F.sum("_amount").cast("double").alias("total_revenue"))
+        .agg(money_sum(F.col("_amount")).alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("country").asc_nulls_last())
     )
 
@@ -101,7 +101,7 @@ def revenue_by_album(track_sales: DataFrame, dim_track: DataFrame) -> DataFrame:
         per_track.join(dim_track.select("track_id", "album_id"), "track_id")
         .groupBy("album_id")
         .agg(
-            F.sum("_rev").cast("double").alias("total_revenue"),
+            money_sum(F.col("_rev")).alias("total_revenue"),
             F.count_distinct("track_id").alias("tracks"),
             F.sum("_lines").cast("bigint").alias("lines"),
         )
@@ -119,7 +119,7 @@ def revenue_by_artist(track_sales: DataFrame, dim_track: DataFrame, dim_album_ar
     return (
         per_album.join(dim_album_artist.select("album_id", "artist_name"), "album_id")
         .groupBy("artist_name")
-        .agg(F.sum("_rev").cast("double").alias("total_revenue"), F.sum("_lines").cast("bigint").alias("lines"))
+        .agg(money_sum(F.col("_rev")).alias("total_revenue"), F.sum("_lines").cast("bigint").alias("lines"))
     )
 
 
@@ -130,7 +130,7 @@ def top_tracks_per_genre(track_sales: DataFrame, dim_track: DataFrame, k: int =
     sums = (
         per_track.join(dim_track.select("track_id", "genre_name"), "track_id")
         .groupBy("genre_name", "track_id")
-        .agg(F.sum("_rev").cast("double").alias("total_revenue"))
+        .agg(money_sum(F.col("_rev")).alias("total_revenue"))
     )
     w = Window.partitionBy("genre_name").orderBy(F.col("total_revenue").desc_nulls_last(), F.col("track_id").asc())
     return (
@@ -143,7 +143,7 @@ def top_tracks_per_genre(track_sales: DataFrame, dim_track: DataFrame, k: int =
 def customer_lifetime_value(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("invoices"),
-        F.sum(money(F.col("total_spent"))).cast("double").alias("total_spent"),
+        money_sum(F.col("total_spent")).alias("total_spent"),
         F.min("transaction_date").alias("first_purchase"),
         F.max("transaction_date").alias("last_purchase"),
     )
@@ -153,25 +153,25 @@ def monthly_active_customers(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy(month_label(F.col("transaction_date")).alias("month")).agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count(F.lit(1)).alias("invoices"),
-        F.sum(money(F.col("total_spent"))).cast("double").alias("revenue"),
+        money_sum(F.col("total_spent")).alias("revenue"),
     )
 
 
 def monthly_revenue_by_country(geographic_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     per_customer_month = geographic_sales.groupBy(
         "customer_id", month_label(F.col("sale_date")).alias("month")
-    ).agg(F.sum(money(F.col("invoice_amount"))).alias("_amount"), F.count(F.lit(1)).alias("_n"))
+    ).agg(money_sum(F.col("invoice_amount")).alias("_amount"), F.count(F.lit(1)).alias("_n"))
     return (
         per_customer_month.join(dim_customer.select("customer_id", "country"), "customer_id")
         .groupBy("month", "country")
-        .agg(F.sum("_amount").cast("double").alias("revenue"), F.sum("_n").cast("bigint").alias("invoices"))
+        .agg(money_sum(F.col("_amount")).alias("revenue"), F.sum("_n").cast("bigint").alias("invoices"))
     )
 
 
 def employee_monthly_sales(employee_sales: DataFrame) -> DataFrame:
     return employee_sales.groupBy("employee_id", month_label(F.col("sale_date")).alias("month")).agg(
         F.count_distinct("invoice_id").alias("invoices"),
-        F.sum(money(F.col("total_sales"))).cast("double").alias("total_sales"),
+        money_sum(F.col("total_sales")).alias("total_sales"),
     )
 
 
@@ -185,7 +185,7 @@ def customer_cohorts(purchases: DataFrame) -> DataFrame:
     dated = purchases.where(F.col("transaction_date").isNotNull())
     monthly = dated.groupBy(
         "customer_id", F.trunc("transaction_date", "month").alias("_m")
-    ).agg(F.sum(money(F.col("total_spent"))).alias("_spent"))
+    ).agg(money_sum(F.col("total_spent")).alias("_spent"))
     first = monthly.groupBy("customer_id").agg(F.min("_m").alias("_cohort"))
     return (
         monthly.join(first, "customer_id")
@@ -198,7 +198,7 @@ def customer_cohorts(purchases: DataFrame) -> DataFrame:
         .groupBy("cohort_month", "months_since")
         .agg(
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("_spent").cast("double").alias("revenue"),
+            money_sum(F.col("_spent")).alias("revenue"),
         )
     )
 
@@ -209,7 +209,7 @@ def revenue_by_billing_country(dim_invoice: DataFrame) -> DataFrame:
     country view of :func:`revenue_by_country`."""
     return (
         dim_invoice.groupBy("billing_country")
-        .agg(F.sum(money(F.col("total"))).cast("double").alias("total_revenue"), F.count(F.lit(1)).alias("invoices"))
+        .agg(money_sum(F.col("total")).alias("total_revenue"), F.count(F.lit(1)).alias("invoices"))
         .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("billing_country").asc_nulls_last())
     )
 
@@ -221,10 +221,10 @@ def genre_share_monthly(track_sales: DataFrame, dim_track: DataFrame) -> DataFra
     the dimension lacks form the null genre.
     """
     month = month_label(F.col("sale_date")).alias("month")
-    per_track = track_sales.groupBy(month, "track_id").agg(F.sum(money(F.col("total_revenue"))).alias("_rev"))
+    per_track = track_sales.groupBy(month, "track_id").agg(money_sum(F.col("total_revenue")).alias("_rev"))
     genres = dim_track.select("track_id", "genre_name").distinct()
-    rows = per_track.join(genres, "track_id", "left").groupBy("month", "genre_name").agg(F.sum("_rev").cast("double").alias("revenue"))
-    totals = per_track.groupBy(F.col("month").alias("_month")).agg(F.sum("_rev").cast("double").alias("_all"))
+    rows = per_track.join(genres, "track_id", "left").groupBy("month", "genre_name").agg(money_sum(F.col("_rev")).alias("revenue"))
+    totals = per_track.groupBy(F.col("month").alias("_month")).agg(money_sum(F.col("_rev")).alias("_all"))
     share = F.when(F.col("_all") != 0, F.col("revenue") / F.col("_all"))
     return rows.join(totals, F.col("month").eqNullSafe(F.col("_month"))).select("month", "genre_name", "revenue", share.alias("share"))
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaver.functions.text import money, month_label
+from quaver.functions.text import money_sum, month_label
 from quaver.operators.keys import number_rows
 
 ARRIVAL = ("landed_at", "file_name", "file_row")
@@ -36,12 +36,12 @@ def revenue_restatements(invoices: DataFrame) -> DataFrame:
     """Revenue of each invoice month by the month in which the invoices first landed, with the total so far."""
     first = invoices.groupBy("invoice_id").agg(F.min_by(F.struct("invoice_date", "total", "landed_at"), F.struct(*ARRIVAL)).alias("i"))
     months = first.groupBy(month_label(F.col("i.invoice_date")).alias("month"), month_label(F.col("i.landed_at")).alias("landed_month")).agg(
-        F.count(F.lit(1)).alias("new_invoices"), F.sum(money(F.col("i.total"))).alias("_new")
+        F.count(F.lit(1)).alias("new_invoices"), money_sum(F.col("i.total")).alias("_new")
     )
     so_far = Window.partitionBy("month").orderBy("landed_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return months.select(
-        "month", "landed_month", "new_invoices", F.col("_new").cast("double").alias("new_revenue"),
-        F.sum("_new").over(so_far).cast("double").alias("revenue_to_date"),
+        "month", "landed_month", "new_invoices", F.col("_new").alias("new_revenue"),
+        money_sum(F.col("_new"), so_far).alias("revenue_to_date"),
     )
 
 

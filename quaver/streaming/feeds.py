@@ -1,348 +1,203 @@
-"""Change-feed consumers with stored offsets.
+"""Consumers of bronze change feeds, on Structured Streaming.
 
-A consumer reads a bronze table's change feed (rows whose file landed after an
-offset) in landing-time order, one bounded batch at a time.  For every batch it
+A load is committed by its ledger entry, so a consumer follows the ledger: a file
+stream over it names the newly committed loads, and their bronze rows go to the
+consumer's merge function.  A load that commits late is delivered late, never
+missed, and one that died half-way is never seen.  Spark's checkpoint holds each
+consumer's offset and moves on only after the merge function has returned.
 
-1. writes its output as a partition named after the batch's upper bound
-   (dynamic partition overwrite, so a replayed batch rewrites, never adds), then
-2. records that bound as its new offset, only after the write succeeded.
-
-Readers of a consumer's sink see only batches whose offset was recorded, so a
-batch that failed half-way is invisible and is redone on restart.  Offsets are
-wall-clock ``landed_at`` values (TIMESTAMP_NTZ).
+Every merge function leaves a table that depends only on the set of rows it was
+given, so a batch that runs again changes nothing.  State tables are partitioned by
+a hash bucket of their key; a batch reads and writes only the buckets it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from quaver.functions.text import money, month_label, ntz_literal
-from quaver.plans import silver
+from quaver.functions.text import money_sum, month_label, ntz_literal
 from quaver.plans.history import ARRIVAL_ORDER, version_history
-from quaver.sources.tables import LEDGER, TableStore
-
-BATCH = "batch"
-
-# Batches cover one period of landing time each (date_trunc units).
-DEFAULT_PERIOD = "year"
-
-
-def _batch_key(offset: dt.datetime) -> str:
-    return offset.strftime("%Y%m%dT%H%M%S%f")
-
-
-class FeedConsumer:
-    """Reads a feed in landing-time batches and commits an offset per batch."""
-
-    def __init__(self, store: TableStore, name: str, start: dt.datetime | None = None):
-        self.store = store
-        self.name = name
-        self.start = start
-
-    @property
-    def _log(self) -> str:
-        return f"offsets_{self.name}"
-
-    def offset(self) -> dt.datetime | None:
-        """The last committed offset, or the start offset before any batch."""
-        log = self.store.read(LEDGER, self._log)
-        if log is not None:
-            last = log.agg(F.max("offset")).first()[0]
-            if last is not None:
-                return last
-        return self.start
-
-    def committed_keys(self) -> DataFrame | None:
-        log = self.store.read(LEDGER, self._log)
-        return None if log is None else log.select(BATCH).distinct()
-
-    def commit(self, offset: dt.datetime, rows: int) -> None:
-        spark = self.store.spark
-        entry = spark.range(1).select(
-            ntz_literal(offset).alias("offset"), F.lit(rows).cast("bigint").alias("rows"), F.lit(_batch_key(offset)).alias(BATCH)
-        )
-        self.store.write_partition(entry, LEDGER, self._log, BATCH)
-
-    def batch_bounds(self, feed: DataFrame, period: str | None = DEFAULT_PERIOD) -> list[dt.datetime]:
-        """Upper bounds of the pending batches: the latest landing time in each period.
-
-        One value per period is returned to the driver, a list bounded by the
-        number of periods, not by the data.  ``period=None`` makes everything
-        pending one batch.
-        """
-        since = self.offset()
-        pending = feed if since is None else feed.where(F.col("landed_at") > ntz_literal(since))
-        if period is None:
-            last = pending.agg(F.max("landed_at")).first()[0]
-            return [] if last is None else [last]
-        bounds = (
-            pending.groupBy(F.date_trunc(period, F.col("landed_at")).alias("_p"))
-            .agg(F.max("landed_at").alias("_hi"))
-            .orderBy("_p")
-            .collect()
-        )
-        return [r["_hi"] for r in bounds]
-
-    def step(self, feed: DataFrame, upper: dt.datetime, apply: Callable[[DataFrame, str], int]) -> None:
-        """Apply one batch, (offset, upper], then commit ``upper`` as the offset."""
-        since = self.offset()
-        batch = feed.where(F.col("landed_at") <= ntz_literal(upper))
-        if since is not None:
-            batch = batch.where(F.col("landed_at") > ntz_literal(since))
-        rows = apply(batch, _batch_key(upper))
-        self.commit(upper, rows)
-
-    def replay(self, feed: DataFrame, upper: dt.datetime, previous: dt.datetime | None,
-               apply: Callable[[DataFrame, str], int]) -> None:
-        """Run an already committed batch again (as after a lost acknowledgement)."""
-        batch = feed.where(F.col("landed_at") <= ntz_literal(upper))
-        if previous is not None:
-            batch = batch.where(F.col("landed_at") > ntz_literal(previous))
-        apply(batch, _batch_key(upper))
-
-    def run(self, feed: DataFrame, apply: Callable[[DataFrame, str], int], period: str | None = DEFAULT_PERIOD,
-            max_batches: int | None = None) -> int:
-        """Process pending batches in landing order; returns how many ran."""
-        done = 0
-        for upper in self.batch_bounds(feed, period):
-            if max_batches is not None and done >= max_batches:
-                break
-            self.step(feed, upper, apply)
-            done += 1
-        return done
-
-    def read_sink(self, layer: str, table: str) -> DataFrame | None:
-        """Rows of a sink written by this consumer's committed batches."""
-        sink = self.store.read(layer, table)
-        keys = self.committed_keys()
-        if sink is None or keys is None:
-            return None
-        return sink.join(keys, BATCH, "left_semi")
-
-
-# ---------------------------------------------------------------- appliers
-def copy_to_sink(store: TableStore, layer: str, table: str, columns: list[str]):
-    """Batch function: append the batch's feed rows to a sink as they are."""
-
-    def apply(batch: DataFrame, key: str) -> int:
-        rows = batch.select(*columns).withColumn(BATCH, F.lit(key)).checkpoint(eager=True)
-        store.write_partition(rows, layer, table, BATCH)
-        return rows.count()
-
-    return apply
-
-
-def merge_distinct(consumer: FeedConsumer, layer: str, table: str, shape: Callable[[DataFrame], DataFrame]):
-    """Batch function: insert the batch's shaped rows unless an equal row
-    (all columns, NULLs equal) is already stored; nothing is deleted."""
-
-    def apply(batch: DataFrame, key: str) -> int:
-        rows = shape(batch).distinct()
-        stored = consumer.read_sink(layer, table)
-        if stored is not None:
-            stored = stored.where(F.col(BATCH) != key).drop(BATCH)
-            cond = [rows[c].eqNullSafe(stored[c]) for c in rows.columns]
-            rows = rows.join(stored, cond, "left_anti")
-        rows = rows.withColumn(BATCH, F.lit(key)).checkpoint(eager=True)
-        consumer.store.write_partition(rows, layer, table, BATCH)
-        return rows.count()
-
-    return apply
-
-
-def first_arrivals(consumer: FeedConsumer, layer: str, table: str, key: str, columns: list[str],
-                   delta: Callable[[DataFrame], DataFrame] | None = None):
-    """Batch function: keep each key's first arrival (earliest landed_at,
-    file_name, file_row); keys already counted by an earlier batch are skipped.
-
-    Within a batch the first arrival is a ``min_by`` aggregate, which has a
-    map-side partial step, so a key delivered many times stays cheap.  With
-    ``delta``, the batch's contribution to a running summary is written to
-    ``<table>_delta`` in the same batch partition.
+from quaver.plans.pipeline import LOAD_ID
+from quaver.sources.tables import BRONZE, LEDGER, TableStore
+
+Merge = Callable[[DataFrame], None]
+
+DEFAULT_INTERVAL = "1 minute"
+#: Ledger files in one micro-batch; bounds the list of loads that the driver sees.
+MAX_LEDGER_FILES = 1000
+#: Hash bucket of a state table's key.
+BUCKET = "_bucket"
+STATE = "state"
+
+
+# ---------------------------------------------------------------- consumers
+def loaded_rows(store: TableStore, entity: str, loads: list[str]) -> DataFrame | None:
+    """Bronze rows of the given loads; None while the table has no rows at all."""
+    rows = store.read(BRONZE, entity)
+    return None if rows is None else rows.where(F.col(LOAD_ID).isin(loads))
+
+
+def start_consumer(
+    store: TableStore,
+    entity: str,
+    name: str,
+    merge: Merge,
+    since: dt.datetime | None = None,
+    interval: str = DEFAULT_INTERVAL,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start the consumer ``name`` of an entity's feed, from where it last stopped.
+
+    It receives rows of files that landed after ``since`` (all if None).  The entity
+    must have been loaded once, if only from an empty landing.  With
+    ``available_now`` the query handles every committed load and then stops.
     """
 
-    def apply(batch: DataFrame, batch_key: str) -> int:
-        order = F.struct("landed_at", "file_name", "file_row")
-        payload = F.struct(*[F.col(c) for c in columns if c != key], "landed_at")
-        firsts = batch.groupBy(key).agg(F.min_by(payload, order).alias("_v")).select(
-            key, *[F.col(f"_v.{c}").alias(c) for c in columns if c != key], F.col("_v.landed_at").alias("landed_at")
-        )
-        seen = consumer.read_sink(layer, table)
-        if seen is not None:
-            firsts = firsts.join(seen.where(F.col(BATCH) != batch_key).select(key), key, "left_anti")
-        firsts = firsts.withColumn(BATCH, F.lit(batch_key)).checkpoint(eager=True)
-        if delta is not None:
-            consumer.store.write_partition(
-                delta(firsts).withColumn(BATCH, F.lit(batch_key)), layer, f"{table}_delta", BATCH
-            )
-        consumer.store.write_partition(firsts, layer, table, BATCH)
-        return firsts.count()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = loaded_rows(store, entity, [r[0] for r in batch.select(LOAD_ID).distinct().collect()])
+        if rows is not None:
+            merge(rows if since is None else rows.where(F.col("landed_at") > ntz_literal(since)))
+
+    ledger = (
+        store.spark.readStream.schema(f"entity string, {LOAD_ID} string")
+        .option("maxFilesPerTrigger", MAX_LEDGER_FILES)
+        # A load that runs again replaces its ledger files; the new ones are delivered.
+        .option("ignoreMissingFiles", "true")
+        .parquet(store.path(LEDGER, entity))
+    )
+    writer = (
+        ledger.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+        .option("checkpointLocation", store.path("consumers", name))
+        .foreachBatch(handle)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
-    return apply
 
+# ---------------------------------------------------------- merge functions
+def copy_rows(store: TableStore, layer: str, table: str, columns: list[str]) -> Merge:
+    """Copy the rows as they are, repeats included; a load that comes again replaces its earlier copy."""
 
-# ------------------------------------------------------------- shapes/folds
-def invoice_line_dimension_rows(batch: DataFrame) -> DataFrame:
-    return silver.invoice_line_rows(batch)
+    def merge(rows: DataFrame) -> None:
+        store.write_partition(rows.select(*columns, LOAD_ID), layer, table, LOAD_ID)
 
+    return merge
 
-def customer_dimension_rows(batch: DataFrame) -> DataFrame:
-    return silver.clean_customer(batch)
 
+def _buckets(store: TableStore, layer: str, table: str) -> int:
+    """Number of buckets of a state table: fixed at its first write and stored with
+    it, so a key keeps its bucket whatever the settings of later runs."""
+    known = store.read(layer, f"{table}_buckets")
+    if known is not None:
+        return known.first()["n"]
+    n = max(1, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
+    store.replace(store.spark.range(1).select(F.lit(n).alias("n")), layer, f"{table}_buckets", check=False)
+    return n
 
-def monthly_revenue_delta(counted: DataFrame) -> DataFrame:
-    """One batch's revenue (exact decimal) and invoice count per invoice month."""
-    return counted.groupBy(month_label(F.col("invoice_date")).alias("month")).agg(
-        F.sum(money(F.col("total"))).alias("revenue"), F.count(F.lit(1)).alias("invoices")
-    )
 
+def _merge_buckets(
+    store: TableStore, layer: str, table: str, key: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Combine rows with the stored ones of their buckets, write these and return them."""
+    n = _buckets(store, layer, table)
+    rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(n)).cast("int"))
+    stored = store.read(layer, table)
+    if stored is not None:
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        rows = stored.where(F.col(BUCKET).isin(touched)).unionByName(rows)
+    merged = combine(rows).checkpoint()
+    store.write_partition(merged, layer, table, BUCKET)
+    return merged
 
-def fold_monthly_revenue(deltas: DataFrame) -> DataFrame:
-    """Running totals per month: the sum of every committed batch's delta."""
-    return deltas.groupBy("month").agg(
-        F.sum("revenue").cast("double").alias("revenue"), F.sum("invoices").cast("bigint").alias("invoices")
-    )
 
+def _one_arrival(rows: DataFrame, key: str, pick: Callable[[Column, Column], Column]) -> DataFrame:
+    """One row per key, picked by arrival; an aggregate, so a key that comes often shrinks before the shuffle."""
+    rest = F.struct(*[c for c in rows.columns if c != key])
+    return rows.groupBy(key).agg(pick(rest, F.struct(*ARRIVAL_ORDER)).alias("_picked")).select(key, "_picked.*")
 
-def track_line_delta(counted: DataFrame) -> DataFrame:
-    """One batch's counted lines and units per track."""
-    return counted.groupBy("track_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
 
+def merge_distinct(store: TableStore, layer: str, table: str, key: str, shape: Callable[[DataFrame], DataFrame]) -> Merge:
+    """Insert shaped rows unless an equal row (nulls equal) is stored; nothing is deleted."""
 
-def fold_track_line_counts(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("track_id").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.sum("units").cast("bigint").alias("units")
-    )
+    def merge(rows: DataFrame) -> None:
+        _merge_buckets(store, layer, table, key, shape(rows), DataFrame.distinct)
 
+    return merge
 
-# Hash buckets of a current-state table; a batch rewrites only the buckets
-# holding the ids it brings.  The number of buckets is fixed when the table is
-# first written, by default at the session's shuffle partitions, and stored with
-# it: an id keeps its bucket whatever the settings of later runs.
-BUCKET = "_bucket"
 
+def merge_latest(store: TableStore, layer: str, table: str, key: str, columns: list[str]) -> Merge:
+    """Keep the last-arrived row of each key: known keys are updated, new ones inserted, none deleted."""
 
-def _buckets(store: TableStore, layer: str, table: str, buckets: int | None) -> int:
-    known = store.read(layer, f"{table}_buckets")
-    if known is not None:
-        return known.first()["n"]
-    spark = store.spark
-    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    store.replace(spark.range(1).select(F.lit(n).alias("n")), layer, f"{table}_buckets", check=False)
-    return n
+    def merge(rows: DataFrame) -> None:
+        rows = rows.select(*columns, *ARRIVAL_ORDER)
+        _merge_buckets(store, layer, table, key, rows, lambda r: _one_arrival(r, key, F.max_by))
 
+    return merge
 
-def merge_latest(consumer: FeedConsumer, layer: str, table: str, key: str, columns: list[str],
-                 buckets: int | None = None):
-    """Batch function: upsert the batch into a current-state table keeping,
-    per key, the last-arrived row (greatest landed_at, file_name, file_row).
 
-    Existing ids are updated, new ids inserted, none deleted.  The table is
-    partitioned by a hash bucket of the key; the merged buckets are
-    materialised and written back with dynamic partition overwrite, so only
-    buckets the batch touches are rewritten.  Merging keeps the greatest
-    arrival per key, so replaying a batch leaves the table unchanged.
+def merge_versions(store: TableStore, layer: str, table: str, key: str, columns: list[str]) -> Merge:
+    """Keep every version of each key with its validity.
+
+    All arrivals are kept as state, so a row that is loaded late takes its place
+    between the versions around it.
     """
-    fields = [c for c in columns if c != key]
-    n = _buckets(consumer.store, layer, table, buckets)
-
-    def apply(batch: DataFrame, batch_key: str) -> int:
-        store = consumer.store
-        incoming = batch.select(
-            key, *fields, "landed_at", "file_name", "file_row",
-            F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int").alias(BUCKET),
-        )
-        stored = store.read(layer, table)
-        rows = incoming
-        if stored is not None:
-            touched = incoming.select(BUCKET).distinct()
-            current = stored.join(touched, BUCKET, "left_semi").select(
-                key, *fields, F.col("updated_at").alias("landed_at"), "file_name", "file_row", BUCKET
-            )
-            rows = current.unionByName(incoming)
-        order = F.struct("landed_at", "file_name", "file_row")
-        payload = F.struct(*fields, "landed_at", "file_name", "file_row")
-        merged = (
-            rows.groupBy(BUCKET, key)
-            .agg(F.max_by(payload, order).alias("_v"))
-            .select(
-                key,
-                *[F.col(f"_v.{c}").alias(c) for c in fields],
-                F.col("_v.landed_at").alias("updated_at"),
-                F.col("_v.file_name").alias("file_name"),
-                F.col("_v.file_row").alias("file_row"),
-                BUCKET,
-            )
-            .checkpoint(eager=True)
-        )
-        store.write_partition(merged, layer, table, BUCKET)
-        return incoming.count()
-
-    return apply
-
-
-def merge_versions(consumer: FeedConsumer, layer: str, table: str, key: str, columns: list[str],
-                   buckets: int | None = None):
-    """Batch function: extend a version-history table with a batch of rows.
-
-    Per key, the stored current version and the batch rows are ordered by
-    arrival; rows equal to the preceding version are not new versions.  New
-    versions are appended and the previous current version is closed
-    (``valid_to`` set, ``is_current`` false).  Only hash buckets holding the
-    batch's keys are rewritten.  The current version remembers the latest
-    arrival merged so far, and rows not newer than that are skipped, so a
-    replayed batch changes nothing.
+
+    def merge(rows: DataFrame) -> None:
+        rows = rows.select(*columns, *ARRIVAL_ORDER)
+        arrivals = _merge_buckets(store, STATE, f"{table}_arrivals", key, rows, DataFrame.distinct)
+        versions = version_history(arrivals, key, [*columns, BUCKET])
+        store.write_partition(versions, layer, table, BUCKET)
+
+    return merge
+
+
+def merge_totals(
+    store: TableStore,
+    layer: str,
+    table: str,
+    key: str,
+    columns: list[str],
+    total: Callable[[DataFrame, list[str]], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+) -> Merge:
+    """Publish totals over the first arrival of each key after every batch.
+
+    ``total(rows, by)`` summarises rows within the columns ``by``; the totals of each
+    bucket are stored, and ``add_up`` joins those of all buckets to the published table.
     """
-    seen_cols = [f"_seen_{c}" for c in ARRIVAL_ORDER]
-    n = _buckets(consumer.store, layer, table, buckets)
-
-    def apply(batch: DataFrame, batch_key: str) -> int:
-        store = consumer.store
-        incoming = batch.select(*columns, *ARRIVAL_ORDER).withColumn(
-            BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
-        )
-        stored = store.read(layer, table)
-        keep = None
-        events = incoming.drop(BUCKET)
-        prior_seen = None
-        if stored is not None:
-            touched = incoming.select(BUCKET).distinct()
-            stored_t = stored.join(touched, BUCKET, "left_semi")
-            keys = incoming.select(key).distinct().withColumn("_hit", F.lit(True))
-            flagged = stored_t.join(keys, key, "left")
-            current = flagged.where(F.col("is_current") & F.col("_hit").isNotNull()).drop("_hit")
-            keep = flagged.where(~(F.col("is_current") & F.col("_hit").isNotNull())).drop("_hit")
-            seen = current.select(key, *seen_cols)
-            newer = incoming.join(seen, key, "left").where(
-                F.col(seen_cols[0]).isNull()
-                | (F.struct(*ARRIVAL_ORDER) > F.struct(*[F.col(c) for c in seen_cols]))
-            ).select(*columns, *ARRIVAL_ORDER)
-            events = current.select(
-                *columns, F.col("valid_from").alias("landed_at"), "file_name", "file_row"
-            ).unionByName(newer)
-            prior_seen = seen
-        versions = version_history(events, key, columns, keep_arrival=True)
-        latest = events.groupBy(key).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("_s"))
-        if prior_seen is not None:
-            latest = latest.join(prior_seen, key, "left").select(
-                key,
-                F.greatest(F.col("_s"), F.struct(*[F.col(c).alias(a) for c, a in zip(seen_cols, ARRIVAL_ORDER)])).alias("_s"),
-            )
-        merged = (
-            versions.join(latest, key, "left")
-            .select(
-                *columns, "valid_from", "valid_to", "is_current", "file_name", "file_row",
-                *[F.when(F.col("is_current"), F.col(f"_s.{a}")).alias(c) for c, a in zip(seen_cols, ARRIVAL_ORDER)],
-            )
-            .withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int"))
-        )
-        out = merged if keep is None else keep.unionByName(merged)
-        out = out.checkpoint(eager=True)
-        store.write_partition(out, layer, table, BUCKET)
-        return incoming.count()
-
-    return apply
+
+    def merge(rows: DataFrame) -> None:
+        rows = rows.select(*columns, *ARRIVAL_ORDER)
+        firsts = _merge_buckets(store, STATE, f"{table}_firsts", key, rows, lambda r: _one_arrival(r, key, F.min_by))
+        store.write_partition(total(firsts, [BUCKET]), STATE, f"{table}_totals", BUCKET)
+        totals = store.read(STATE, f"{table}_totals")
+        if totals is not None:
+            store.replace(add_up(totals), layer, table, check=False)
+
+    return merge
+
+
+# ------------------------------------------------------------------- totals
+def monthly_revenue(invoices: DataFrame, by: list[str]) -> DataFrame:
+    """Revenue and number of invoices per invoice month."""
+    return invoices.groupBy(*by, month_label(F.col("invoice_date")).alias("month")).agg(
+        money_sum(F.col("total")).alias("revenue"), F.count(F.lit(1)).alias("invoices")
+    )
+
+
+def add_monthly_revenue(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("month").agg(money_sum(F.col("revenue")).alias("revenue"), F.sum("invoices").alias("invoices"))
+
+
+def track_lines(lines: DataFrame, by: list[str]) -> DataFrame:
+    """Lines and units sold per track."""
+    return lines.groupBy(*by, "track_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+
+
+def add_track_lines(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("track_id").agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))

@@ -1,4 +1,4 @@
-"""Current-state upserts and version histories."""
+"""Version histories."""
 
 import datetime as dt
 
@@ -23,17 +23,6 @@ ROWS = [
 ]
 
 
-def test_latest_per_key_and_batchwise_upserts_agree(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    whole = history.latest_per_key(df, "id", ["id", "city"])
-    assert sorted(whole.collect()) == [(1, "Lisbon", _t(4)), (2, None, _t(3)), (3, "Cork", _t(3))]
-    current = None
-    for day in (1, 2, 3, 4):
-        batch = df.where(df.landed_at == _t(day))
-        current = history.upsert_latest(current, batch, "id", ["id", "city"]).checkpoint()
-    assert sorted(current.select("id", "city", "updated_at").collect()) == sorted(whole.collect())
-
-
 def test_version_history_keeps_returning_values(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     got = sorted(history.version_history(df, "id", ["id", "city"]).collect())
@@ -45,28 +34,3 @@ def test_version_history_keeps_returning_values(spark):
         (3, "Cork", _t(3), None, True),
         (3, "Dublin", _t(3), _t(3), False),
     ]
-
-
-def test_incremental_versions_with_replay_equal_the_full_history(spark):
-    from quaver.session import work_dir
-    from quaver.sources.tables import TableStore
-    from quaver.streaming import feeds
-
-    more = ROWS + [
-        (1, "Lisbon", "c/d.csv", 1, _t(5)),  # equal to the current version: not new
-        (2, "Porto", "c/d.csv", 2, _t(5)),
-        (2, None, "c/e.csv", 1, _t(6)),
-        (4, "Faro", "c/e.csv", 2, _t(6)),
-    ]
-    df = spark.createDataFrame(more, SCHEMA)
-    store = TableStore(spark, work_dir(spark, "test-versions"))
-    c = feeds.FeedConsumer(store, "versions")
-    apply = feeds.merge_versions(c, "silver", "versions", "id", ["id", "city"], buckets=3)
-    for day in (1, 2, 3, 4, 5, 6):
-        c.step(df, _t(day), apply)
-        if day == 4:
-            c.replay(df, _t(4), _t(3), apply)  # a replayed batch changes nothing
-    cols = ["id", "city", "valid_from", "valid_to", "is_current"]
-    got = sorted(store.read("silver", "versions").select(*cols).collect(), key=repr)
-    want = sorted(history.version_history(df, "id", ["id", "city"]).select(*cols).collect(), key=repr)
-    assert got == want

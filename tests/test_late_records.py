@@ -1,4 +1,4 @@
-"""Records that arrive in parts, settings that change between runs, and churn by hand."""
+"""Records that arrive in parts, and churn by hand."""
 
 import calendar
 import datetime as dt
@@ -8,7 +8,6 @@ from quaver import jobs
 from quaver.plans import pipeline, reports
 from quaver.session import work_dir
 from quaver.sources.tables import TableStore
-from quaver.streaming import feeds
 
 ARTIST = "artist_id bigint, name string, file_name string, file_row bigint, landed_at timestamp_ntz"
 
@@ -28,23 +27,6 @@ def test_second_part_of_a_file_is_loaded_and_a_rerun_adds_nothing(spark):
     assert sorted(r["artist_id"] for r in pipeline.bronze(store, "artist").collect()) == list(range(1, 12))
 
 
-def test_current_state_keeps_one_row_per_id_when_shuffle_partitions_change(spark):
-    schema = "id bigint, city string, file_name string, file_row bigint, landed_at timestamp_ntz"
-    store = TableStore(spark, work_dir(spark, "test-buckets"))
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        for year, partitions in ((2020, "4"), (2021, "7")):
-            spark.conf.set("spark.sql.shuffle.partitions", partitions)
-            at = dt.datetime(year, 1, 1)
-            feed = spark.createDataFrame([(i, f"{year}", f"{year}.csv", i, at) for i in range(20)], schema)
-            consumer = feeds.FeedConsumer(store, f"current-{year}")
-            consumer.run(feed, feeds.merge_latest(consumer, "silver", "current", "id", ["id", "city"]))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-    rows = store.read("silver", "current").collect()
-    assert sorted(r["id"] for r in rows) == list(range(20)) and {r["city"] for r in rows} == {"2021"}
-
-
 def _month_end(index):
     year, month = divmod(index, 12)
     return dt.date(year, month + 1, calendar.monthrange(year, month + 1)[1])
