@@ -8,9 +8,13 @@ as alike as the Jaccard index of their sets.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaver.llm.stored import store
+
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be by for from in is it of on or that the this to was what with "
@@ -93,6 +97,47 @@ def fingerprints_with_next(docs: DataFrame, id_column: str = "doc_id", text_colu
     )
 
 
+def find_alike(
+    docs: DataFrame, asks: Column, id_column: str = "doc_id", text_column: str = "text", least: float = 0.8
+) -> DataFrame:
+    """For each row that ``asks`` selects, all texts whose fingerprint is at least ``least`` like its own.
+
+    Sets are partitioned by length, so that a set meets only those of its own and the
+    two neighbouring lengths.  Two sets as alike as that share one of the first
+    n - ceil(least * n) + 1 signatures of the asking set in whatever order, so only its
+    rarest ones are looked up; the full Jaccard index then decides.
+
+    Returns ``id`` (of the asking row), ``alike_id`` (smallest id among the copies of a
+    found fingerprint), ``copies`` (their number) and ``likeness``; a row finds its own
+    fingerprint too.  Null texts and texts without letters find nothing and are not
+    found.  Rows that repeat an id count each.  The work grows with the number of
+    asking rows times the near copies that each of them has.
+    """
+    spark = docs.sparkSession
+    n = F.size("spots")
+    # Each length class ends at 1 / least times its beginning, or somewhat later.
+    length = F.floor(F.log(n) / log(1 / min(least, 0.9))).cast("int")
+    spots = fingerprint(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
+    sets = docs.select(F.col(id_column).alias("id"), F.coalesce(asks, F.lit(False)).alias("asks"), spots.alias("spots"))
+    sets = store(spark, sets.where(n > 0).select("*", F.xxhash64("spots").alias("class"), length.alias("length")), "fingerprints")
+    asking = store(spark, sets.where("asks").groupBy("class", "length").agg(F.any_value("spots").alias("spots")), "asking")
+
+    index = sets.select("class", "length", F.explode("spots").alias("spot"))
+    asked = asking.select("class", "length", n.alias("n"), F.explode("spots").alias("spot"))
+    common = index.join(asked.select("spot").distinct(), "spot").groupBy("spot").agg(F.count("*").alias("rows"))
+    rarest = asked.join(common, "spot").groupBy("class", "length", "n").agg(F.array_sort(F.collect_list(F.struct("rows", "spot"))).alias("spots"))
+    rarest = rarest.withColumn("spots", F.slice("spots", F.lit(1), (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int")))
+    near = F.explode(F.array(*[F.col("length") + d for d in (-1, 0, 1)]))
+    wanted = rarest.select(F.col("class").alias("asker"), "length", F.explode("spots.spot").alias("spot")).withColumn("length", near)
+    pairs = store(spark, index.join(store(spark, wanted, "wanted"), ["length", "spot"]).select("asker", "class").distinct(), "candidates")
+
+    found = sets.join(pairs.select("class").distinct(), "class", "left_semi")
+    found = found.groupBy("class").agg(F.any_value("spots").alias("spots"), F.min("id").alias("alike_id"), F.count("*").alias("copies"))
+    both = pairs.join(found, "class").join(asking.select(F.col("class").alias("asker"), F.col("spots").alias("own")), "asker")
+    alike = both.withColumn("likeness", likeness(F.col("own"), F.col("spots"))).where(F.col("likeness") >= least)
+    return sets.where("asks").select("id", F.col("class").alias("asker")).join(alike, "asker").select("id", "alike_id", "copies", "likeness")
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
     found = fingerprints_with_next(spark.read.parquet(f"{root}/documents.parquet"))

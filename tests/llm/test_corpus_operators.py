@@ -186,6 +186,22 @@ def test_fingerprints_of_texts_and_their_edits(docs, texts):
         assert found[3 * i]["near_next"] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8, 1.0])
+def test_search_of_fingerprints_equals_comparing_with_all(docs, texts, least):
+    spots = {r["id"]: frozenset(r["spots"]) for r in spot_signatures.fingerprints_with_next(docs).collect()}
+    copies = {}
+    for i, found in sorted(spots.items()):
+        copies.setdefault(found, []).append(i)
+    want = {
+        (i, ids[0], len(ids), round(len(own & other) / len(own | other), 9))
+        for i, own in spots.items() if i % 2 == 0
+        for other, ids in copies.items() if own and other and len(own & other) >= least * len(own | other)
+    }
+    found = spot_signatures.find_alike(docs, spot_signatures.F.expr("doc_id % 2 = 0"), least=least).collect()
+    assert len(found) == len(want) > 50
+    assert {(r["id"], r["alike_id"], r["copies"], round(r["likeness"], 9)) for r in found} == want
+
+
 def test_urls_rules_and_trust(spark):
     urls = ["http://WWW.Example.com/en/1?x", "https://m.example.com/en/", "http://a.net/fr/x#y", "http://b.net/de/", "nothing", None, "http://example.com", "http://c.org/"]
     html = [None, "", "<a href='http://b.net/de/'>", '<a href="https://a.net/fr/x">', "", "", "", "<p>"]
@@ -224,7 +240,7 @@ def test_empty_tables_give_empty_results(spark, none):
         near_duplicates.near_duplicates(none), near_duplicates.keep_one_of_each(none), contamination.find_passages(none, bench),
         contamination.without_passages(none, bench), mixing.mix_documents(none), sharding.shard_records(none)[0], sharding.with_shards(none),
         language.in_known_language(none), secret_scan.scan_documents(none, work_dir(spark, "test-ledger")),
-        spot_signatures.fingerprints_with_next(none), host_trust.judge_pages(pages), toxicity.score_toxicity(none, labels, toxicity.F.lit(True)),
+        spot_signatures.fingerprints_with_next(none), spot_signatures.find_alike(none, spot_signatures.F.lit(True)), host_trust.judge_pages(pages), toxicity.score_toxicity(none, labels, toxicity.F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
 
