@@ -89,13 +89,16 @@ def _unloaded(pending: DataFrame, ledger: DataFrame, store: TableStore, entity:
 
     A file is known by its name and landing time, so a new delivery under an old
     name loads.  Files of which the ledger holds exactly the pending records are
-    skipped as a whole; records are compared only for files that are known in part.
+    skipped as a whole; records are compared only for files that are known in part,
+    and nothing is compared if all files are new.
     """
     # Structs compare equal where both hold a null.
     file = F.struct("file_name", "landed_at").alias("_file")
     known = ledger.groupBy(file).agg(F.bit_xor("records_mark").alias("_known"))
     pending = pending.withColumn("_file", file)
     seen = pending.join(known.select("_file"), "_file", "left_semi").select("_file", "file_row").distinct()
+    if seen.isEmpty():
+        return pending.drop("_file")
     marks = seen.groupBy("_file").agg(_records_mark().alias("_mark")).join(known, "_file")
     complete = marks.where("_mark = _known").select("_file")
     partly = marks.where("_mark != _known").select("_file")
