@@ -7,27 +7,29 @@ weighs little either way.  A text's evidence is the difference of the two
 log-likelihoods, word by word: its mean over all words, and the highest of any
 word, so that a single insult in a long text shows.  A logistic curve, fitted on
 labelled texts that the models have not counted, turns both into a score.
+
+Texts are packed into chunks of a few megabytes, each with a list of its distinct
+words.  A chunk asks once for each gram of these words, so the evidence stays a
+table of exact grams that no process holds as a whole, however large the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaver.llm.grams import gram_codes, letters, word_positions
+from quaver.llm.grams import LETTER, gram_codes, letters, word_positions
 from quaver.llm.stored import store
-from quaver.llm.words import mix, slices
+from quaver.llm.words import hash_words, slices
 
 ORDER = 7
 DISCOUNT = 0.75
-#: The scoring table has 2^TABLE_BITS entries (16 MB), whatever the size of the corpus.
-TABLE_BITS = 22
+#: Bytes of text in a chunk (a longer text stands alone).
+CHUNK_BYTES = 1 << 24
 #: At most about this many labelled texts fit the logistic curve; the counts cover all others.
 CURVE_ROWS = 50_000
 
@@ -46,11 +48,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def gram_evidence(spark: SparkSession, labelled: DataFrame) -> DataFrame:
-    """``gram``, ``n`` and ``evidence`` (log-likelihood ratio, toxic over ordinary) of every gram of the labelled texts."""
+    """``gram`` and ``evidence`` (log-likelihood ratio, toxic over ordinary) of every gram of the labelled texts."""
     counts = labelled.select("text", "toxic").mapInArrow(_count_grams, "gram long, toxic int, n long")
     counts = store(spark, counts.groupBy("gram", "toxic").agg(F.sum("n").alias("n")), "grams")
     after, tail = F.shiftright("gram", 8), F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
-    seen = counts.groupBy("gram").agg(F.sum("n").alias("n"), *(F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)))
+    seen = counts.groupBy("gram").agg(*(F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)))
     seen = seen.withColumns({"context": after, "tail": tail, "short": F.shiftright(tail, 8)})
     contexts = counts.groupBy(after.alias("context")).agg(
         *(F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"all{c}") for c in (0, 1)),
@@ -65,47 +67,74 @@ def gram_evidence(spark: SparkSession, labelled: DataFrame) -> DataFrame:
         own = (F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"kinds{c}") * shared) / F.col(f"all{c}")
         return F.when(F.col(f"all{c}") > 0, own).otherwise(shared)
 
-    return known.select("gram", "n", F.log(likelihood(1) / likelihood(0)).alias("evidence"))
-
-
-def _slot(gram: np.ndarray) -> np.ndarray:
-    return (mix(gram) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return known.select("gram", F.log(likelihood(1) / likelihood(0)).cast("float").alias("evidence"))
 
 
-def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk: ids, number of words of each text, all words as places in ``words``, and the distinct words."""
     for batch in batches:
-        slot = _slot(batch["gram"].to_numpy().astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(slot), batch["n"], batch["evidence"]], names=["slot", "n", "evidence"])
-
-
-def _scoring_table(evidence: DataFrame) -> np.ndarray:
-    """Evidence by hash slot; where grams share a slot, the most frequent one counts."""
-    slots = evidence.mapInArrow(_fold, "slot long, n long, evidence double").groupBy("slot").agg(F.max_by("evidence", F.struct("n", "evidence")).cast("float").alias("evidence"))
-    found = slots.toArrow()
-    table = np.zeros(1 << TABLE_BITS, np.float32)
-    table[found["slot"].to_numpy()] = found["evidence"].to_numpy()
-    return table
-
-
-def _evidence(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Mean and highest difference of the log-likelihoods per word, and the number of words."""
+        for first, last in slices(batch["text"], CHUNK_BYTES, len(batch)):
+            part = batch.slice(first, last - first)
+            bodies, starts, ends, hashes, counts, seen = [], [], [], [], [], 0
+            for a, b in slices(part["text"], 1 << 20, len(part)):
+                text = part["text"].slice(a, b - a)
+                found = letters(text)
+                bodies.append(found.body)
+                starts.append(found.start + seen)
+                ends.append(found.end + seen)
+                hashes.append(hash_words(text, LETTER).hashes)
+                counts.append(np.diff(found.first).astype(np.int64))
+                seen += len(found.body)
+            _, one, place, n = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+            # Frequent words come first and bytes of the same weight stand together: the places compress well.
+            order = np.argsort(-n, kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            place, one = rank[place].view(np.uint8).reshape(-1, 4).T, one[order]
+            start, end = np.concatenate(starts)[one], np.concatenate(ends)[one]
+            size = end - start + 1
+            words = np.concatenate(bodies)[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            ids = pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part["id"])
+            blobs = [np.concatenate(counts), place, words]
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array([x.tobytes()], pa.binary()) for x in blobs)], names=["ids", "counts", "places", "words"])
+
+
+def _asked_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct grams of each chunk."""
     for batch in batches:
-        for start, end in slices(batch["text"]):
-            part = batch.slice(start, end - start)
-            found = letters(part["text"])
-            codes, at = gram_codes(found.body, ORDER), word_positions(found.body)
-            value = np.zeros(len(codes) + 1)
-            value[at + 1] = table.value[_slot(codes[at])]
-            total = np.cumsum(value)
-            word = total[found.end + 1] - total[found.start]
-            n = np.diff(found.first)
-            some = np.flatnonzero(n)
-            mean, peak = np.zeros(len(n)), np.zeros(len(n))
-            if len(some):
-                begins = found.first[:-1][some]
-                mean[some] = np.add.reduceat(word, begins) / n[some]
-                peak[some] = np.maximum.reduceat(word, begins)
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(mean), pa.array(peak), pa.array(n)], names=["id", "mean", "peak", "n_words"])
+        for chunk, words in zip(batch["chunk"].to_pylist(), batch["words"], strict=True):
+            gram = np.unique(gram_codes(np.frombuffer(words.as_buffer(), np.uint8), ORDER)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), chunk)), pa.array(gram)], names=["chunk", "gram"])
+
+
+def _weigh(packed: pa.Table, known: pa.Table) -> pa.Table:
+    """Mean and highest evidence per word, and the number of words, of the texts of one chunk."""
+    n, place, words = (np.frombuffer(packed[c][0].as_buffer(), kind) for c, kind in (("counts", np.int64), ("places", np.uint8), ("words", np.uint8)))
+    place = np.ascontiguousarray(place.reshape(4, -1).T).view(np.int32).ravel()
+    gram, evidence = known["gram"].to_numpy(), known["evidence"].to_numpy()
+    order = np.argsort(gram)
+    gram, evidence = np.append(gram[order], -1), np.append(evidence[order], 0.0)
+    asked = gram_codes(words, ORDER).astype(np.int64)
+    at = np.searchsorted(gram[:-1], asked)
+    value = np.where(gram[at] == asked, evidence[at], 0.0)
+    mean, peak = np.zeros(len(n)), np.zeros(len(n))
+    some = np.flatnonzero(n)
+    if len(some):
+        word = np.add.reduceat(value, np.append(0, np.flatnonzero(words == 0)[:-1] + 1))[place]
+        begins = (np.cumsum(n) - n)[some]
+        mean[some] = np.add.reduceat(word, begins) / n[some]
+        peak[some] = np.maximum.reduceat(word, begins)
+    return pa.table([packed["ids"].combine_chunks().flatten(), pa.array(mean), pa.array(peak), pa.array(n)], names=["id", "mean", "peak", "n_words"])
+
+
+def text_evidence(spark: SparkSession, texts: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``id``, ``mean``, ``peak`` and ``n_words`` of every text, from the ``evidence`` of each ``gram``."""
+    kind = texts.schema["id"].dataType.simpleString()
+    packed = texts.mapInArrow(_pack, f"ids array<{kind}>, counts binary, places binary, words binary")
+    packed = store(spark, packed.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    asked = packed.select("chunk", "words").mapInArrow(_asked_grams, "chunk long, gram long")
+    known = asked.join(evidence.select("gram", "evidence"), "gram").select("chunk", "gram", "evidence")
+    return packed.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_weigh, f"id {kind}, mean double, peak double, n_words long")
 
 
 def _terms(mean, peak, n_words, log1p) -> list:
@@ -146,10 +175,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: F.Column, id_colum
     marks = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int")).where(learn & F.col("id").isNotNull() & F.col("toxic").isin(0, 1)).distinct()
     counted = F.pmod(F.xxhash64("id"), F.lit(4)) != 0
     labelled = texts.where(learn & counted).join(marks.where(counted), "id").select("text", "toxic")
-    table = spark.sparkContext.broadcast(_scoring_table(gram_evidence(spark, labelled)))
-    kind = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(partial(_evidence, table=table), f"id {kind}, mean double, peak double, n_words long")
-    found = store(spark, found, "evidence")
+    found = store(spark, text_evidence(spark, texts, gram_evidence(spark, labelled)), "evidence")
 
     fresh = marks.where(~counted)
     share = min(1.0, CURVE_ROWS / max(1, fresh.count()))

@@ -232,6 +232,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(a == b for a, b in held) / len(held) > 0.95 and len(found) == 402
 
 
+def test_evidence_of_a_word_is_that_of_its_own_grams(spark):
+    # Insults stand for toxic text.  The made-up word shares no gram with them, but one of its grams begins with the same 22 bits when hashed.
+    labelled = spark.createDataFrame([("idiot trash moron", 1), ("river stone", 0), ("trash river", 0)], "text string, toxic int")
+    evidence = toxicity.gram_evidence(spark, labelled)
+    of = {r["gram"]: r["evidence"] for r in evidence.collect()}
+    made = ["idiot", "Trash river, new moron", "xsihvasvvz", "", None, "river idiot river"]
+    found = {r["id"]: r for r in toxicity.text_evidence(spark, spark.createDataFrame(list(enumerate(made)), "id long, text string"), evidence).collect()}
+    for i, text in enumerate(made):
+        words = re.findall("[a-z]+", (text or "").lower())
+        sums = [sum(of.get(int.from_bytes((w + "\0").encode()[max(0, k - 6) : k + 1]), 0.0) for k in range(len(w) + 1)) for w in words] or [0.0]
+        assert (found[i]["n_words"], found[i]["mean"], found[i]["peak"]) == (len(words), pytest.approx(sum(sums) / len(sums)), pytest.approx(max(sums)))
+    assert found[0]["peak"] > 0 and found[2]["peak"] == 0
+
+
 def test_empty_tables_give_empty_results(spark, none):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     bench = spark.createDataFrame([], "item_id long, text string")
