@@ -5,6 +5,11 @@ ranges decide which languages are candidates for a word at all.  Viterbi's
 algorithm then finds the best labelling of a text's words, where each change of
 language costs a fixed penalty: single odd words stay with their surroundings,
 and passages in another language become spans of their own.
+
+"Unknown" competes as a state of its own.  It reads a word as the letters of a
+learned language in random order: words of a learned language fit that language
+better, words of others do not.  Of scripts that no language was learned for it
+is the only candidate.
 """
 
 from __future__ import annotations
@@ -27,46 +32,74 @@ ORDER = 3
 SLOTS = 1 << 16
 #: What a change of language costs, and the most that one word can say against a language.
 SWITCH, WORD_LIMIT = 12.0, 6.0
+#: The name of the unknown state, and what a text's first word costs in it: one odd word alone is no unknown language.
+UNKNOWN, UNKNOWN_START = "und", 3.0
 #: A language is a candidate for a script that at least this share of its words uses.
 SCRIPT_SHARE = 0.01
 
 #: First code point of each range, and its script.
 SCRIPTS = [
-    (0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"),
-    (0x0600, "Arabic"), (0x0900, "Devanagari"), (0x0980, "other Indic"), (0x0E00, "Thai"), (0x0E80, "other"),
-    (0x1100, "Hangul"), (0x1200, "other"), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, "other"),
-    (0x3040, "Kana"), (0x3100, "other"), (0x3400, "Han"), (0xA000, "other"), (0xAC00, "Hangul"), (0xD800, "other"),
+    (0x0000, "Latin"), (0x0080, "symbols"), (0x00C0, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"),
+    (0x0590, "Hebrew"), (0x0600, "Arabic"), (0x0900, "Devanagari"), (0x0980, "other Indic"), (0x0E00, "Thai"), (0x0E80, "other"),
+    (0x1100, "Hangul"), (0x1200, "other"), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, "symbols"), (0x2C00, "other"),
+    (0x2E00, "symbols"), (0x2E80, "Han"), (0x2FF0, "symbols"), (0x3040, "Kana"), (0x3100, "other"), (0x3400, "Han"), (0xA000, "other"),
+    (0xAC00, "Hangul"), (0xD800, "symbols"), (0xF900, "Han"), (0xFB00, "other"), (0xFE00, "symbols"), (0xFE70, "Arabic"), (0xFEFF, "symbols"),
+    (0xFF21, "Latin"), (0xFF5B, "symbols"), (0xFF66, "Kana"), (0xFFA0, "Hangul"), (0xFFE0, "symbols"), (0x10000, "other"),
+    (0x1F000, "symbols"), (0x20000, "Han"), (0xE0000, "symbols"),
 ]
 _NAMES = sorted({name for _, name in SCRIPTS})
 _STARTS = np.array([start for start, _ in SCRIPTS])
 _SCRIPT = np.array([_NAMES.index(name) for _, name in SCRIPTS])
+_SYMBOLS = _NAMES.index("symbols")
+#: Kind of each byte: between words, ASCII, inside a character, at the start of one.
+_KIND = np.select([np.arange(256) == 0, np.arange(256) < 0x80, np.arange(256) < 0xC0], [0, 1, 2], 3)
+#: Where the counts of a language lie: trigrams, scripts, kinds of three bytes in a row, bytes.
+_SCRIPTS_AT, _KINDS_AT, _BYTES_AT, _COUNTS = np.cumsum([SLOTS, len(_NAMES), 64, 256])
 
 
 class Model(NamedTuple):
+    """Scores of the trigrams and candidates for the scripts, by language; the last column is the unknown state."""
+
     languages: list[str]
     score: np.ndarray
     uses: np.ndarray
 
 
-def word_scripts(found: Letters) -> np.ndarray:
-    """Script of each word's first character, from its UTF-8 bytes."""
-    b = found.body.astype(np.int64)
-    b = np.concatenate([b, np.zeros(4, np.int64)])
-    a = found.start
-    lead = b[a]
-    two = ((lead & 0x1F) << 6) | (b[a + 1] & 0x3F)
-    three = ((lead & 0x0F) << 12) | ((b[a + 1] & 0x3F) << 6) | (b[a + 2] & 0x3F)
-    point = np.select([lead < 0x80, lead < 0xE0, lead < 0xF0], [lead, two, three], 0xFFFF)
+def _scripts_at(body: np.ndarray, a: np.ndarray) -> np.ndarray:
+    """Script of the characters that begin at the places ``a`` of UTF-8 bytes."""
+    lead, *rest = (body[np.minimum(a + i, len(body) - 1)].astype(np.int64) for i in range(4))
+    b, c, d = (x & 0x3F for x in rest)
+    points = [lead, ((lead & 0x1F) << 6) | b, ((lead & 0x0F) << 12) | (b << 6) | c]
+    point = np.select([lead < 0x80, lead < 0xE0, lead < 0xF0], points, ((lead & 0x07) << 18) | (b << 12) | (c << 6) | d)
     return _SCRIPT[np.searchsorted(_STARTS, point, "right") - 1]
 
 
+def word_scripts(found: Letters) -> np.ndarray:
+    """Script of each word's first character that is no symbol."""
+    script = _scripts_at(found.body, found.start)
+    odd = np.flatnonzero(script == _SYMBOLS)
+    size = (found.end - found.start)[odd]
+    at = np.repeat(found.start[odd] - np.cumsum(size) + size, size) + np.arange(size.sum())
+    word = np.repeat(odd, size)
+    begins = _KIND[found.body[at]] != 2
+    at, word = at[begins], word[begins]
+    inner = _scripts_at(found.body, at)
+    word, place = np.unique(word[inner != _SYMBOLS], return_index=True)
+    script[word] = inner[inner != _SYMBOLS][place]
+    return script
+
+
+def _slot(gram: np.ndarray) -> np.ndarray:
+    return (mix(gram) >> np.uint64(48)).astype(np.int64)
+
+
 def _slots(found: Letters) -> tuple[np.ndarray, np.ndarray]:
     at = word_positions(found.body)
-    return at, (mix(gram_codes(found.body, ORDER)[at]) >> np.uint64(48)).astype(np.int64)
+    return at, _slot(gram_codes(found.body, ORDER)[at])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigrams and scripts of each language; a script counts in the slots behind those of the trigrams."""
+    """What ``learn_languages`` counts of each language, in slots one behind the other."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for start, end in slices(batch["text"]):
@@ -74,33 +107,53 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             langs = part["lang"].to_pylist()
             for lang in set(langs):
                 found = letters(part["text"].filter(pa.array([x == lang for x in langs])))
-                total = counts.setdefault(lang, np.zeros(SLOTS + len(_NAMES), np.int64))
-                total[:SLOTS] += np.bincount(_slots(found)[1], minlength=SLOTS)
-                total[SLOTS:] += np.bincount(word_scripts(found), minlength=len(_NAMES))
+                total = counts.setdefault(lang, np.zeros(_COUNTS, np.int64))
+                at, slot = _slots(found)
+                gram = gram_codes(found.body, ORDER)[at].astype(np.int64)
+                kinds = _KIND[gram >> 16] * 16 + _KIND[gram >> 8 & 255] * 4 + _KIND[gram & 255]
+                total[:_SCRIPTS_AT] += np.bincount(slot, minlength=SLOTS)
+                total[_SCRIPTS_AT:_KINDS_AT] += np.bincount(word_scripts(found), minlength=len(_NAMES))
+                total[_KINDS_AT:_BYTES_AT] += np.bincount(kinds, minlength=64)
+                total[_BYTES_AT:] += np.bincount(gram & 255, minlength=256)
     for lang, total in counts.items():
         slot = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slot)), pa.array(slot), pa.array(total[slot])], names=["lang", "slot", "n"])
 
 
+def _shuffled(kinds: np.ndarray, each: np.ndarray) -> np.ndarray:
+    """Trigrams to expect, by slot, if every byte of a language stood at random among those of its kind."""
+    share = each / np.maximum(1, np.bincount(_KIND, each, minlength=4))[_KIND]
+    used = np.flatnonzero(each)
+    a, b, c = (x.ravel() for x in np.meshgrid(used, used, used, indexing="ij"))
+    n = kinds[_KIND[a] * 16 + _KIND[b] * 4 + _KIND[c]] * share[a] * share[b] * share[c]
+    return np.bincount(_slot((a << 16 | b << 8 | c).astype(np.uint64)), n, minlength=SLOTS)
+
+
 def learn_languages(labelled: DataFrame) -> Model:
     """Model from all rows of ``text`` and ``lang``; its size depends on the number of languages only."""
     counts = labelled.where("text is not null and lang is not null").select("text", "lang")
     counts = counts.mapInArrow(_count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     lang = counts["lang"].to_pylist()
     languages = sorted(set(lang))
-    table = np.zeros((len(languages), SLOTS + len(_NAMES)))
+    table = np.zeros((len(languages), _COUNTS))
     table[[languages.index(x) for x in lang] if len(languages) < 2 else np.searchsorted(languages, lang), counts["slot"].to_numpy()] = counts["n"].to_numpy()
-    grams, scripts = table[:, :SLOTS] + 0.5, table[:, SLOTS:]
-    score = np.log(grams / grams.sum(1, keepdims=True)).T.astype(np.float32)
+    grams, scripts = table[:, :_SCRIPTS_AT] + 0.5, table[:, _SCRIPTS_AT:_KINDS_AT]
+    total = grams.sum(1, keepdims=True)
+    unknown = np.full(SLOTS, -np.inf)
+    for row, n in zip(table, total, strict=True):
+        unknown = np.maximum(unknown, np.log((_shuffled(row[_KINDS_AT:_BYTES_AT], row[_BYTES_AT:]) + 0.5) / n))
+    score = np.vstack([np.log(grams / total), unknown]).T.astype(np.float32)
     uses = (scripts >= SCRIPT_SHARE * np.maximum(1, scripts.sum(1, keepdims=True))) & (scripts > 0)
+    uses = np.vstack([uses, np.ones(len(_NAMES), bool)])
+    uses[:, _SYMBOLS] = False
     return Model(languages, np.ascontiguousarray(score), uses.T)
 
 
 def word_scores(found: Letters, model: Model) -> np.ndarray:
-    """Per word and language the log-likelihood below that of the best language, limited to WORD_LIMIT."""
+    """Per word and state the log-likelihood below that of the best state, limited to WORD_LIMIT; 0 for mere symbols."""
     at, slot = _slots(found)
     if not len(found.start):
-        return np.zeros((0, len(model.languages)), np.float32)
+        return np.zeros((0, len(model.languages) + 1), np.float32)
     total = np.add.reduceat(model.score[slot], np.searchsorted(at, found.start), axis=0)
     candidate = model.uses[word_scripts(found)]
     known = candidate.any(axis=1)
@@ -141,7 +194,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) ->
 
 
 def _label(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    languages = model.value.languages
+    languages = [*model.value.languages, UNKNOWN]
     for batch in batches:
         for start, end in slices(batch["text"], 1 << 24):
             part = batch.slice(start, end - start)
@@ -153,6 +206,7 @@ def _label(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.R
                 firsts.append(found.first[1:] + seen)
                 seen += len(found.start)
             scores, size, first = np.concatenate(scores), np.concatenate(sizes), np.concatenate(firsts)
+            scores[first[:-1][np.diff(first) > 0], -1] -= UNKNOWN_START
             path = best_path(scores, first)
             text = np.repeat(np.arange(len(part)), np.diff(first))
             held = np.bincount(text * len(languages) + path, size, minlength=len(part) * len(languages)).reshape(len(part), -1)
@@ -173,7 +227,8 @@ def label_languages(docs: DataFrame, model: Model, id_column: str = "doc_id", te
     """``id``, ``lang_pred``, ``score`` and ``spans`` for every row of ``docs``.
 
     ``spans`` lists language, first and last word of each stretch; ``lang_pred``
-    is the language with the most letters, ``score`` its share of them.  Null
+    is the language with the most letters, ``score`` its share of them.  Both name
+    ``und`` where the words belong to no learned language.  Null
     texts, texts without letters, and all texts if nothing was learned, are
     ``und`` with score 0 and no spans.  Other columns are not read.
     """
@@ -202,12 +257,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def in_known_language(docs: DataFrame, least: float = 0.25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` of which one language holds at least the share ``least``, with all their columns.
 
-    The languages are learned from the column ``lang`` of the same rows; if no row
+    Rows of which the largest part is in no learned language go as well.  The
+    languages are learned from the column ``lang`` of the same rows; if no row
     has one, only texts without letters go.  Rows that share an id go together.
     """
     model = learn_languages(docs.select(F.col(text_column).cast("string").alias("text"), F.col("lang").cast("string")))
     if not model.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
     found = label_languages(docs, model, id_column, text_column)
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < least)).select(F.col("id").alias("_rejected")).distinct()
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least)).select(F.col("id").alias("_rejected")).distinct()
     return docs.join(store(docs.sparkSession, rejected, "rejected"), docs[id_column] == F.col("_rejected"), "left_anti")

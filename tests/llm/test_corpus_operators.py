@@ -150,6 +150,23 @@ def test_languages_of_mixed_text(spark):
     assert [found[i]["lang_pred"] for i in range(2, 7)] == ["de", "ru", "und", "und", "und"]
 
 
+def test_documents_in_unlearned_languages_go(spark):
+    known = [
+        ("the old house stands behind the garden and the children play there in the morning", "en"),
+        ("we walked along the river until the evening and then took the last train home", "en"),
+        ("das alte haus steht hinter dem garten und die kinder spielen dort am morgen", "de"),
+        ("wir gingen am fluss entlang bis zum abend und nahmen dann den letzten zug nach hause", "de"),
+        ("the children took the train along the river", None), ("“Home” — the last house ☺ ☺ ☺ ☺ ☺", None), ("train", None),
+    ]
+    unknown = [
+        "vanha talo on puutarhan takana ja lapset leikkivät siellä aamulla", "старый дом стоит за садом и дети играют там утром", "дом", "«дом»",
+        "老房子在花园后面孩子们早上在那里玩", "the house: старый дом стоит за садом и дети играют там утром",
+    ]
+    rows = [(i, *row) for i, row in enumerate([*known, *((text, None) for text in unknown)])]
+    found = language.in_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(len(known)))
+
+
 def test_best_path_equals_trying_every_labelling():
     rng = np.random.default_rng(1)
     scores, first = rng.normal(size=(12, 3)).astype(np.float32) * 3, np.array([0, 5, 5, 12])
