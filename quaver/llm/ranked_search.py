@@ -3,10 +3,10 @@
 A text's score sums, over the query's terms, the term's weight (rare terms count
 more) times its impact, which grows with its occurrences and falls with the text's
 length.  The index keeps one small sketch for each text: its terms are hashed to
-coordinates, twice, and each coordinate holds the highest occurrence count that fell
-on it.  For a given text the impact rises with that count, so the lower of a term's
-two coordinates bounds its impact from above, and a batch of queries gets bounds for
-all texts from a few table lookups.
+coordinates by a few hash functions, and each coordinate holds the highest occurrence
+count that fell on it.  For a given text the impact rises with that count, so the lowest
+of a term's coordinates bounds its impact from above, and a batch of queries gets bounds
+for all texts from a few table lookups.
 
 Texts are then scored exactly in the order of their bounds.  The first ones set each
 query's threshold, the k-th best score so far; after them only texts whose bound
@@ -17,7 +17,7 @@ scoring every text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from quaver.llm.stored import store
 from quaver.llm.words import ALPHANUMERIC, Words, hash_words, mix, owners, slices
 
-#: Coordinates in each half of a sketch, per distinct term of the text (rounded up to a power of two).
-WIDTH = 4
+#: Hash functions, and each one's coordinates per distinct term of the text (rounded up to a power of two).
+HASHES, WIDTH = 3, 4
 #: Occurrences in a sketch; the highest number stands for itself and all above.
 MOST = 255
 #: Bytes of query texts that are searched for in one pass.
@@ -64,10 +64,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "sketch"])
 
 
-def _places(terms: np.ndarray, width: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The two coordinates of each term in a sketch of two halves of the given width."""
-    scrambled, mask = mix(terms), np.asarray(width, np.uint64) - np.uint64(1)
-    return (scrambled & mask).astype(np.int64), ((scrambled >> np.uint64(32)) & mask).astype(np.int64) + width
+def _places(terms: np.ndarray, width: np.ndarray | int) -> Iterator[np.ndarray]:
+    """The coordinate of each term by each hash function; every function has ``width`` coordinates of its own."""
+    scrambled = terms
+    for i in range(HASHES):
+        scrambled = mix(scrambled + np.uint64(1))
+        yield (scrambled & (np.asarray(width, np.uint64) - np.uint64(1))).astype(np.int64) + i * width
 
 
 def _sketches(words: Words) -> list[bytes]:
@@ -81,14 +83,14 @@ def _sketches(words: Words) -> list[bytes]:
     term, owner = term[at], owner[at]
     distinct = np.bincount(owner, minlength=len(words.counts))
     width = np.where(distinct > 0, 1 << np.ceil(np.log2(np.maximum(distinct * WIDTH, 2))).astype(np.int64), 0)
-    ends = np.cumsum(2 * width)
+    ends = np.cumsum(HASHES * width)
     table = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint8)
     # Where terms share a coordinate the last one written, the most frequent one, stays.
     rising = np.argsort(count, kind="stable")
     term, owner, count = term[rising], owner[rising], count[rising]
     for place in _places(term, width[owner]):
-        table[(ends - 2 * width)[owner] + place] = count
-    return [table[a:b].tobytes() for a, b in zip(ends - 2 * width, ends, strict=True)]
+        table[(ends - HASHES * width)[owner] + place] = count
+    return [table[a:b].tobytes() for a, b in zip(ends - HASHES * width, ends, strict=True)]
 
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -153,16 +155,24 @@ def _scores(counts: np.ndarray, n: np.ndarray, queries: Queries, corpus: Corpus)
     return impact.astype(float) @ queries.weights
 
 
-def _best(ids: pa.Array, scores: np.ndarray, queries: Queries, k: int, least: np.ndarray) -> pa.RecordBatch:
-    """The positive scores that can be among the k highest of a query.
+def _best(found: Iterator[tuple[pa.Array, np.ndarray]], queries: Queries, k: int, least: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Of ids and their scores the positive ones that can be among the k highest of a query.
 
     ``least`` holds, and is raised to, the k-th highest score of each query that the task has met.
     """
-    if len(scores) >= k:
-        np.maximum(least, np.partition(scores, len(scores) - k, axis=0)[len(scores) - k], out=least)
-    text, query = np.nonzero((scores > 0) & (scores >= least))
-    columns = [pa.array(queries.numbers[query]), ids.take(pa.array(text)), pa.array(scores[text, query].astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, names=["number", "id", "score"])
+    ids, asked, reached = [], [], []
+    for some, scores in found:
+        if len(scores) >= k:
+            np.maximum(least, np.partition(scores, len(scores) - k, axis=0)[len(scores) - k], out=least)
+        text, query = np.nonzero((scores > 0) & (scores >= least))
+        ids.append(some.take(pa.array(text)))
+        asked.append(query)
+        reached.append(scores[text, query])
+    query, score = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (asked, reached))
+    kept = np.flatnonzero(score >= least[query])
+    if len(kept):
+        texts = pa.chunked_array(ids).take(pa.array(kept)).combine_chunks()
+        yield pa.RecordBatch.from_arrays([pa.array(queries.numbers[query[kept]]), texts, pa.array(score[kept].astype(np.int64))], names=["number", "id", "score"])
 
 
 def _bounds(batch: pa.RecordBatch, queries: Queries, corpus: Corpus) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -172,12 +182,12 @@ def _bounds(batch: pa.RecordBatch, queries: Queries, corpus: Corpus) -> Iterator
     at = np.frombuffer(data[1], np.int32)[batch["sketch"].offset :]
     table = np.frombuffer(data[2], np.uint8) if data[2] is not None else np.empty(0, np.uint8)
     for width in np.unique(size[size > 0]).tolist():
-        first, second = _places(queries.terms, width // 2)
+        places = list(_places(queries.terms, width // HASHES))
         same, step = np.flatnonzero(size == width), max(1, TABLE // max(width, len(queries.terms)))
         for i in range(0, len(same), step):
             rows = same[i : i + step]
             sketch = table[at[rows][:, None] + np.arange(width)]
-            counts = np.minimum(sketch[:, first], sketch[:, second]).astype(np.int64)
+            counts = reduce(np.minimum, (sketch[:, p] for p in places)).astype(np.int64)
             # The highest impact is that of endless occurrences.
             counts[counts == MOST] = 1 << 32
             yield rows, _scores(counts, n[rows], queries, corpus)
@@ -187,8 +197,8 @@ def _highest_bounds(batches: Iterator[pa.RecordBatch], queries: Broadcast, corpu
     """The texts with the k highest bounds of each query."""
     least = np.zeros(len(queries.value.numbers))
     for batch in batches:
-        for rows, bounds in _bounds(batch, queries.value, corpus):
-            yield _best(batch["id"].take(pa.array(rows)), bounds, queries.value, k, least)
+        found = ((batch["id"].take(pa.array(rows)), bounds) for rows, bounds in _bounds(batch, queries.value, corpus))
+        yield from _best(found, queries.value, k, least)
 
 
 def _reaching(batches: Iterator[pa.RecordBatch], queries: Broadcast, corpus: Corpus, thresholds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -204,8 +214,9 @@ def _score_texts(batches: Iterator[pa.RecordBatch], queries: Broadcast, corpus:
     for batch in batches:
         for start, end in slices(batch["text"]):
             ids = batch["id"].slice(start, end - start)
-            for row, n, counts in _occurrences(batch["text"].slice(start, end - start), queries.value.terms):
-                yield _best(ids.slice(row, len(n)), _scores(counts, n, queries.value, corpus), queries.value, k, least)
+            counted = _occurrences(batch["text"].slice(start, end - start), queries.value.terms)
+            found = ((ids.slice(row, len(n)), _scores(counts, n, queries.value, corpus)) for row, n, counts in counted)
+            yield from _best(found, queries.value, k, least)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
