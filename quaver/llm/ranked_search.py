@@ -169,6 +169,10 @@ def _best(found: Iterator[tuple[pa.Array, np.ndarray]], queries: Queries, k: int
         asked.append(query)
         reached.append(scores[text, query])
     query, score = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (asked, reached))
+    order = np.lexsort((-score, query))
+    first, last = np.searchsorted(query[order], [np.arange(len(least)), np.arange(1, len(least) + 1)])
+    full = np.flatnonzero(last - first >= k)
+    least[full] = np.maximum(least[full], score[order[first[full] + k - 1]])
     kept = np.flatnonzero(score >= least[query])
     if len(kept):
         texts = pa.chunked_array(ids).take(pa.array(kept)).combine_chunks()
