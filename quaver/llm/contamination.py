@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaver.llm.stored import store
+from quaver.llm.rows import KEY, with_keys, without_rows
 from quaver.llm.words import ALPHANUMERIC, Words, hash_words, mix, slices
 
 WINDOW = 10
@@ -199,7 +199,6 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no passage of ten words or more of the benchmark, with all their columns."""
-    found = find_passages(docs, benchmark, id_column, text_column)
+    keyed = with_keys(docs, id_column, text_column)
     long = F.exists("spans", lambda s: s["last"] - s["first"] + 1 >= WINDOW)
-    hits = found.where(long).select(F.col("id").alias("_hit")).distinct()
-    return docs.join(store(docs.sparkSession, hits, "hits"), docs[id_column] == F.col("_hit"), "left_anti")
+    return without_rows(keyed, find_passages(keyed, benchmark, KEY, text_column).where(long))

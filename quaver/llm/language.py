@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaver.llm.grams import Letters, gram_codes, letters, word_positions
-from quaver.llm.stored import store
+from quaver.llm.rows import KEY, with_keys, without_rows
 from quaver.llm.words import mix, slices
 
 ORDER = 3
+#: Bytes of text labelled at once.
+CHUNK_BYTES = 1 << 22
 SLOTS = 1 << 16
 #: What a change of language costs, and the most that one word can say against a language.
 SWITCH, WORD_LIMIT = 12.0, 6.0
@@ -195,11 +197,12 @@ def best_path(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) ->
 
 def _label(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     languages = [*model.value.languages, UNKNOWN]
+    names = pa.array(languages, pa.string())
     for batch in batches:
-        for start, end in slices(batch["text"], 1 << 24):
+        for start, end in slices(batch["text"], CHUNK_BYTES):
             part = batch.slice(start, end - start)
             scores, sizes, firsts, seen = [], [], [np.zeros(1, np.int64)], 0
-            for a, b in slices(part["text"], 1 << 20):
+            for a, b in slices(part["text"], 1 << 19):
                 found = letters(part["text"].slice(a, b - a))
                 scores.append(word_scores(found, model.value))
                 sizes.append(found.end - found.start)
@@ -212,23 +215,28 @@ def _label(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.R
             held = np.bincount(text * len(languages) + path, size, minlength=len(part) * len(languages)).reshape(len(part), -1)
             best = held.argmax(axis=1)
             share = held.max(axis=1) / np.maximum(1, held.sum(axis=1))
+            fit = np.zeros((len(part), len(languages) - 1), np.float32)
+            some = np.flatnonzero(np.diff(first))
+            if len(some):
+                fit[some] = np.add.reduceat(scores[:, :-1], first[:-1][some], axis=0)
+            nearest = names.take(pa.array(np.where(best < len(languages) - 1, best, fit.argmax(axis=1))))
             new = np.ones(len(path), bool)
             new[1:] = (path[1:] != path[:-1]) | (text[1:] != text[:-1])
             opens = np.flatnonzero(new)
             closes = np.append(opens[1:], len(path))[: len(opens)] - 1
-            names = pa.array(languages, pa.string())
             base = first[:-1][text[opens]]
             spans = pa.StructArray.from_arrays([names.take(pa.array(path[opens])), pa.array(opens - base), pa.array(closes - base)], names=["lang", "first", "last"])
             spans = pa.ListArray.from_arrays(np.searchsorted(opens, first).astype(np.int32), spans)
-            yield pa.RecordBatch.from_arrays([part["id"], part["lettered"], names.take(pa.array(best)), pa.array(share), spans], names=["id", "lettered", "lang", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([part["id"], part["lettered"], names.take(pa.array(best)), nearest, pa.array(share), spans], names=["id", "lettered", "lang", "nearest", "score", "spans"])
 
 
 def label_languages(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``lang_pred``, ``score`` and ``spans`` for every row of ``docs``.
+    """``id``, ``lang_pred``, ``nearest``, ``score`` and ``spans`` for every row of ``docs``.
 
     ``spans`` lists language, first and last word of each stretch; ``lang_pred``
     is the language with the most letters, ``score`` its share of them.  Both name
-    ``und`` where the words belong to no learned language.  Null
+    ``und`` where the words belong to no learned language; ``nearest`` is then the
+    learned one that fits them best, and otherwise the same as ``lang_pred``.  Null
     texts, texts without letters, and all texts if nothing was learned, are
     ``und`` with score 0 and no spans.  Other columns are not read.
     """
@@ -236,11 +244,11 @@ def label_languages(docs: DataFrame, model: Model, id_column: str = "doc_id", te
     texts = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     kind, spans = texts.schema["id"].dataType.simpleString(), "array<struct<lang:string,first:long,last:long>>"
     if not model.languages:
-        return texts.select("id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.array().cast(spans).alias("spans"))
+        return texts.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(UNKNOWN).alias("nearest"), F.lit(0.0).alias("score"), F.array().cast(spans).alias("spans"))
     known = docs.sparkSession.sparkContext.broadcast(model)
-    found = texts.mapInArrow(partial(_label, model=known), f"id {kind}, lettered boolean, lang string, score double, spans {spans}")
+    found = texts.mapInArrow(partial(_label, model=known), f"id {kind}, lettered boolean, lang string, nearest string, score double, spans {spans}")
     return found.select(
-        "id", F.when(F.col("lettered"), F.col("lang")).otherwise("und").alias("lang_pred"),
+        "id", *(F.when(F.col("lettered"), F.col(c)).otherwise(UNKNOWN).alias(n) for c, n in (("lang", "lang_pred"), ("nearest", "nearest"))),
         F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"), F.when(F.col("lettered"), F.col("spans")).otherwise(F.array().cast(spans)).alias("spans"),
     )
 
@@ -251,7 +259,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
     found = label_languages(docs, learn_languages(docs.where(part != 0)))
     held_out = F.pmod(F.crc32(F.col("id").cast("string")), F.lit(5)) == 0
-    return found.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "lang_pred", "score", "spans")
+    return found.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), "score", "spans")
 
 
 def in_known_language(docs: DataFrame, least: float = 0.25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -259,11 +267,11 @@ def in_known_language(docs: DataFrame, least: float = 0.25, id_column: str = "do
 
     Rows of which the largest part is in no learned language go as well.  The
     languages are learned from the column ``lang`` of the same rows; if no row
-    has one, only texts without letters go.  Rows that share an id go together.
+    has one, only texts without letters go.
     """
     model = learn_languages(docs.select(F.col(text_column).cast("string").alias("text"), F.col("lang").cast("string")))
     if not model.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
-    found = label_languages(docs, model, id_column, text_column)
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least)).select(F.col("id").alias("_rejected")).distinct()
-    return docs.join(store(docs.sparkSession, rejected, "rejected"), docs[id_column] == F.col("_rejected"), "left_anti")
+    keyed = with_keys(docs, id_column, text_column)
+    found = label_languages(keyed, model, KEY, text_column)
+    return without_rows(keyed, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least)))

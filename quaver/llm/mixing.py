@@ -71,11 +71,12 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     cuts = cuts.join(at.select("from", F.col("span").alias("cut"), "before"), F.col("source").eqNullSafe(F.col("from")), "left").drop("from")
     cuts = store(spark, cuts.withColumnRenamed("source", "from"), "cuts")
 
+    # Copies of the document in which the budget ends share what is left of it.
     edge = sizes.withColumn("span", span).join(cuts, F.col("source").eqNullSafe(F.col("from"))).where("span = cut")
     order = Window.partitionBy("source").orderBy(_key(seed), "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     inner = F.coalesce(F.sum("size").over(order), F.lit(0)) + F.col("before")
     part = F.greatest(F.lit(0), F.least("size", F.col("rest") - inner))
-    edge = edge.select("source", "id", "size", part.alias("part")).groupBy("source", "id", "size").agg(F.max("part").alias("part"))
+    edge = edge.select("source", "id", "size", part.alias("part")).groupBy("source", "id", "size").agg(F.floor(F.avg("part")).alias("part"))
     edge = edge.select(F.col("source").alias("edge_source"), F.col("id").alias("edge_id"), F.col("size").alias("edge_size"), "part")
     return cuts, store(spark, edge, "edges")
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaver.llm.components import UnionFind, components
+from quaver.llm.rows import KEY, with_keys, without_rows
 from quaver.llm.stored import store
 from quaver.llm.superminhash import band_keys, signatures
 from quaver.llm.words import hash_words, mix, shingle_sets, slices
@@ -214,7 +215,12 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays, with all its columns."""
-    found = near_duplicates(docs, id_column, text_column)
-    copies = found.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("_copy")).distinct()
-    return docs.join(store(docs.sparkSession, copies, "copies"), docs[id_column] == F.col("_copy"), "left_anti")
+    """One row of each group of near copies, the one with the smallest id, with all its columns.
+
+    Rows equal in id and text are copies too.  An id on several texts loses only those
+    that are copies.  Texts without words all stay.
+    """
+    keyed = with_keys(docs, id_column, text_column)
+    found = store(docs.sparkSession, near_duplicates(keyed, KEY, text_column), "copies")
+    repeated = found.where((F.col("id") == F.col("component_id")) & (F.col("n_shingles") > 0)).groupBy("id").count().where("count > 1")
+    return without_rows(keyed, found.where(F.col("id") != F.col("component_id")), repeated)

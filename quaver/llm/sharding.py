@@ -85,9 +85,9 @@ def slot_of(text_key: Column, id_: Column, spread: tuple[int, ...] = ()) -> Colu
 def balanced_map(records: DataFrame, shards: int) -> SlotMap:
     """First version of the map for ``records`` (columns id, text_key, size).
 
-    A text whose copies hold over half of a shard's share of all bytes cannot
-    stay together without tipping the balance; its copies are dealt over all
-    slots.  There are fewer than 2 x ``shards`` such texts.
+    A text whose copies hold more than a shard's share of all bytes does not fit in
+    one; its copies are dealt over all slots.  There are fewer than ``shards`` such
+    texts.
     """
 
     def slot_bytes(spread: tuple[int, ...] = ()) -> dict[int, int]:
@@ -95,7 +95,7 @@ def balanced_map(records: DataFrame, shards: int) -> SlotMap:
         return {r["slot"]: r["bytes"] for r in records.groupBy(slot.alias("slot")).agg(F.sum("size").alias("bytes")).collect()}
 
     sizes, spread = slot_bytes(), ()
-    most = sum(sizes.values()) / shards / 2
+    most = sum(sizes.values()) / shards
     heavy = [s for s, n in sizes.items() if n > most]
     if heavy:
         texts = records.where(slot_of(F.col("text_key"), F.col("id")).isin(heavy)).groupBy("text_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))

@@ -37,7 +37,7 @@ from quaver.llm.words import slices, text_buffer
 #: Texts of more bytes are cut into ranges of this size, for tasks of their own.
 RANGE_BYTES = 1 << 16
 #: Bytes of text that share one table of distinct pieces.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 #: Fragments that one task joins at a time.
 FAN_IN = 8
 SPACE_MARK = "▁"
@@ -109,13 +109,13 @@ class TokenizerPair:
         ]
         return pa.array(first, pa.large_binary()), pa.array(second, pa.large_binary())
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer the ids and the number of tokens per text.
 
         Every text begins with a space; the second tokenizer adds it itself.
         """
-        yield _flat([e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)])
-        yield _flat(self.second.encode([t[1:] for t in texts], num_threads=1))
+        first = _flat([e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)])
+        return [first, _flat(self.second.encode([t[1:] for t in texts], num_threads=1))]
 
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +144,9 @@ def encode_texts(pair: TokenizerPair, texts: pa.Array) -> tuple[Tokens, Tokens,
 def _encode(pair: TokenizerPair, body: np.ndarray, at: np.ndarray) -> tuple[Tokens, Tokens, np.ndarray]:
     """Encode each stretch of bytes by itself."""
     good, found, lengths = np.ones(len(at) - 1, bool), [], np.diff(at)
-    data = body.tobytes()
-    for (ids, counts), table in zip(pair.encode([data[i:j].decode() for i, j in zip(at[:-1], at[1:], strict=True)]), pair.bytes_of, strict=True):
+    encoded = [pair.encode([body[i:j].tobytes().decode() for i, j in zip(at[k : k + 64], at[k + 1 : k + 65], strict=False)]) for k in range(0, len(at) - 1, 64)]
+    encoded = [tuple(map(np.concatenate, zip(*parts, strict=True))) for parts in zip(*encoded, strict=True)] if encoded else [(NONE.ids, NONE.ids)] * 2
+    for (ids, counts), table in zip(encoded, pair.bytes_of, strict=True):
         sizes = np.diff(np.frombuffer(table.buffers()[1], np.int64)[: len(table) + 1])[ids]
         owner = np.repeat(np.arange(len(good)), counts)
         good &= np.bincount(owner, sizes, len(good)) == lengths

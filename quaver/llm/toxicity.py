@@ -8,17 +8,23 @@ log-likelihoods, word by word: its mean over all words, and the highest of any
 word, so that a single insult in a long text shows.  A logistic curve, fitted on
 labelled texts that the models have not counted, turns both into a score.
 
-Texts are packed into chunks of a few megabytes, each with a list of its distinct
-words.  A chunk asks once for each gram of these words, so the evidence stays a
-table of exact grams that no process holds as a whole, however large the corpus.
+A byte that never followed its context in the counts backs off: each class gives it the
+share that its discount freed there, and the shared counts cancel out.
+
+The evidence is a table of exact grams that grows with the corpus.  While it has no more
+than SENT_ROWS entries, every task gets a copy.  A larger one stays a table: texts are
+packed into chunks of a few megabytes, and each chunk asks once for the grams of its
+distinct words.  Both ways give the same scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +35,11 @@ from quaver.llm.words import hash_words, slices
 ORDER = 7
 DISCOUNT = 0.75
 #: Bytes of text in a chunk (a longer text stands alone).
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 22
+#: Most entries of the evidence (12 bytes each) that are sent to every task.
+SENT_ROWS = 1 << 22
+#: Marks the entries of contexts, which hold the evidence of bytes never seen behind them.
+CONTEXT = 1 << 60
 #: At most about this many labelled texts fit the logistic curve; the counts cover all others.
 CURVE_ROWS = 50_000
 
@@ -48,7 +58,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def gram_evidence(spark: SparkSession, labelled: DataFrame) -> DataFrame:
-    """``gram`` and ``evidence`` (log-likelihood ratio, toxic over ordinary) of every gram of the labelled texts."""
+    """``gram`` and ``evidence`` (log-likelihood ratio, toxic over ordinary) of every gram and context of the labelled texts."""
     counts = labelled.select("text", "toxic").mapInArrow(_count_grams, "gram long, toxic int, n long")
     counts = store(spark, counts.groupBy("gram", "toxic").agg(F.sum("n").alias("n")), "grams")
     after, tail = F.shiftright("gram", 8), F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
@@ -58,16 +68,20 @@ def gram_evidence(spark: SparkSession, labelled: DataFrame) -> DataFrame:
         *(F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"all{c}") for c in (0, 1)),
         *(F.count(F.when(F.col("toxic") == c, 1)).alias(f"kinds{c}") for c in (0, 1)),
     )
+    # What each class leaves to the shared counts: all of it in a context that it has not seen.
+    freed = [F.when(F.col(f"all{c}") > 0, DISCOUNT * F.col(f"kinds{c}") / F.col(f"all{c}")).otherwise(1.0).alias(f"freed{c}") for c in (0, 1)]
+    contexts = store(spark, contexts.select("context", "all0", "all1", *freed), "contexts")
     tails = seen.groupBy("tail", "short").agg(F.count("*").alias("before"))
     shorts = tails.groupBy("short").agg(F.sum("before").alias("before_all"))
     known = seen.join(contexts, "context").join(tails.select("tail", "before"), "tail").join(shorts, "short")
-    shared = F.col("before") / F.col("before_all")
 
     def likelihood(c: int) -> F.Column:
-        own = (F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"kinds{c}") * shared) / F.col(f"all{c}")
-        return F.when(F.col(f"all{c}") > 0, own).otherwise(shared)
+        own = F.when(F.col(f"all{c}") > 0, F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)) / F.col(f"all{c}")).otherwise(0.0)
+        return own + F.col(f"freed{c}") * F.col("before") / F.col("before_all")
 
-    return known.select("gram", F.log(likelihood(1) / likelihood(0)).cast("float").alias("evidence"))
+    grams = known.select("gram", F.log(likelihood(1) / likelihood(0)).cast("float").alias("evidence"))
+    unseen = contexts.select(F.col("context").bitwiseOR(F.lit(CONTEXT)).alias("gram"), F.log(F.col("freed1") / F.col("freed0")).cast("float").alias("evidence"))
+    return store(spark, grams.unionByName(unseen), "gram-evidence")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,23 +114,36 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _asked_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct grams of each chunk."""
+    """The distinct grams and contexts of each chunk."""
     for batch in batches:
-        for chunk, words in zip(batch["chunk"].to_pylist(), batch["words"], strict=True):
+        for chunk, words in zip(batch["asking"].to_pylist(), batch["words"], strict=True):
             gram = np.unique(gram_codes(np.frombuffer(words.as_buffer(), np.uint8), ORDER)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), chunk)), pa.array(gram)], names=["chunk", "gram"])
+            gram = np.append(gram, np.unique(gram >> 8) | CONTEXT)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), chunk)), pa.array(gram)], names=["asking", "gram"])
 
 
-def _weigh(packed: pa.Table, known: pa.Table) -> pa.Table:
-    """Mean and highest evidence per word, and the number of words, of the texts of one chunk."""
-    n, place, words = (np.frombuffer(packed[c][0].as_buffer(), kind) for c, kind in (("counts", np.int64), ("places", np.uint8), ("words", np.uint8)))
-    place = np.ascontiguousarray(place.reshape(4, -1).T).view(np.int32).ravel()
+def _sorted_evidence(known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     gram, evidence = known["gram"].to_numpy(), known["evidence"].to_numpy()
     order = np.argsort(gram)
-    gram, evidence = np.append(gram[order], -1), np.append(evidence[order], 0.0)
-    asked = gram_codes(words, ORDER).astype(np.int64)
-    at = np.searchsorted(gram[:-1], asked)
-    value = np.where(gram[at] == asked, evidence[at], 0.0)
+    # A last entry that no gram has, so that every search ends inside.
+    return np.append(gram[order], np.iinfo(np.int64).max), np.append(evidence[order], np.float32(0))
+
+
+def _find(asked: np.ndarray, gram: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Evidence of each gram; that of its context if it is unknown, and 0 if that is unknown too."""
+    at = np.searchsorted(gram, asked)
+    value, unseen = evidence[at], np.flatnonzero(gram[at] != asked)
+    context = asked[unseen] >> 8 | CONTEXT
+    at = np.searchsorted(gram, context)
+    value[unseen] = np.where(gram[at] == context, evidence[at], 0)
+    return value
+
+
+def _weigh(packed: pa.Table | pa.RecordBatch, gram: np.ndarray, evidence: np.ndarray) -> list[pa.Array]:
+    """Ids, mean and highest evidence per word, and number of words, of the texts of one chunk."""
+    n, place, words = (np.frombuffer(packed[c][0].as_buffer(), kind) for c, kind in (("counts", np.int64), ("places", np.uint8), ("words", np.uint8)))
+    place = np.ascontiguousarray(place.reshape(4, -1).T).view(np.int32).ravel()
+    value = _find(gram_codes(words, ORDER).astype(np.int64), gram, evidence).astype(np.float64)
     mean, peak = np.zeros(len(n)), np.zeros(len(n))
     some = np.flatnonzero(n)
     if len(some):
@@ -124,17 +151,31 @@ def _weigh(packed: pa.Table, known: pa.Table) -> pa.Table:
         begins = (np.cumsum(n) - n)[some]
         mean[some] = np.add.reduceat(word, begins) / n[some]
         peak[some] = np.maximum.reduceat(word, begins)
-    return pa.table([packed["ids"].combine_chunks().flatten(), pa.array(mean), pa.array(peak), pa.array(n)], names=["id", "mean", "peak", "n_words"])
+    return [pa.array(mean), pa.array(peak), pa.array(n)]
+
+
+def _weigh_chunk(packed: pa.Table, known: pa.Table) -> pa.Table:
+    ids = packed["ids"].combine_chunks().flatten()
+    return pa.table([ids, *_weigh(packed, *_sorted_evidence(known))], names=["id", "mean", "peak", "n_words"])
+
+
+def _weigh_texts(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
+    for packed in _pack(batches):
+        yield pa.RecordBatch.from_arrays([packed["ids"].flatten(), *_weigh(packed, *table.value)], names=["id", "mean", "peak", "n_words"])
 
 
 def text_evidence(spark: SparkSession, texts: DataFrame, evidence: DataFrame) -> DataFrame:
-    """``id``, ``mean``, ``peak`` and ``n_words`` of every text, from the ``evidence`` of each ``gram``."""
+    """``id``, ``mean``, ``peak`` and ``n_words`` of every text, from the stored ``evidence`` of each ``gram``."""
     kind = texts.schema["id"].dataType.simpleString()
+    weighed = f"id {kind}, mean double, peak double, n_words long"
+    if evidence.count() <= SENT_ROWS:
+        table = spark.sparkContext.broadcast(_sorted_evidence(evidence.toArrow()))
+        return texts.mapInArrow(partial(_weigh_texts, table=table), weighed)
     packed = texts.mapInArrow(_pack, f"ids array<{kind}>, counts binary, places binary, words binary")
     packed = store(spark, packed.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
-    asked = packed.select("chunk", "words").mapInArrow(_asked_grams, "chunk long, gram long")
-    known = asked.join(evidence.select("gram", "evidence"), "gram").select("chunk", "gram", "evidence")
-    return packed.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_weigh, f"id {kind}, mean double, peak double, n_words long")
+    asked = packed.select(F.col("chunk").alias("asking"), "words").mapInArrow(_asked_grams, "asking long, gram long")
+    known = asked.join(evidence, "gram").select("asking", "gram", "evidence")
+    return packed.groupBy("chunk").cogroup(known.groupBy("asking")).applyInArrow(_weigh_chunk, weighed)
 
 
 def _terms(mean, peak, n_words, log1p) -> list:
@@ -167,12 +208,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: F.Column, id_colum
     used); ``learn`` is a condition on the column ``id`` that says which rows may
     be learned from.  Three quarters of them, by a hash of the id, are counted by the
     language models, and up to CURVE_ROWS of the others fit the curve.  Null and
-    empty texts get the score of a text without evidence.  Without labels of both
+    empty texts get the score of a text without evidence.  An id that repeats in either
+    table learns once for each pair of its rows, and every row is scored.  Without labels of both
     classes every score is 0.  Other columns of either table are not read.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int")).where(learn & F.col("id").isNotNull() & F.col("toxic").isin(0, 1)).distinct()
+    # A stored table has a known size, so a small one goes to the texts and not the other way round.
+    marks = store(spark, marks, "marks")
     counted = F.pmod(F.xxhash64("id"), F.lit(4)) != 0
     labelled = texts.where(learn & counted).join(marks.where(counted), "id").select("text", "toxic")
     found = store(spark, text_evidence(spark, texts, gram_evidence(spark, labelled)), "evidence")

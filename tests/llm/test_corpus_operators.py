@@ -1,8 +1,10 @@
 """Corpus operators against plain versions of the same rules, on rows made up for these tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -249,18 +251,40 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(a == b for a, b in held) / len(held) > 0.95 and len(found) == 402
 
 
-def test_evidence_of_a_word_is_that_of_its_own_grams(spark):
-    # Insults stand for toxic text.  The made-up word shares no gram with them, but one of its grams begins with the same 22 bits when hashed.
-    labelled = spark.createDataFrame([("idiot trash moron", 1), ("river stone", 0), ("trash river", 0)], "text string, toxic int")
-    evidence = toxicity.gram_evidence(spark, labelled)
-    of = {r["gram"]: r["evidence"] for r in evidence.collect()}
-    made = ["idiot", "Trash river, new moron", "xsihvasvvz", "", None, "river idiot river"]
+def kneser_ney(labelled):
+    """Evidence of a gram as text, by the formula, from pairs of a text and its class."""
+    grams = [Counter(), Counter()]
+    for text, toxic in labelled:
+        for word in re.findall("[a-z]+", text):
+            grams[toxic].update((word[max(0, i - 6) : i] + c).rjust(7, "\0") for i, c in enumerate(word + "\0"))
+    kinds = set(grams[0]) | set(grams[1])
+    before, total = Counter(g[1:] for g in kinds), Counter(g[1:-1] for g in kinds)
+
+    def evidence(gram):
+        shared, odds = before[gram[1:]] / max(1, total[gram[1:-1]]), []
+        for counts in grams:
+            context = {g: n for g, n in counts.items() if g[:-1] == gram[:-1]}
+            all_ = sum(context.values())
+            own, freed = (max(0, counts[gram] - 0.75) / all_, 0.75 * len(context) / all_) if all_ else (0, 1)
+            # Unseen in both classes, a byte has only the freed share of each, and the shared part cancels out.
+            odds.append(own + freed * shared if gram in kinds else freed)
+        return math.log(odds[1] / odds[0])
+
+    return evidence
+
+
+@pytest.mark.parametrize("sent_rows", [1 << 22, 0])
+def test_evidence_equals_the_kneser_ney_formula(spark, monkeypatch, sent_rows):
+    monkeypatch.setattr(toxicity, "SENT_ROWS", sent_rows)
+    # Insults stand for toxic text; all rows are made up for this test.
+    labelled = [("idiot trash moron idiot", 1), ("river stone idiom", 0), ("trash river", 0), ("", 1)]
+    evidence, of = toxicity.gram_evidence(spark, spark.createDataFrame(labelled, "text string, toxic int")), kneser_ney(labelled)
+    made = ["idiot", "Trash river, new moron", "trasher idiocy", "xsihvasvvz", "", None, "river idiot river"]
     found = {r["id"]: r for r in toxicity.text_evidence(spark, spark.createDataFrame(list(enumerate(made)), "id long, text string"), evidence).collect()}
     for i, text in enumerate(made):
         words = re.findall("[a-z]+", (text or "").lower())
-        sums = [sum(of.get(int.from_bytes((w + "\0").encode()[max(0, k - 6) : k + 1]), 0.0) for k in range(len(w) + 1)) for w in words] or [0.0]
-        assert (found[i]["n_words"], found[i]["mean"], found[i]["peak"]) == (len(words), pytest.approx(sum(sums) / len(sums)), pytest.approx(max(sums)))
-    assert found[0]["peak"] > 0 and found[2]["peak"] == 0
+        sums = [sum(of((w[max(0, k - 6) : k] + c).rjust(7, "\0")) for k, c in enumerate(w + "\0")) for w in words] or [0.0]
+        assert (found[i]["n_words"], found[i]["mean"], found[i]["peak"]) == (len(words), pytest.approx(sum(sums) / len(sums), abs=1e-5), pytest.approx(max(sums), abs=1e-5))
 
 
 def test_empty_tables_give_empty_results(spark, none):
