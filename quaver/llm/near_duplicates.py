@@ -194,7 +194,8 @@ def near_duplicates(
 
     # One text for each candidate class; copies of it are not read again.
     chosen = filled.select("id", "class").join(hoods, "class").groupBy("class", "hood").agg(F.min("id").alias("id"))
-    found = texts.join(chosen, "id").select("class", "hood", "text").mapInArrow(partial(_full_sets, words=words), "class long, hood long, shingles binary")
+    # A stored table has a known size: while it is small it goes to the texts, which then stay where they are.
+    found = texts.join(store(spark, chosen, "chosen"), "id").select("class", "hood", "text").mapInArrow(partial(_full_sets, words=words), "class long, hood long, shingles binary")
     sets = store(spark, found, "shingles")
     roots = components(spark, _confirmed_links(spark, sets, percent))
 
