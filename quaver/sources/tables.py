@@ -3,14 +3,23 @@
 A ``TableStore`` is a root folder holding ``<layer>/<table>`` Parquet tables.
 Bronze tables are append-only and partitioned by ``load_id``; each load writes
 its own partition with dynamic partition overwrite, so a retried or replayed
-load replaces exactly what it wrote before and never duplicates rows.  Silver
-and gold tables are replaced wholesale after their contract checks pass.
+load replaces exactly what it wrote before and never duplicates rows.
+
+Silver and gold tables are replaced wholesale after their contract checks pass.  Each
+version is a folder of its own.  A small numbered file beside the versions names the
+newest one; it appears at once and only after its version is complete, so readers see
+the old table or the new one, never a part.  Creating the file fails if another writer
+took the number, which also decides who creates a table.  That needs a file system with
+exclusive creation, such as HDFS or a local one.  Earlier versions are kept.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +30,11 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 LEDGER = "_ledger"
+VERSIONS = "_versions"
+
+
+class TableExists(ValueError):
+    """A table that was to be created is there already."""
 
 
 class TableStore:
@@ -36,12 +50,65 @@ class TableStore:
     def read(self, layer: str, name: str) -> DataFrame | None:
         """The stored table, or None if it was never written."""
         try:
-            return self.spark.read.parquet(self.path(layer, name))
+            return self.spark.read.parquet(self.current(layer, name) or self.path(layer, name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
 
+    # -------------------------------------------------------------- versions
+    def _files(self, folder: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def versions(self, layer: str, name: str) -> list[int]:
+        """Numbers of a table's versions, in order; none if it is not kept in versions."""
+        path, files = self._files(f"{self.path(layer, name)}/{VERSIONS}")
+        return sorted(int(s.getPath().getName()) for s in files.listStatus(path) if s.getPath().getName().isdigit()) if files.exists(path) else []
+
+    def current(self, layer: str, name: str) -> str | None:
+        """The folder of a table's newest version."""
+        numbers = self.versions(layer, name)
+        if not numbers:
+            return None
+        path, files = self._files(f"{self.path(layer, name)}/{VERSIONS}/{numbers[-1]:012d}")
+        stream = files.open(path)
+        try:
+            return f"{self.path(layer, name)}/{stream.readUTF()}"
+        finally:
+            stream.close()
+
+    def _commit(self, layer: str, name: str, number: int, version: str) -> bool:
+        """Make a complete version the newest one; False if another writer took its number."""
+        path, files = self._files(f"{self.path(layer, name)}/{VERSIONS}/{number:012d}")
+        # The name is written elsewhere first, so that no reader finds an empty file.
+        ready, _ = self._files(f"{self.path(layer, name)}/{VERSIONS}/_{version}")
+        stream = files.create(ready, False)
+        stream.writeUTF(version)
+        stream.close()
+        try:
+            files.create(self._files(f"{path}_taken")[0], False).close()
+        except Py4JJavaError:
+            return False
+        return files.rename(ready, path)
+
+    def publish(self, layer: str, name: str, write: Callable[[str], None], new: bool = False) -> None:
+        """Let ``write`` fill a new version's folder, then make it the table.
+
+        With ``new`` the table must not exist, neither before nor after the write.
+        """
+        numbers = self.versions(layer, name)
+        if new and (numbers or self.read(layer, name) is not None):
+            raise TableExists(f"{layer}.{name}")
+        version = f"version-{uuid.uuid4().hex}"
+        write(f"{self.path(layer, name)}/{version}")
+        number = numbers[-1] + 1 if numbers else 0
+        while not self._commit(layer, name, number, version):
+            if new:
+                raise TableExists(f"{layer}.{name}")
+            number += 1
+
+    # ---------------------------------------------------------------- writes
     def write_partition(self, df: DataFrame, layer: str, name: str, partition: str) -> None:
         """Write ``df`` as the partitions it holds of ``partition``, replacing only those."""
         (
@@ -61,16 +128,26 @@ class TableStore:
         recomputed.
         """
         if not check:
-            df.write.mode("overwrite").parquet(self.path(layer, name))
+            self.publish(layer, name, df.write.parquet)
             return
+        self._checked(df, layer, name, limits)
+
+    def _checked(self, df: DataFrame, layer: str, name: str, limits: dict | None = None, new: bool = False) -> None:
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+
+        def write(folder: str) -> None:
             assert_writable(cached, name, limits)
-            cached.write.mode("overwrite").parquet(self.path(layer, name))
+            cached.write.parquet(folder)
+
+        try:
+            self.publish(layer, name, write, new)
         finally:
             cached.unpersist()
 
     def create(self, df: DataFrame, layer: str, name: str) -> None:
-        """Create a table that must not exist yet."""
-        assert_writable(df, name)
-        df.write.mode("errorifexists").parquet(self.path(layer, name))
+        """Create a table that must not exist yet; of two creations at once one succeeds.
+
+        Raises :class:`TableExists` otherwise.  A breach of the table's contract, or a
+        write that fails half-way, leaves no table.
+        """
+        self._checked(df, layer, name, new=True)
