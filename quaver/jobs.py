@@ -487,6 +487,49 @@ def landing_to_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.landing_to_monthly_trend(spark, root, _fresh_store(spark, "warehouse"))
 
 
+def warehouse_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Bring one kept warehouse up to date three times, as files land: those before 2024, before 2025, and all.
+
+    ``warehouse`` is its folder, by default a fresh one.  Every run loads only what the
+    warehouse lacks.  Returns each run's row counts before and after, by table.
+    """
+    runs = []
+    for run, before in enumerate((dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1), None), 1):
+        store = TableStore(spark, warehouse) if warehouse else _fresh_store(spark, "warehouse")
+        warehouse = store.root
+        counts = pipeline.update_warehouse(spark, root, store, before)
+        runs.append(counts.select(F.lit(run).cast("bigint").alias("run"), "*"))
+    return contracts.union_all(runs)
+
+
+def create_fact_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create two facts as new tables, then try again with fewer files, which must change nothing."""
+    store, out = _fresh_store(spark, "warehouse"), []
+    for attempt, before in enumerate((None, dt.datetime(2025, 1, 1)), 1):
+        layers = _layers(spark, root, before=before)
+        for name in ("fact_track_sales", "fact_customer_purchase_behavior"):
+            created = store.create_once(lambda n=name, L=layers: L.fact(n), GOLD, name)
+            out.append((name, attempt, created, store.read(GOLD, name).count()))
+    return spark.createDataFrame(out, "table_name string, attempt bigint, created boolean, row_count bigint")
+
+
+def compact_bronze_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load every month of landed files as a load of its own, then fold the loads of each table into few files."""
+    store = _fresh_store(spark, "warehouse")
+
+    def load_and_fold(entity: str) -> tuple[str, int, int, int, int]:
+        landed = landing.loadable(landing.read_landed(spark, root, entity)).withColumn("month", F.date_format("landed_at", "yyyy-MM"))
+        months = sorted(r[0] for r in landed.select("month").distinct().collect())
+        for month in months:
+            pipeline.load_pending(landed.where(F.col("month") == month).drop("month"), entity, store, f"month-{month}")
+        before = pipeline.data_files(store, entity)
+        pipeline.fold_loads(store, entity)
+        return entity, len(months), pipeline.bronze(store, entity).count(), before, pipeline.data_files(store, entity)
+
+    rows = pipeline.run_concurrently({e: (lambda e=e: load_and_fold(e)) for e in ENTITIES})
+    return spark.createDataFrame(list(rows.values()), "entity string, loads bigint, row_count bigint, files_before bigint, files_after bigint")
+
+
 # ------------------------------------------------------------ feed consumers
 def _follow(
     spark: SparkSession, root: str, entity: str, consumers, since: dict[str, dt.datetime] | None = None, replay: bool = False

@@ -10,18 +10,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quaver.functions.text import ntz_literal
 from quaver.operators import load as loader
 from quaver.plans import gold, silver
 from quaver.sources.landed import read_landed
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, landed_root: str, profile: str = loader.CLEAN, as_of: dt.date | None = None):
+    def __init__(self, spark: SparkSession, landed_root: str, profile: str = loader.CLEAN, as_of: dt.date | None = None, before: dt.datetime | None = None):
+        """``before`` leaves out files that landed at that time or later."""
         self.spark = spark
         self.root = landed_root
         self.profile = profile
         self.as_of = as_of
+        self.before = before
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, key: str, build) -> DataFrame:
@@ -31,7 +35,11 @@ class Layers:
 
     # landing and bronze ---------------------------------------------------
     def landed(self, entity: str) -> DataFrame:
-        return self._get(f"landed:{entity}", lambda: read_landed(self.spark, self.root, entity))
+        def read() -> DataFrame:
+            rows = read_landed(self.spark, self.root, entity)
+            return rows if self.before is None else rows.where(F.col("landed_at") < ntz_literal(self.before))
+
+        return self._get(f"landed:{entity}", read)
 
     def bronze(self, entity: str) -> DataFrame:
         """Typed rows the load of ``entity`` keeps (no lineage columns)."""

@@ -27,7 +27,7 @@ from quaver.operators.contracts import union_all
 from quaver.plans import gold, reports, silver
 from quaver.plans.layers import DIMENSIONS, FACTS
 from quaver.session import ensure_checkpoint_dir
-from quaver.sources.csv_landing import bind_fields, read_landing_csv
+from quaver.sources.csv_landing import bind_fields, file_name, landing_time, read_landing_csv
 from quaver.sources.landed import file_pattern_select, loadable, read_landed
 from quaver.sources.tables import BRONZE, GOLD, LEDGER, SILVER, TableStore
 from quaver.specs import ENTITIES, LINEAGE
@@ -41,14 +41,66 @@ def new_load_id(prefix: str = "run") -> str:
 
 
 def committed(store: TableStore, layer: str, name: str, ledger: str) -> DataFrame | None:
-    """Rows of a load_id-partitioned table whose load has a ledger entry."""
+    """Rows of a load_id-partitioned table whose load has a ledger entry, folded loads included."""
     table = store.read(layer, name)
     if table is None:
         return None
     marks = store.read(LEDGER, ledger)
     if marks is None:
         return table.where(F.lit(False))
-    return table.join(marks.select(LOAD_ID).distinct(), LOAD_ID, "left_semi")
+    loads = marks.select(LOAD_ID).distinct()
+    folded = store.current(layer, f"{name}_folded")
+    if folded is None:
+        return table.join(loads, LOAD_ID, "left_semi")
+    # The loads to read are known before the table is scanned, so folded ones are not opened again.
+    loads = loads.join(store.spark.read.parquet(f"{folded}/loads"), LOAD_ID, "left_anti")
+    return table.join(loads, LOAD_ID, "left_semi").unionByName(store.spark.read.schema(table.schema).parquet(f"{folded}/rows"))
+
+
+#: Rows in one file of a folded table.
+FOLDED_ROWS = 5_000_000
+
+
+def fold_loads(store: TableStore, entity: str) -> None:
+    """Store the bronze rows of all committed loads of an entity in few files, with their load as a column.
+
+    The folded rows replace an earlier folded version at once, so a run that dies leaves
+    the table as it was.  Loads that commit meanwhile stay beside it, and are folded by
+    the next run.  The ledger is not touched: files that were loaded stay known.  The
+    folders of the single loads are no longer read; they may be cleared once no reader
+    that began before needs them.
+    """
+    ledger = store.read(LEDGER, entity)
+    if ledger is None:
+        return
+    loads = ledger.select(LOAD_ID).distinct().checkpoint()
+    for name in (entity, f"{entity}_rejects"):
+        rows = committed(store, BRONZE, name, entity)
+        if rows is not None:
+            rows = rows.join(loads, LOAD_ID, "left_semi")
+            files = 1 + rows.count() // FOLDED_ROWS
+
+            def write(folder: str, rows: DataFrame = rows, files: int = files) -> None:
+                # Rows that landed together lie together, which serves change feeds.
+                few = rows.repartitionByRange(files, "landed_at") if files > 1 else rows.coalesce(1)
+                few.sortWithinPartitions("landed_at", "file_name", "file_row").write.parquet(f"{folder}/rows")
+                loads.coalesce(1).write.parquet(f"{folder}/loads")
+
+            store.publish(BRONZE, f"{name}_folded", write)
+
+
+def data_files(store: TableStore, entity: str) -> int:
+    """Number of files that hold the committed bronze rows of an entity."""
+    rows, folded = store.read(BRONZE, entity), store.current(BRONZE, f"{entity}_folded")
+    if rows is None:
+        return 0
+    rows, file = rows.select(LOAD_ID, F.input_file_name().alias("file")), F.input_file_name().alias("file")
+    live = store.read(LEDGER, entity).select(LOAD_ID)
+    files = []
+    if folded is not None:
+        live = live.join(store.spark.read.parquet(f"{folded}/loads"), LOAD_ID, "left_anti")
+        files = [store.spark.read.parquet(f"{folded}/rows").select(file)]
+    return union_all([rows.join(live, LOAD_ID, "left_semi").select("file"), *files]).distinct().count()
 
 
 def bronze(store: TableStore, entity: str, profile: str = loader.CLEAN) -> DataFrame:
@@ -203,6 +255,25 @@ def load_csv_files(
     return load_pending(bind_fields(records, columns), entity, store, load_id, profile=profile, pattern=pattern)
 
 
+def load_new_files(spark: SparkSession, landing_root: str, entity: str, store: TableStore, load_id: str, folder: str) -> bool:
+    """Load the CSV files of one folder if any is new by name and modification time; says whether one was.
+
+    Only the folder is listed to find out; no file is opened.  A missing folder has no files.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{landing_root.rstrip('/')}/{folder}")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return False
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(path.toString())
+    found = found.select(file_name(landing_root), landing_time())
+    ledger = store.read(LEDGER, entity)
+    if ledger is not None:
+        found = found.join(ledger.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_anti")
+    if found.isEmpty():
+        return False
+    load_csv_files(spark, landing_root, entity, store, load_id, folder=folder)
+    return True
+
+
 def load_summary(ledger_rows: DataFrame, entity: str) -> DataFrame:
     """entity, files, loaded_rows, rejected_rows of one load's ledger rows."""
     return ledger_rows.agg(
@@ -212,17 +283,23 @@ def load_summary(ledger_rows: DataFrame, entity: str) -> DataFrame:
     ).select(F.lit(entity).alias("entity"), "files", "loaded_rows", "rejected_rows")
 
 
-def load_pending_all(spark: SparkSession, landed_root: str, store: TableStore, load_id: str | None = None) -> DataFrame:
+def load_pending_all(
+    spark: SparkSession, landed_root: str, store: TableStore, load_id: str | None = None, before: dt.datetime | None = None
+) -> DataFrame:
     """One pass over every entity's pending files; returns per-entity counts.
 
+    With ``before`` only files that landed earlier are found.
+
     The eleven entity loads are independent and run concurrently.
     """
     lid = load_id or new_load_id()
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    tasks = {
-        entity: (lambda e=entity: load_pending(read_landed(spark, landed_root, e), e, store, lid, stamp))
-        for entity in ENTITIES
-    }
+
+    def landed(entity: str) -> DataFrame:
+        rows = read_landed(spark, landed_root, entity)
+        return rows if before is None else rows.where(F.col("landed_at") < ntz_literal(before))
+
+    tasks = {entity: (lambda e=entity: load_pending(landed(e), e, store, lid, stamp)) for entity in ENTITIES}
     rows = run_concurrently(tasks)
     return union_all([load_summary(rows[e], e) for e in ENTITIES])
 
@@ -265,18 +342,33 @@ def refresh_all(store: TableStore, as_of: dt.date | None = None) -> DataFrame:
     """Replace all dimensions, then all facts; report each written table's rows."""
     build_dimensions(store)
     build_facts(store, as_of=as_of)
-    counts = [
-        store.read(SILVER, n).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("silver").alias("layer"), F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in DIMENSIONS
-    ] + [
-        store.read(GOLD, n).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("gold").alias("layer"), F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in FACTS
-    ]
-    return union_all(counts)
+    return union_all([_row_count(store.read(layer, n), layer, n) for layer, names in ((SILVER, DIMENSIONS), (GOLD, FACTS)) for n in names])
+
+
+def _row_count(table: DataFrame, layer: str, name: str) -> DataFrame:
+    return table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+
+
+def stored_rows(store: TableStore) -> dict[tuple[str, str], int]:
+    """Number of rows of every bronze, silver and gold table of a warehouse, by layer and name; 0 if it is not there yet."""
+    tables = {(BRONZE, e): bronze(store, e) for e in ENTITIES}
+    tables |= {(layer, n): store.read(layer, n) for layer, names in ((SILVER, DIMENSIONS), (GOLD, FACTS)) for n in names}
+    counts = union_all([_row_count(t, *key) for key, t in tables.items() if t is not None]).collect()
+    return dict.fromkeys(tables, 0) | {(r["layer"], r["table_name"]): r["row_count"] for r in counts}
+
+
+def update_warehouse(spark: SparkSession, landed_root: str, store: TableStore, before: dt.datetime | None = None) -> DataFrame:
+    """Load what the warehouse does not hold yet, then refresh its silver and gold tables.
+
+    The warehouse is all that a run knows of earlier ones.  Returns ``layer``,
+    ``table_name``, ``rows_before`` and ``row_count`` of every table.
+    """
+    earlier = stored_rows(store)
+    load_pending_all(spark, landed_root, store, before=before)
+    build_dimensions(store)
+    build_facts(store)
+    rows = [(layer, name, earlier[layer, name], n) for (layer, name), n in stored_rows(store).items()]
+    return spark.createDataFrame(rows, "layer string, table_name string, rows_before bigint, row_count bigint")
 
 
 def landing_to_monthly_trend(spark: SparkSession, landed_root: str, store: TableStore) -> DataFrame:

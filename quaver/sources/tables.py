@@ -151,3 +151,13 @@ class TableStore:
         write that fails half-way, leaves no table.
         """
         self._checked(df, layer, name, new=True)
+
+    def create_once(self, build: Callable[[], DataFrame], layer: str, name: str) -> bool:
+        """Create a table unless it exists, which is looked up before anything is built; says whether it did."""
+        if self.read(layer, name) is not None:
+            return False
+        try:
+            self.create(build(), layer, name)
+        except TableExists:
+            return False
+        return True

@@ -6,7 +6,7 @@ import time
 from quaver.plans import pipeline
 from quaver.session import work_dir
 from quaver.sources.tables import TableStore
-from quaver.streaming.ingest import start_csv_load_stream
+from quaver.streaming.ingest import start_csv_load_stream, start_delivery_loads
 
 HEADER = "AlbumId,Title,ArtistId\r\n"
 
@@ -68,3 +68,36 @@ def test_without_quotes_and_with_a_pattern_for_all_files(spark, tmp_path):
     drop(root, "album/b.csv.tmp", "3,Partial\r\n")
     pipeline.load_csv_files(spark, root, "album", store, "one", pattern=".*", quoting=False)
     assert [r[2:] for r in loaded(store)] == [(2, "Plain", 8), (3, "Partial", None)]
+
+
+def test_timed_loads_take_replaced_and_old_files(spark, tmp_path):
+    root, store, checkpoint = str(tmp_path), TableStore(spark, work_dir(spark, "test-store")), work_dir(spark, "test-checkpoint")
+
+    def until(wanted):
+        query = start_delivery_loads(spark, root, store, checkpoint, {"album": "Album", "genre": "Genre"}, interval="1 second")
+        deadline = time.time() + 60
+        try:
+            while [r[2] for r in loaded(store)] != wanted and time.time() < deadline:
+                time.sleep(0.3)
+            time.sleep(2)
+        finally:
+            query.stop()
+        assert [r[2] for r in loaded(store)] == wanted
+
+    drop(root, "Album/Album.csv", "1,One,1\r\n")
+    until([1])
+    drop(root, "Album/Album.csv", "2,Two,1\r\n")
+    drop(root, "Album/old/Album.csv", "3,Old,1\r\n")
+    month_ago = time.time() - 30 * 86400
+    os.utime(f"{root}/Album/old/Album.csv", (month_ago, month_ago))
+    until([1, 2, 3])
+
+
+def test_the_file_stream_takes_files_with_old_dates(spark, tmp_path):
+    root, store = str(tmp_path), TableStore(spark, work_dir(spark, "test-store"))
+    checkpoint = work_dir(spark, "test-checkpoint")
+    for name, age in (("new", 0), ("old", 30)):
+        drop(root, f"album/{name}.csv", f"{1 + age},{name},1\r\n")
+        os.utime(f"{root}/album/{name}.csv", (time.time() - age * 86400,) * 2)
+        start_csv_load_stream(spark, root, "album", store, checkpoint, available_now=True).awaitTermination()
+    assert [r[2] for r in loaded(store)] == [1, 31]
