@@ -17,7 +17,7 @@ from quaver.functions.text import money_sum, ntz_literal
 from quaver.ml import recommend
 from quaver.operators import contracts, load as loader
 from quaver.operators.hierarchy import transitive_closure
-from quaver.plans import approx, catalog, history, pipeline, quality, reports, sales_history, silver
+from quaver.plans import affinity, approx, catalog, history, pipeline, quality, reports, sales_history, silver
 from quaver.plans.layers import DIMENSIONS, FACTS, Layers
 from quaver.session import work_dir
 from quaver.sources import landed as landing
@@ -238,6 +238,21 @@ def track_sales_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     return store.read(GOLD, "track_sales_point_in_time")
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Track sales by year, customer country and genre with every subtotal, for dashboards."""
+    layers = _layers(spark, root)
+    sales = sales_history.track_sales_point_in_time(*(layers.bronze_lineage(e) for e in ("invoice_line", "invoice", "track", "customer")))
+    return sales_history.sales_cube(sales, sales_history.latest_genres(layers.bronze_lineage("track")))
+
+
+def genre_affinity_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten tracks for each customer of the app, from the three genres in which they own most."""
+    invoices, lines = (
+        loader.load_with_lineage(spark.read.schema(ENTITIES[e].landed_schema).parquet(f"{root}/landed_app_{e}.parquet"), e) for e in ("invoice", "invoice_line")
+    )
+    return affinity.genre_affinity(invoices, lines, sales_history.latest_genres(_layers(spark, root).bronze_lineage("track")))
+
+
 def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct purchasing customers, invoices and revenue per calendar month."""
     return reports.monthly_active_customers(_layers(spark, root).fact_rows("fact_customer_purchase_behavior"))

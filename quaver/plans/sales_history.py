@@ -80,3 +80,24 @@ def track_sales_point_in_time(lines: DataFrame, invoices: DataFrame, tracks: Dat
         "invoice_line_id", "invoice_id", "track_id", "customer_id", "invoice_date", "unit_price", "quantity",
         (F.col("unit_price") * F.col("quantity")).alias("revenue"), "list_price", "country",
     )
+
+
+def latest_genres(tracks: DataFrame) -> DataFrame:
+    """``track_id`` and ``genre_id`` of the last arrived row of each track."""
+    return _last(tracks, "track_id", "genre_id")
+
+
+def sales_cube(sales: DataFrame, genres: DataFrame) -> DataFrame:
+    """Revenue, units and distinct buyers by year, country and genre, with every subtotal.
+
+    ``sales`` has the rows of :func:`track_sales_point_in_time`.  Each buyer's sales are
+    added up first, so that the rows repeated for the subtotals are few.
+    """
+    by = ["year", "country", "genre_id"]
+    sales = sales.join(genres, "track_id", "left").withColumn("year", F.year("invoice_date").cast("bigint"))
+    buyers = sales.groupBy(*by, "customer_id").agg(money_sum(F.col("revenue")).alias("revenue"), F.sum("quantity").alias("units"))
+    chosen = F.concat_ws("+", *(F.when(F.grouping(c) == 0, c) for c in by))
+    totals = buyers.cube(*by).agg(
+        chosen.alias("_chosen"), money_sum(F.col("revenue")).alias("revenue"), F.sum("units").alias("units"), F.count_distinct("customer_id").alias("customers")
+    )
+    return totals.select(F.when(F.col("_chosen") == "", "all").otherwise(F.col("_chosen")).alias("grouped_by"), *by, "revenue", "units", "customers")
