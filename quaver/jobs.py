@@ -533,13 +533,11 @@ def compact_bronze_loads(spark: SparkSession, root: str) -> DataFrame:
     store = _fresh_store(spark, "warehouse")
 
     def load_and_fold(entity: str) -> tuple[str, int, int, int, int]:
-        landed = landing.loadable(landing.read_landed(spark, root, entity)).withColumn("month", F.date_format("landed_at", "yyyy-MM"))
-        months = sorted(r[0] for r in landed.select("month").distinct().collect())
-        for month in months:
-            pipeline.load_pending(landed.where(F.col("month") == month).drop("month"), entity, store, f"month-{month}")
-        before = pipeline.data_files(store, entity)
+        landed = landing.read_landed(spark, root, entity)
+        ledger = pipeline.load_pending(landed, entity, store, "backlog", parts=F.date_format("landed_at", "yyyy-MM"))
+        loads, before = ledger.select(pipeline.LOAD_ID).distinct().count(), pipeline.data_files(store, entity)
         pipeline.fold_loads(store, entity)
-        return entity, len(months), pipeline.bronze(store, entity).count(), before, pipeline.data_files(store, entity)
+        return entity, loads, pipeline.bronze(store, entity).count(), before, pipeline.data_files(store, entity)
 
     rows = pipeline.run_concurrently({e: (lambda e=e: load_and_fold(e)) for e in ENTITIES})
     return spark.createDataFrame(list(rows.values()), "entity string, loads bigint, row_count bigint, files_before bigint, files_after bigint")

@@ -131,6 +131,11 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int =
         return {name: f.result() for name, f in futures.items()}
 
 
+def _of_load(load_id: str) -> F.Column:
+    """Whether a row belongs to a load or to a part of it."""
+    return (F.col(LOAD_ID) == load_id) | F.col(LOAD_ID).startswith(f"{load_id}~")
+
+
 def _records_mark() -> F.Column:
     """A mark of the record numbers in a group; marks of disjoint groups combine by exclusive or."""
     return F.bit_xor(F.xxhash64("file_row"))
@@ -155,7 +160,7 @@ def _unloaded(pending: DataFrame, ledger: DataFrame, store: TableStore, entity:
     complete = marks.where("_mark = _known").select("_file")
     partly = marks.where("_mark != _known").select("_file")
     records = [committed(store, BRONZE, name, entity) for name in (entity, f"{entity}_rejects")]
-    records = [r.where(F.col(LOAD_ID) != load_id).select(file, "file_row") for r in records if r is not None]
+    records = [r.where(~_of_load(load_id)).select(file, "file_row") for r in records if r is not None]
     pending = pending.join(complete, "_file", "left_anti")
     for loaded in records:
         pending = pending.join(loaded.join(partly, "_file", "left_semi"), ["_file", "file_row"], "left_anti")
@@ -170,6 +175,7 @@ def load_pending(
     load_time: dt.datetime | None = None,
     profile: str = loader.CLEAN,
     pattern: str | None = None,
+    parts: F.Column | None = None,
 ) -> DataFrame:
     """Load the records of landed files of ``entity`` that no committed load holds.
 
@@ -177,6 +183,9 @@ def load_pending(
     '.csv'.  Ids may arrive as numbers or as text.  A file whose records arrive in
     several batches is completed by the later ones.
 
+    ``parts``, a text made from the lineage columns, keeps the parts of a backlog apart
+    as loads of their own, named ``<load_id>~<part>``; they are written in one pass.
+
     Returns the ledger rows of this load: one per file, with landed, loaded and
     rejected record counts.  Rerunning with the same ``load_id`` rewrites the
     same partitions, so a replay adds nothing.
@@ -190,13 +199,13 @@ def load_pending(
         pending = loader.bind_literal_employee(pending)
     ledger = store.read(LEDGER, entity)
     if ledger is not None:
-        pending = _unloaded(pending, ledger.where(F.col(LOAD_ID) != load_id), store, entity, load_id)
+        pending = _unloaded(pending, ledger.where(~_of_load(load_id)), store, entity, load_id)
     # The checked records feed three writes; they are a deterministic function
     # of the pending files, so a persisted copy (recomputed if a block is lost)
     # saves evaluating the conversions three times.
     checked = (
         loader.check_records(pending, spec, only_loadable=False)
-        .withColumn(LOAD_ID, F.lit(load_id))
+        .withColumn(LOAD_ID, F.lit(load_id) if parts is None else F.concat(F.lit(f"{load_id}~"), parts))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ok = F.col(loader.REJECT_REASON).isNull()
@@ -220,18 +229,18 @@ def load_pending(
             "rejects": lambda: store.write_partition(rejects, BRONZE, f"{entity}_rejects", LOAD_ID),
         }
     )
-    files = checked.groupBy("file_name", "landed_at").agg(
+    files = checked.groupBy("file_name", "landed_at", LOAD_ID).agg(
         F.count(F.lit(1)).alias("landed_rows"),
         F.count_if(ok).alias("loaded_rows"),
         F.count_if(~ok).alias("rejected_rows"),
         _records_mark().alias("records_mark"),
-    ).select(F.lit(entity).alias("entity"), "file_name", "landed_rows", "loaded_rows", "rejected_rows", "landed_at", "records_mark", F.lit(load_id).alias(LOAD_ID))
+    ).select(F.lit(entity).alias("entity"), "file_name", "landed_rows", "loaded_rows", "rejected_rows", "landed_at", "records_mark", LOAD_ID)
     store.write_partition(files, LEDGER, entity, LOAD_ID)
     checked.unpersist()
     written = store.read(LEDGER, entity)
     if written is None:
         return files.limit(0)
-    return written.where(F.col(LOAD_ID) == load_id)
+    return written.where(_of_load(load_id))
 
 
 def load_csv_files(

@@ -60,3 +60,10 @@ def test_facts_are_created_once(spark, landed):
     found = jobs.create_fact_tables(spark, landed).collect()
     assert [(r["attempt"], r["created"]) for r in found] == [(1, True), (1, True), (2, False), (2, False)]
     assert [r["row_count"] for r in found[:2]] == [r["row_count"] for r in found[2:]] and found[0]["row_count"] > 0
+
+
+def test_loads_of_a_backlog_stay_apart_until_folded(spark, landed):
+    found = {r["entity"]: r for r in jobs.compact_bronze_loads(spark, landed).collect()}
+    lines = found["invoice_line"]
+    assert lines["loads"] > 50 and lines["files_before"] >= lines["loads"] and lines["files_after"] == 1
+    assert {e: r["row_count"] for e, r in found.items()} == {r["entity"]: r["loaded_rows"] for r in jobs.load_pending_all(spark, landed).collect()}
