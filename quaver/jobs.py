@@ -17,7 +17,7 @@ from quaver.functions.text import money_sum, ntz_literal
 from quaver.ml import recommend
 from quaver.operators import contracts, load as loader
 from quaver.operators.hierarchy import transitive_closure
-from quaver.plans import affinity, approx, catalog, history, pipeline, quality, reports, sales_history, silver
+from quaver.plans import affinity, approx, catalog, forecast, history, kept_sales, orphans, pipeline, quality, repair, reports, sales_history, silver
 from quaver.plans.layers import DIMENSIONS, FACTS, Layers
 from quaver.session import work_dir
 from quaver.sources import landed as landing
@@ -87,6 +87,15 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
     return contracts.union_all([r for r in stored if r is not None])
 
 
+def repair_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Load everything pending, then load the rejected records whose values are only written
+    differently; every rejected record with whether it was repaired and, if not, why."""
+    store = _fresh_store(spark, "warehouse")
+    pipeline.load_pending_all(spark, root, store)
+    repairs = {e: (lambda e=e: repair.repair_rejects(landing.read_landed(spark, root, e), e, store)) for e in ENTITIES}
+    return contracts.union_all(list(pipeline.run_concurrently(repairs).values()))
+
+
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: records landed, loaded, rejected, and whether the pattern skipped it."""
     return contracts.union_all(
@@ -264,6 +273,11 @@ def monthly_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_revenue_by_country(L.fact_rows("fact_geographic_sales"), L.dim("dim_customer"))
 
 
+def revenue_forecast_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's invoice revenue in the next three months, beside forecasts of the last twelve made from earlier months."""
+    return forecast.revenue_forecast(monthly_revenue_by_country(spark, root))
+
+
 def employee_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Each employee's credited invoices and sales per month."""
     return reports.employee_monthly_sales(_layers(spark, root).fact_rows("fact_employee_sales"))
@@ -623,6 +637,42 @@ def incremental_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     return _incremental_dimension(spark, root, "customer", "customer_id", silver.clean_customer)
 
 
+def _waves(spark: SparkSession, root: str, entities: tuple[str, ...], waves: int = 3):
+    """Load entities in order of landing time, each wave a span of equal length; yields a newly opened warehouse and the load after each."""
+    landed = {e: landing.read_landed(spark, root, e) for e in entities}
+    first, last = contracts.union_all([t.select("landed_at") for t in landed.values()]).agg(F.min("landed_at"), F.max("landed_at")).first()
+    path = work_dir(spark, "warehouse")
+    for wave in range(waves):
+        part, load_id = landed, pipeline.new_load_id()
+        if first is not None:
+            ends = [ntz_literal(first + (last - first) * (wave + i) / waves) for i in (0, 1)]
+            after = F.col("landed_at") > ends[0] if wave else F.lit(True)
+            until = F.col("landed_at") <= ends[1] if wave < waves - 1 else F.lit(True)
+            part = {e: t.where(after & until) for e, t in landed.items()}
+        store = TableStore(spark, path)
+        pipeline.run_concurrently({e: (lambda e=e: pipeline.load_pending(part[e], e, store, load_id)) for e in entities})
+        yield store, load_id
+
+
+def incremental_fact_track_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the track-sales fact up to date through three loads of invoices and lines instead of rebuilding it.
+
+    Every refresh resumes from the loads stored with the fact; the last load is delivered
+    once more, which changes nothing.  Returns the kept fact.
+    """
+    for store, load_id in _waves(spark, root, ("invoice", "invoice_line")):
+        kept_sales.refresh(store)
+    kept_sales.refresh(store, again=[load_id])
+    return kept_sales.track_sales(store)
+
+
+def kept_foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the list of key values without a parent up to date through three loads of all tables, counting only new rows."""
+    for store, _ in _waves(spark, root, tuple(ENTITIES)):
+        orphans.refresh(store)
+    return orphans.orphans(store)
+
+
 # Start offsets of the two independent invoice-feed consumers.
 INVOICE_FEED_CONSUMERS = {"a": dt.datetime(2024, 1, 1), "b": dt.datetime(2025, 1, 1)}
 

@@ -1,8 +1,8 @@
 """Table contracts: NOT NULL and VARCHAR(n) checks, key audits.
 
 Parquet accepts ``NOT NULL`` and ``VARCHAR(n)`` declarations but enforces
-neither, so each write is preceded by an explicit check.  All checks of one
-table run as a single aggregation pass (one ``count_if`` per rule).
+neither, so each write counts the rows that break a rule as they pass (one
+``count_if`` per rule), and what was written is used only if there are none.
 Audits report problems without dropping any row.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quaver.specs import NOT_NULL, SILVER_LIMITS
@@ -55,20 +55,24 @@ def length_violations(df: DataFrame, table: str, limits: dict[str, int] | None =
     )
 
 
-def assert_writable(df: DataFrame, table: str, limits: dict[str, dict[str, int]] | None = None) -> None:
-    """Raise :class:`ContractViolation` if ``df`` breaks a NOT NULL or length rule.
+def _breaches(table: str, limits: dict[str, dict[str, int]] | None) -> list[Column]:
+    """One count of breaking rows for each NOT NULL and length rule of a table."""
+    lim = (SILVER_LIMITS if limits is None else limits).get(table, {})
+    exprs = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in NOT_NULL.get(table, ())]
+    return exprs + [F.count_if(F.char_length(F.col(c)) > n).alias(f"length:{c}") for c, n in lim.items()]
+
 
-    Both kinds of rule are evaluated in one aggregation job.  ``limits``
-    replaces the declared silver limits (for a widened column).
+def write_checked(df: DataFrame, folder: str, table: str, limits: dict[str, dict[str, int]] | None = None, partition: str | None = None) -> None:
+    """Write ``df`` to a new folder, counting breaches of the table's rules on the way.
+
+    The rows are computed and read once.  Raises :class:`ContractViolation` if a row breaks
+    a NOT NULL or length rule; the folder must not be used then.  ``limits`` replaces the
+    declared silver limits (for a widened column).
     """
-    nn = NOT_NULL.get(table, ())
-    lim = (SILVER_LIMITS if limits is None else limits).get(table, {})
-    exprs = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in nn]
-    exprs += [F.count_if(F.char_length(F.col(c)) > n).alias(f"length:{c}") for c, n in lim.items()]
-    if not exprs:
-        return
-    row = df.agg(*exprs).first().asDict()
-    bad = {k: v for k, v in row.items() if v}
+    exprs, counts = _breaches(table, limits), Observation()
+    writer = (df.observe(counts, *exprs) if exprs else df).write
+    (writer.partitionBy(partition) if partition else writer).parquet(folder)
+    bad = {k: v for k, v in counts.get.items() if v} if exprs else {}
     if bad:
         raise ContractViolation(f"{table}: {bad}")
 

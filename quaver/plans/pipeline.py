@@ -114,10 +114,38 @@ def bronze(store: TableStore, entity: str, profile: str = loader.CLEAN) -> DataF
     return rows
 
 
-def rejects(store: TableStore, entity: str) -> DataFrame | None:
-    """Rejected records of an entity's committed loads."""
+#: Start of the names of loads that hold repaired records.
+REPAIR = "repair"
+
+
+def rejected(store: TableStore, entity: str) -> DataFrame | None:
+    """Rejected records of an entity's committed loads that no repair has loaded since, with their landing time."""
     rows = committed(store, BRONZE, f"{entity}_rejects", entity)
-    return None if rows is None else rows.drop("landed_at", LOAD_ID)
+    if rows is None:
+        return None
+    repairs = committed(store, BRONZE, entity, entity)
+    if repairs is not None:
+        repaired = repairs.where(F.col(LOAD_ID).startswith(f"{REPAIR}-")).select("file_name", "landed_at", "file_row")
+        rows = rows.join(repaired, ["file_name", "landed_at", "file_row"], "left_anti")
+    return rows.select("entity", "file_name", "file_row", "column_name", "reason", "landed_at")
+
+
+def rejects(store: TableStore, entity: str) -> DataFrame | None:
+    """The rejects table of an entity: ``entity``, ``file_name``, ``file_row``, ``column_name``, ``reason``."""
+    rows = rejected(store, entity)
+    return None if rows is None else rows.drop("landed_at")
+
+
+def unseen_loads(store: TableStore, entities: tuple[str, ...], seen: DataFrame | None, again: list[str] | None = None) -> DataFrame:
+    """``entity`` and ``load_id`` of committed loads that ``seen`` does not list, and of those named in ``again``."""
+    ledgers = [ledger.select("entity", LOAD_ID) for e in entities if (ledger := store.read(LEDGER, e)) is not None]
+    if not ledgers:
+        return store.spark.createDataFrame([], f"entity string, {LOAD_ID} string")
+    loads = union_all(ledgers).distinct()
+    new = loads if seen is None else loads.join(seen, ["entity", LOAD_ID], "left_anti")
+    if again:
+        new = new.union(loads.where(F.col(LOAD_ID).isin(again))).distinct()
+    return new.checkpoint()
 
 
 def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:

@@ -5,7 +5,7 @@ Bronze tables are append-only and partitioned by ``load_id``; each load writes
 its own partition with dynamic partition overwrite, so a retried or replayed
 load replaces exactly what it wrote before and never duplicates rows.
 
-Silver and gold tables are replaced wholesale after their contract checks pass.  Each
+Silver and gold tables are replaced wholesale if their contract checks pass.  Each
 version is a folder of its own.  A small numbered file beside the versions names the
 newest one; it appears at once and only after its version is complete, so readers see
 the old table or the new one, never a part.  Creating the file fails if another writer
@@ -20,11 +20,10 @@ import uuid
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from quaver.operators.contracts import assert_writable
+from quaver.operators.contracts import write_checked
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -37,6 +36,10 @@ class TableExists(ValueError):
     """A table that was to be created is there already."""
 
 
+class TableChanged(RuntimeError):
+    """A table got a new version while another one was made from the version before."""
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -92,18 +95,21 @@ class TableStore:
             return False
         return files.rename(ready, path)
 
-    def publish(self, layer: str, name: str, write: Callable[[str], None], new: bool = False) -> None:
+    def publish(self, layer: str, name: str, write: Callable[[str], None], new: bool = False, after: int | None = None) -> None:
         """Let ``write`` fill a new version's folder, then make it the table.
 
-        With ``new`` the table must not exist, neither before nor after the write.
+        With ``new`` the table must not exist, neither before nor after the write.  With
+        ``after`` it must still have that many versions, because the new one builds on them.
         """
         numbers = self.versions(layer, name)
         if new and (numbers or self.read(layer, name) is not None):
             raise TableExists(f"{layer}.{name}")
         version = f"version-{uuid.uuid4().hex}"
         write(f"{self.path(layer, name)}/{version}")
-        number = numbers[-1] + 1 if numbers else 0
+        number = after if after is not None else numbers[-1] + 1 if numbers else 0
         while not self._commit(layer, name, number, version):
+            if after is not None:
+                raise TableChanged(f"{layer}.{name}")
             if new:
                 raise TableExists(f"{layer}.{name}")
             number += 1
@@ -119,30 +125,15 @@ class TableStore:
         )
 
     def replace(self, df: DataFrame, layer: str, name: str, check: bool = True, limits: dict | None = None) -> None:
-        """Replace a table wholesale; its NOT NULL and length contracts are checked first,
-        and a breach raises before anything is written.
+        """Replace a table wholesale.
 
-        The rows are persisted (memory, spilling to disk) while the check and the
-        write both read them, so the table is computed once.  Its rows are a
-        deterministic function of the inputs, so a lost cached block is simply
-        recomputed.
+        Its NOT NULL and length contracts are checked while the rows are written.  A
+        breach raises, and the old table stays.
         """
-        if not check:
-            self.publish(layer, name, df.write.parquet)
-            return
-        self._checked(df, layer, name, limits)
-
-    def _checked(self, df: DataFrame, layer: str, name: str, limits: dict | None = None, new: bool = False) -> None:
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.publish(layer, name, self._checked(df, name, limits) if check else df.write.parquet)
 
-        def write(folder: str) -> None:
-            assert_writable(cached, name, limits)
-            cached.write.parquet(folder)
-
-        try:
-            self.publish(layer, name, write, new)
-        finally:
-            cached.unpersist()
+    def _checked(self, df: DataFrame, name: str, limits: dict | None = None) -> Callable[[str], None]:
+        return lambda folder: write_checked(df, folder, name, limits)
 
     def create(self, df: DataFrame, layer: str, name: str) -> None:
         """Create a table that must not exist yet; of two creations at once one succeeds.
@@ -150,7 +141,7 @@ class TableStore:
         Raises :class:`TableExists` otherwise.  A breach of the table's contract, or a
         write that fails half-way, leaves no table.
         """
-        self._checked(df, layer, name, new=True)
+        self.publish(layer, name, self._checked(df, name), new=True)
 
     def create_once(self, build: Callable[[], DataFrame], layer: str, name: str) -> bool:
         """Create a table unless it exists, which is looked up before anything is built; says whether it did."""

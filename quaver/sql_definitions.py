@@ -660,6 +660,8 @@ STREAM_LOAD_INVOICE = LOAD_INVOICE
 STREAM_LOAD_INVOICE_LINE = LOAD_INVOICE_LINE
 INCREMENTAL_DIM_INVOICE_LINE = DIM_INVOICE_LINE
 INCREMENTAL_DIM_CUSTOMER = DIM_CUSTOMER
+INCREMENTAL_FACT_TRACK_SALES = FACT_TRACK_SALES
+KEPT_FOREIGN_KEY_ORPHANS = AUDIT_FOREIGN_KEY
 LANDING_TO_MONTHLY_TREND = MONTHLY_SALES_TREND
 
 CONSUME_INVOICE_FEED = (

@@ -34,7 +34,7 @@ def test_breach_writes_nothing_and_widening_unblocks(spark):
 def test_not_null_breach(spark):
     df = spark.createDataFrame([(None, "x", 1)], "playlist_id bigint, name string, track_id bigint")
     with pytest.raises(contracts.ContractViolation):
-        contracts.assert_writable(df, "dim_playlist")
+        contracts.write_checked(df, work_dir(spark, "test-contract"), "dim_playlist")
     counts = {r["column_name"]: r["null_count"] for r in contracts.null_counts(df, "dim_playlist").collect()}
     assert counts == {"playlist_id": 1, "track_id": 0}
 
