@@ -667,8 +667,8 @@ def incremental_fact_track_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the list of key values without a parent up to date through three loads of all tables, counting only new rows."""
-    for store, _ in _waves(spark, root, tuple(ENTITIES)):
+    """Keep the list of key values without a parent up to date through two loads of all tables, counting only new rows."""
+    for store, _ in _waves(spark, root, tuple(ENTITIES), waves=2):
         orphans.refresh(store)
     return orphans.orphans(store)
 
