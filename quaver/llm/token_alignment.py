@@ -307,7 +307,7 @@ def long_texts(spark: SparkSession, texts: DataFrame, pair: Broadcast, size: int
     rows = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text")
     ranges = rows.mapInArrow(partial(_ranges, size=size), f"row long, id {kind}, part long, low long, high long, base long, text string")
     found = ranges.repartition("row", "part").mapInArrow(partial(_fragments, pair=pair), f"row long, id {kind}, part long, fragment binary")
-    found = store(spark, found, "fragments")
+    found = store(spark, found, "fragments", large_rows=True)
     parts = (found.agg(F.max("part")).first()[0] or 0) + 1
     while parts > 1:
         found = found.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(_join_parts, found.schema)
@@ -442,8 +442,8 @@ def align_texts(
         partial(_pack, pair=pair),
         f"ids array<{kind}>, {numbers}, digests array<string>, pieces binary, piece_links binary, piece_ends binary, links array<long>, counts array<long>",
     )
-    packed = store(spark, packed.withColumn("chunk", F.monotonically_increasing_id()), "aligned")
-    long = store(spark, long_texts(spark, texts.where(size > range_bytes), pair, range_bytes), "long-texts")
+    packed = store(spark, packed.withColumn("chunk", F.monotonically_increasing_id()), "aligned", large_rows=True)
+    long = store(spark, long_texts(spark, texts.where(size > range_bytes), pair, range_bytes), "long-texts", large_rows=True)
     counts = store(spark, link_counts(packed.select("links", "counts").unionByName(long.select("links", "counts"))), "link-counts")
 
     names = [*NUMBERS, "n_best", "count_sum"]
