@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaver.plans import pipeline
 from quaver.session import work_dir
-from quaver.sources.tables import TableStore
+from quaver.sources.tables import BRONZE, TableStore
 
 LANDED = (
     "id AS invoice_line_id", "id AS invoice_id", "id AS track_id", "'1' AS unit_price", "'1' AS quantity",
@@ -43,3 +43,16 @@ def test_other_repeated_records_of_a_known_file_still_load(spark, store):
     pipeline.load_pending(lines(spark, 1, 2, 2), "invoice_line", store, "first")
     pipeline.load_pending(lines(spark, 1, 3, 3), "invoice_line", store, "second")
     assert loaded(store) == [1, 2, 2, 3, 3]
+
+
+def test_a_load_is_written_without_sorting_its_rows(spark, store, monkeypatch):
+    def sorted_first(_, rows, layer, *rest):
+        assert layer != BRONZE
+        return write(store, rows, layer, *rest)
+
+    write = TableStore.write_partition
+    monkeypatch.setattr(TableStore, "write_partition", sorted_first)
+    name = "at 10:30 = 50% #1"
+    pipeline.load_pending(lines(spark, 1, 2), "invoice_line", store, name)
+    pipeline.load_pending(lines(spark, 1, 2), "invoice_line", store, name)
+    assert [tuple(r) for r in pipeline.bronze(store, "invoice_line").select("file_row", "load_id").orderBy("file_row").collect()] == [(1, name), (2, name)]
