@@ -46,8 +46,12 @@ def revenue_restatements(invoices: DataFrame) -> DataFrame:
 
 
 def _last(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """The last arrived row of each key."""
-    last = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*ARRIVAL)).alias("_last"))
+    """The last arrived row of each key.
+
+    Rows are sorted to find it, so those of a key are brought together first: a task then
+    sorts its share of the keys, not all rows of the files it reads.
+    """
+    last = rows.where(F.col(key).isNotNull()).repartition(key).groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*ARRIVAL)).alias("_last"))
     return last.select(key, "_last.*")
 
 
