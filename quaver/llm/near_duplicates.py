@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaver.llm.components import UnionFind, components
-from quaver.llm.rows import KEY, with_keys, without_rows
+from quaver.llm.rows import KEY, split_by_keys, with_keys, without_rows
 from quaver.llm.stored import store
 from quaver.llm.superminhash import band_keys, signatures
 from quaver.llm.words import hash_words, mix, shingle_sets, slices
@@ -194,8 +194,10 @@ def near_duplicates(
 
     # One text for each candidate class; copies of it are not read again.
     chosen = filled.select("id", "class").join(hoods, "class").groupBy("class", "hood").agg(F.min("id").alias("id"))
-    # A stored table has a known size: while it is small it goes to the texts, which then stay where they are.
-    found = texts.join(store(spark, chosen, "chosen"), "id").select("class", "hood", "text").mapInArrow(partial(_full_sets, words=words), "class long, hood long, shingles binary")
+    chosen = store(spark, chosen.select("id", "class", "hood"), "chosen")
+    # All other texts stay where they are, however many are chosen.
+    possible, _ = split_by_keys(texts, "id", chosen)
+    found = possible.join(chosen, "id").select("class", "hood", "text").mapInArrow(partial(_full_sets, words=words), "class long, hood long, shingles binary")
     sets = store(spark, found, "shingles")
     roots = components(spark, _confirmed_links(spark, sets, percent))
 

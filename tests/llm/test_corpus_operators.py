@@ -12,6 +12,7 @@ import pytest
 
 from quaver.llm import contamination, host_trust, language, mixing, near_duplicates, secret_scan, sharding, spot_signatures, toxicity
 from quaver.llm.components import components
+from quaver.llm.rows import split_by_keys
 from quaver.llm.superminhash import signatures
 from quaver.llm.words import Words, hash_words
 from quaver.session import work_dir
@@ -303,3 +304,12 @@ def test_empty_tables_give_empty_results(spark, none):
 def test_digest_of_no_items_is_that_of_an_empty_text(spark):
     found = spark.range(1).select(contamination.F.sha2(contamination.F.array_join(contamination.F.array().cast("array<string>"), ","), 256)).first()[0]
     assert found == hashlib.sha256(b"").hexdigest()
+
+
+def test_rows_are_split_by_keys_without_losing_any(spark):
+    rows = spark.createDataFrame([(i, "t") for i in range(3000)] + [(None, "t"), (3, "t")], "id long, text string")
+    possible, others = split_by_keys(rows, "id", spark.range(0, 3000, 3))
+    possible, others = [[r["id"] for r in part.collect()] for part in (possible, others)]
+    assert Counter(possible + others) == Counter([*range(3000), None, 3])
+    assert set(range(0, 3000, 3)) <= set(possible) and len(possible) < 1100
+    assert len(split_by_keys(rows, "id", spark.range(0))[1].collect()) == 3002
