@@ -56,3 +56,15 @@ def test_a_load_is_written_without_sorting_its_rows(spark, store, monkeypatch):
     pipeline.load_pending(lines(spark, 1, 2), "invoice_line", store, name)
     pipeline.load_pending(lines(spark, 1, 2), "invoice_line", store, name)
     assert [tuple(r) for r in pipeline.bronze(store, "invoice_line").select("file_row", "load_id").orderBy("file_row").collect()] == [(1, name), (2, name)]
+
+
+def test_a_load_keeps_no_records_in_memory(spark, store, monkeypatch):
+    def kept(*_):
+        raise AssertionError("the records of a load were kept")
+
+    landed = lines(spark, 1, 2, 3).withColumn("quantity", F.when(F.col("file_row") == 2, "two").otherwise("1"))
+    monkeypatch.setattr(type(landed), "persist", kept)
+    monkeypatch.setattr(type(landed), "cache", kept)
+    files = pipeline.load_pending(landed, "invoice_line", store, "first").select("landed_rows", "loaded_rows", "rejected_rows")
+    assert [tuple(r) for r in files.collect()] == [(3, 2, 1)]
+    assert loaded(store) == [1, 3]
