@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quaver.llm.grams import Letters, gram_codes, letters, word_positions
 from quaver.llm.rows import KEY, with_keys, without_rows
-from quaver.llm.words import mix, slices
+from quaver.llm.words import FEW_BYTES, mix, slices
 
 ORDER = 3
 #: Bytes of text labelled at once.
@@ -104,7 +104,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What ``learn_languages`` counts of each language, in slots one behind the other."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
-        for start, end in slices(batch["text"]):
+        for start, end in slices(batch["text"], FEW_BYTES):
             part = batch.slice(start, end - start)
             langs = part["lang"].to_pylist()
             for lang in set(langs):
@@ -202,7 +202,7 @@ def _label(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.R
         for start, end in slices(batch["text"], CHUNK_BYTES):
             part = batch.slice(start, end - start)
             scores, sizes, firsts, seen = [], [], [np.zeros(1, np.int64)], 0
-            for a, b in slices(part["text"], 1 << 19):
+            for a, b in slices(part["text"], FEW_BYTES):
                 found = letters(part["text"].slice(a, b - a))
                 scores.append(word_scores(found, model.value))
                 sizes.append(found.end - found.start)

@@ -28,7 +28,7 @@ from quaver.llm.components import UnionFind, components
 from quaver.llm.rows import KEY, split_by_keys, with_keys, without_rows
 from quaver.llm.stored import store
 from quaver.llm.superminhash import band_keys, signatures
-from quaver.llm.words import hash_words, mix, shingle_sets, slices
+from quaver.llm.words import FEW_BYTES, hash_words, mix, shingle_sets, slices
 
 BANDS, BAND_ROWS = 32, 5
 BLOCK = 64
@@ -43,7 +43,7 @@ def _set_keys(sets) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in slices(batch["text"]):
+        for start, end in slices(batch["text"], FEW_BYTES):
             part = batch.slice(start, end - start)
             sets = shingle_sets(hash_words(part["text"]), words)
             bands = band_keys(signatures(sets, BANDS * BAND_ROWS), BAND_ROWS).view(np.int64)
@@ -56,7 +56,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
 
 def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in slices(batch["text"]):
+        for start, end in slices(batch["text"], FEW_BYTES):
             part = batch.slice(start, end - start)
             sets = shingle_sets(hash_words(part["text"]), words)
             # An id may stand on rows with other texts: only the text of the class counts.
@@ -111,13 +111,16 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     tile, names, bodies = None, [], []
     for batch in batches:
         pairs = []
-        for key, name, body in zip(*(batch[c].to_pylist() for c in ("tile", "class", "shingles")), strict=True):
-            if key != tile:
-                if names:
-                    pairs += _tile_links(names, bodies, percent)
-                tile, names, bodies = key, [], []
-            names.append(name)
-            bodies.append(body)
+        # A few rows at a time become Python values; the sets of a whole batch would be in memory twice.
+        for start in range(0, len(batch), BLOCK):
+            part = batch.slice(start, BLOCK)
+            for key, name, body in zip(*(part[c].to_pylist() for c in ("tile", "class", "shingles")), strict=True):
+                if key != tile:
+                    if names:
+                        pairs += _tile_links(names, bodies, percent)
+                    tile, names, bodies = key, [], []
+                names.append(name)
+                bodies.append(body)
         yield found(pairs)
     if names:
         yield found(_tile_links(names, bodies, percent))

@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 18
+#: Bytes of text to take at once where each byte needs a hundred more in a task's memory.
+FEW_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
