@@ -48,3 +48,13 @@ def test_primary_and_foreign_key_audits(spark):
     assert keys == [("t", "4", 2)]
     pair = spark.createDataFrame([(1, None), (1, None), (2, 3)], "a bigint, b bigint")
     assert sorted(tuple(r) for r in contracts.audit_primary_key(pair, "p", ("a", "b")).collect()) == [("p", "1,null", 2)]
+
+
+def test_references_are_audited_in_one_grouping(spark):
+    lines = spark.createDataFrame([(1, 7), (1, None), (5, 8), (5, 8)], "invoice bigint, track bigint")
+    invoices, tracks = spark.createDataFrame([(1,), (None,)], "id bigint"), spark.createDataFrame([(7,), (7,), (5,)], "id bigint")
+    found = contracts.audit_foreign_keys([(lines, "invoice", invoices, "id", "line.invoice"), (lines, "track", tracks, "id", "line.track")])
+    assert sorted(tuple(r) for r in found.collect()) == [("line.invoice", 5, 2), ("line.track", 8, 2)]
+    # One shuffle and no join, however many references there are.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") == 2 and "Join" not in plan
